@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orgspark.config import SNAPSHOT, OrgConfig
+from orgspark.plans import people as P
 from orgspark.plans import units as U
 from orgspark.session import work_path
 from orgspark.sources.tables import Tables
@@ -76,3 +77,62 @@ def engagement_committees(spark: SparkSession, root: str, cfg: OrgConfig = SNAPS
 def committee_staff_counts(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
     """Engagements and persons covered by each staff committee."""
     return U.committee_staff_counts(engagement_committees(spark, root, cfg))
+
+
+# ---------------------------------------------------------------- staff directory
+
+
+def preferred_names(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Each person's display name: nickname where registered, else legal name, per part."""
+    return P.preferred_names(Tables(spark, root).persons)
+
+
+def eligible_engagements(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Engagements of salaried and hourly staff, the population of the staff directory."""
+    return P.eligible_engagements(Tables(spark, root).engagements, cfg.people)
+
+
+def manager_levels(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Every manager role with its holder's names and the rank of its level."""
+    t = Tables(spark, root)
+    return P.manager_levels(t.manager_roles, t.persons, cfg.people)
+
+
+def person_top_manager_role(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """For each person holding manager roles, the single best-ranked role."""
+    return P.person_top_manager_role(Tables(spark, root).manager_roles, cfg.people)
+
+
+def person_primary_email(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """One e-mail address per person."""
+    return P.person_primary_email(Tables(spark, root).addresses, cfg.people)
+
+
+def person_contacts(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """E-mail, listed phone and mobile per person, one row per phone and mobile combination."""
+    t = Tables(spark, root)
+    return P.person_contacts(t.persons, t.addresses, t.classes, cfg.people)
+
+
+def engagement_nearest_manager(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """For each engagement, the manager of its unit or else of the closest unit above it."""
+    t = Tables(spark, root)
+    return P.engagement_nearest_manager(t.engagements, t.org_units, t.manager_roles)
+
+
+def staff_directory_rows(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """The flat staff directory."""
+    t = Tables(spark, root)
+    return P.staff_directory_rows(
+        t.persons, t.engagements, t.org_units, t.manager_roles, t.addresses, t.classes, cfg.people, cfg.scope
+    )
+
+
+def directory_top_rows(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """The first three rows of the flat staff directory in person order."""
+    return P.directory_top_rows(staff_directory_rows(spark, root, cfg), 3)
+
+
+def staff_directory_nested(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """The staff directory nested per person, without writing it."""
+    return P.nest_directory(staff_directory_rows(spark, root, cfg))

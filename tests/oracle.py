@@ -20,6 +20,8 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
     if isinstance(v, float):
         return round(v, 9)
     if isinstance(v, decimal.Decimal):
@@ -40,7 +42,7 @@ def _key(row):
 def rows_of(df: DataFrame) -> list[tuple]:
     out = []
     for r in df.collect():
-        out.append(tuple(_norm(x.asDict(recursive=True) if hasattr(x, "asDict") else x) for x in r))
+        out.append(tuple(_norm(x) for x in r))
     return sorted(out, key=_key)
 
 
