@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orgspark.config import SNAPSHOT, OrgConfig
+from orgspark.plans import audit as A
 from orgspark.plans import people as P
 from orgspark.plans import units as U
 from orgspark.session import work_path
@@ -136,3 +137,103 @@ def directory_top_rows(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT
 def staff_directory_nested(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
     """The staff directory nested per person, without writing it."""
     return P.nest_directory(staff_directory_rows(spark, root, cfg))
+
+
+# ---------------------------------------------------------------- manager audit
+
+
+def _responsible(t: Tables, cfg: OrgConfig) -> DataFrame:
+    return A.responsible_roles(t.manager_duties, t.manager_roles, t.classes, cfg.audit)
+
+
+def _rule_frame(t: Tables, cfg: OrgConfig, pair_parent_roles: bool) -> DataFrame:
+    return A.audit_frame(
+        _responsible(t, cfg), t.engagements, t.org_units, t.manager_roles, t.classes, cfg.audit, pair_parent_roles
+    )
+
+
+def responsible_roles(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Manager roles that carry the staff appraisal responsibility, one row per duty row."""
+    return _responsible(Tables(spark, root), cfg)
+
+
+def unit_manager_counts(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Units holding more than one appraisal-responsible role row, with their count."""
+    return A.unit_manager_counts(_responsible(Tables(spark, root), cfg))
+
+
+def audit_no_engagement(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Responsible roles whose holder has no primary engagement with an employee number."""
+    return A.rule_findings(_rule_frame(Tables(spark, root), cfg, False), "no_engagement", ["employee_no"])
+
+
+def audit_engagement_type(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Responsible roles whose primary engagement is not of the required type."""
+    return A.rule_findings(_rule_frame(Tables(spark, root), cfg, False), "engagement_type", ["type_title"])
+
+
+def audit_expiring(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Responsible roles whose primary engagement ends within the warning period or has ended."""
+    frame = _rule_frame(Tables(spark, root), cfg, False).withColumnRenamed("days_to_end", "days_left")
+    return A.rule_findings(frame, "expiring", ["end_date", "days_left"])
+
+
+def audit_retired_unit(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Responsible roles registered on a closed unit."""
+    frame = _rule_frame(Tables(spark, root), cfg, False).withColumnRenamed("unit_path", "path")
+    return A.rule_findings(frame, "retired_unit", ["path"])
+
+
+def audit_manages_parent(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Responsible roles whose holder also manages the parent unit, the top unit excepted."""
+    return A.rule_findings(_rule_frame(Tables(spark, root), cfg, True), "manages_parent", ["parent_manager_id"])
+
+
+def audit_manager_type(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Responsible roles whose manager type is empty or not the required one."""
+    return A.rule_findings(_rule_frame(Tables(spark, root), cfg, False), "manager_type", ["type_id"])
+
+
+def audit_missing_level(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Responsible roles with no manager level."""
+    return A.rule_findings(_rule_frame(Tables(spark, root), cfg, False), "missing_level", ["level_title"])
+
+
+def audit_multiple_managers(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Responsible roles on units that carry more than one of them."""
+    t = Tables(spark, root)
+    return A.audit_multiple_managers(_responsible(t, cfg), t.engagements).select(
+        "manager_id", "person_id", "unit_id", "engagement_id", "occurrences"
+    )
+
+
+def audit_title_without_role(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Engagements with a manager job title whose holder has no manager role at all."""
+    t = Tables(spark, root)
+    return A.audit_title_without_role(t.engagements, t.manager_roles, t.persons, t.classes, cfg.audit)
+
+
+def audit_role_findings(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Responsible roles breaking any of the seven registration rules, labelled with the first."""
+    return A.audit_role_findings(_rule_frame(Tables(spark, root), cfg, True)).select(
+        "manager_id", "person_id", "unit_id", "engagement_id", "rule", "days_left"
+    )
+
+
+def audit_rule_matrix(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Every registration rule each responsible role breaks, not only the first."""
+    t = Tables(spark, root)
+    return A.audit_rule_matrix(_rule_frame(t, cfg, True), _responsible(t, cfg))
+
+
+def manager_audit(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """The full manager registration audit, sorted by rule and name."""
+    t = Tables(spark, root)
+    return A.manager_audit(
+        _responsible(t, cfg), t.engagements, t.org_units, t.manager_roles, t.persons, t.classes, cfg.audit
+    )
+
+
+def finding_links(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Audit findings with links to the person's and the unit's page."""
+    return A.finding_links(manager_audit(spark, root, cfg), cfg.audit)
