@@ -10,10 +10,14 @@ read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orgspark.config import SNAPSHOT, OrgConfig
 from orgspark.plans import audit as A
+from orgspark.plans import directory as R
 from orgspark.plans import people as P
 from orgspark.plans import units as U
 from orgspark.session import work_path
@@ -237,3 +241,94 @@ def manager_audit(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) ->
 def finding_links(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
     """Audit findings with links to the person's and the unit's page."""
     return A.finding_links(manager_audit(spark, root, cfg), cfg.audit)
+
+
+# ---------------------------------------------------------------- directory reconciliation
+
+log = logging.getLogger("orgspark")
+
+
+def accounts_in_scope(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Directory accounts under the managed root container."""
+    return R.accounts_in_scope(Tables(spark, root).dir_accounts, cfg.directory)
+
+
+def sanitized_paths(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Organisation paths folded so they can name directory containers."""
+    return R.sanitized_paths(Tables(spark, root).dir_accounts)
+
+
+def target_dns(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """The container each account belongs in, derived from its organisation path."""
+    return R.target_dns(Tables(spark, root).dir_accounts, cfg.directory)
+
+
+def container_parents(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Each directory container with its parent and whether that parent exists."""
+    return R.container_parents(Tables(spark, root).dir_containers)
+
+
+def plan_moves(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Skip, leave or move every account, and to which container."""
+    t = Tables(spark, root)
+    return R.plan_moves(t.dir_accounts, t.dir_containers, cfg.directory)
+
+
+def plan_creates(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Containers to create so that every move target exists, parents first."""
+    t = Tables(spark, root)
+    moves = R.plan_moves(t.dir_accounts, t.dir_containers, cfg.directory)
+    return R.plan_creates(moves, t.dir_accounts, t.dir_containers, cfg.directory)
+
+
+def plan_prunes(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Containers left empty once the planned moves are done, deepest first."""
+    t = Tables(spark, root)
+    moves = R.plan_moves(t.dir_accounts, t.dir_containers, cfg.directory)
+    return R.plan_prunes(moves, t.dir_containers, t.dir_objects, cfg.directory)
+
+
+def _plans(t: Tables, cfg: OrgConfig) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    d = cfg.directory
+    moves = R.plan_moves(t.dir_accounts, t.dir_containers, d)
+    creates = R.plan_creates(moves, t.dir_accounts, t.dir_containers, d)
+    prunes = R.plan_prunes(moves, t.dir_containers, t.dir_objects, d)
+    return R.accounts_in_scope(t.dir_accounts, d), moves, creates, prunes
+
+
+def reconcile_summary(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Totals of one reconciliation: accounts, moves, creations and removals."""
+    return R.reconcile_summary(*_plans(Tables(spark, root), cfg))
+
+
+def directory_reconciliation(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT, out: str | None = None) -> DataFrame:
+    """Plans moves, creations and removals; writes each plan and the totals as tables.
+
+    Returns the combined change list read back from the written plans.
+    """
+    scoped, moves, creates, prunes = _plans(Tables(spark, root), cfg)
+    out = out or work_path(spark, "directory_reconciliation")
+    moves.write.mode("overwrite").parquet(f"{out}/moves")
+    creates.write.mode("overwrite").parquet(f"{out}/creates")
+    prunes.write.mode("overwrite").parquet(f"{out}/prunes")
+    m, c, p = (spark.read.parquet(f"{out}/{n}") for n in ("moves", "creates", "prunes"))
+    summary = R.reconcile_summary(spark.read.parquet(f"{out}/moves").select("account_id"), m, c, p)
+    summary.write.mode("overwrite").parquet(f"{out}/summary")
+    totals = spark.read.parquet(f"{out}/summary").first()
+    log.info("reconciliation: %s accounts, %s moves, %s creates, %s removals", *totals)
+    return R.directory_plan(m, c, p)
+
+
+def reconcile_one_account(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT, username: str | None = None) -> DataFrame:
+    """The placement plan of one account given by username (by default, that of the smallest account id).
+
+    Reports an invalid username, and plans nothing, when no account has it.
+    """
+    t = Tables(spark, root)
+    if username is None:
+        username = t.dir_accounts.agg(F.min_by("username", "account_id")).first()[0]
+    moves = R.plan_moves(t.dir_accounts, t.dir_containers, cfg.directory, username=username or "")
+    if moves.isEmpty():
+        log.warning("invalid username %r: no account in scope has it", username)
+        return moves.limit(0)
+    return moves
