@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 
 from orgspark.config import SNAPSHOT, OrgConfig
 from orgspark.plans import audit as A
+from orgspark.plans import changes as C
+from orgspark.plans import exports as E
 from orgspark.plans import directory as R
 from orgspark.plans import people as P
 from orgspark.plans import units as U
 from orgspark.session import work_path
-from orgspark.sources.tables import Tables
+from orgspark.sinks import formats as X
+from orgspark.sources.tables import Tables, table_path
 
 # ---------------------------------------------------------------- unit trees
 
@@ -332,3 +335,154 @@ def reconcile_one_account(spark: SparkSession, root: str, cfg: OrgConfig = SNAPS
         log.warning("invalid username %r: no account in scope has it", username)
         return moves.limit(0)
     return moves
+
+
+# ---------------------------------------------------------------- staging
+
+
+def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` once to a new folder under the shared checkpoint folder and returns it read back.
+
+    Used where one result feeds several outputs, so it is computed once and
+    every output sees the same rows.
+    """
+    path = work_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+class MissingInput(FileNotFoundError):
+    """A source extract the job needs is not there."""
+
+
+def _require(spark: SparkSession, root: str, names: list[str]) -> None:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        if not path.getFileSystem(conf).exists(path):
+            raise MissingInput(f"source extract {name} is missing under {root}")
+
+
+# ---------------------------------------------------------------- daily audit cycle
+
+_AUDIT_INPUTS = ["manager_roles", "manager_duties", "persons", "org_units", "engagements", "classes", "finding_runs"]
+
+
+def findings_flag_new(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Each current finding, marked when its person was not listed in the previous stored run."""
+    return C.findings_flag_new(manager_audit(spark, root, cfg), Tables(spark, root).finding_runs, cfg.audit)
+
+
+def audit_alert_outbox(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT, out: str | None = None) -> DataFrame:
+    """The report to send: the whole flagged audit when anything is new, else nothing.
+
+    The outbox entry is written only when there are rows.
+    """
+    flagged = _stage(spark, findings_flag_new(spark, root, cfg), "flagged")
+    alert = C.alert_rows(flagged)
+    if not alert.isEmpty():
+        alert.write.mode("overwrite").parquet(out or work_path(spark, "outbox"))
+    return alert
+
+
+def audit_snapshot_advance(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT, store: str | None = None) -> DataFrame:
+    """Stores the current audit as the run at as_of, next to the earlier runs; returns this run's stored rows."""
+    t = Tables(spark, root)
+    if store is None:
+        store = work_path(spark, "finding_store")
+        C.seed_store(t.finding_runs, store)
+    C.advance_snapshot(C.snapshot_rows(manager_audit(spark, root, cfg), cfg.audit), store, cfg.audit)
+    return C.stored_run(spark, store, cfg.audit)
+
+
+def findings_html_report(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT, out: str | None = None) -> DataFrame:
+    """The flagged audit as an HTML table; returns the table rows' HTML lines."""
+    flagged = _stage(spark, findings_flag_new(spark, root, cfg), "flagged")
+    return C.html_report(flagged, out or work_path(spark, "report"), cfg.audit)
+
+
+def manager_audit_daily(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT, out: str | None = None) -> DataFrame:
+    """The daily audit: findings marked new, an alert when anything is new, the HTML report,
+    and this run stored as the next baseline, in that order.
+
+    A missing source extract stops the job before anything is written, so the
+    stored baseline is left as it was. Rerunning the same day replaces that
+    day's stored run.
+    """
+    _require(spark, root, _AUDIT_INPUTS)
+    out = out or work_path(spark, "manager_audit_daily")
+    t = Tables(spark, root)
+    store = f"{out}/store"
+    C.seed_store(t.finding_runs, store)
+    audit = _stage(spark, manager_audit(spark, root, cfg), "audit")
+    flagged = C.findings_flag_new(audit, C.read_store(spark, store), cfg.audit)
+    flagged.write.mode("overwrite").parquet(f"{out}/flagged")
+    flagged = spark.read.parquet(f"{out}/flagged")
+    alert = C.alert_rows(flagged)
+    if not alert.isEmpty():
+        alert.write.mode("overwrite").parquet(f"{out}/outbox")
+    C.html_report(flagged, f"{out}/report", cfg.audit)
+    C.advance_snapshot(C.snapshot_rows(audit, cfg.audit), store, cfg.audit)
+    return flagged
+
+
+def finding_persistence(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """How long each listed problem has stayed open across the stored daily runs."""
+    return C.finding_persistence(Tables(spark, root).finding_runs)
+
+
+def engagements_for_listed_persons(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Engagements of the persons named in the latest stored audit run."""
+    t = Tables(spark, root)
+    return C.engagements_for_listed_persons(t.engagements, t.finding_runs)
+
+
+# ---------------------------------------------------------------- exports
+
+
+def findings_csv_export(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT, out: str | None = None) -> DataFrame:
+    """Writes the audit as the ';' CSV hand-off file and returns it read back as text."""
+    return E.csv_round_trip(manager_audit(spark, root, cfg), out or work_path(spark, "findings_csv"))
+
+
+def flat_csv_export(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT, out: str | None = None) -> DataFrame:
+    """Writes the flat staff directory as ';' CSV and returns it read back as text."""
+    return E.csv_round_trip(staff_directory_rows(spark, root, cfg), out or work_path(spark, "directory_csv"))
+
+
+def flat_json_export(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT, out: str | None = None) -> DataFrame:
+    """Writes the flat staff directory as JSON Lines and returns it parsed back."""
+    return E.json_round_trip(staff_directory_rows(spark, root, cfg), out or work_path(spark, "directory_json"))
+
+
+def flat_xml_export(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT, out: str | None = None) -> DataFrame:
+    """Writes the flat staff directory as XML and returns the elements read back as text."""
+    return E.xml_round_trip(staff_directory_rows(spark, root, cfg), out or work_path(spark, "directory_xml"))
+
+
+def nested_json_export(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT, out: str | None = None) -> DataFrame:
+    """Writes the staff directory nested per person as JSON and returns it parsed back."""
+    nested = staff_directory_nested(spark, root, cfg)
+    return E.nested_json_round_trip(nested, out or work_path(spark, "directory_nested"), ["engagements"])
+
+
+def staff_directory_export(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT, out: str | None = None) -> DataFrame:
+    """Builds the staff directory once and exports it nested as JSON and flat as CSV and XML.
+
+    Returns the nested documents read back.
+    """
+    out = out or work_path(spark, "staff_directory_export")
+    flat = _stage(spark, staff_directory_rows(spark, root, cfg), "directory_rows")
+    nested = P.nest_directory(flat)
+    X.write_csv(flat, f"{out}/csv")
+    X.write_xml(flat, f"{out}/xml", bom=False)
+    X.write_nested_json(nested, f"{out}/json", ["engagements"])
+    return X.read_json(spark, f"{out}/json", nested.schema)
+
+
+def export_round_trip(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT, out: str | None = None) -> DataFrame:
+    """Checks that every export format returns the rows it was given, an empty table included."""
+    flat = _stage(spark, staff_directory_rows(spark, root, cfg), "directory_rows")
+    nested = _stage(spark, P.nest_directory(flat), "directory_nested")
+    return E.export_round_trip(flat, nested, out or work_path(spark, "round_trip"))

@@ -126,3 +126,35 @@ SELECT o.person_id, o.given, o.family, o.is_manager, o.email, o.phone, o.mobile,
 FROM ordered o JOIN lists l ON l.person_id = o.person_id
 WHERE o.rn = 1
 """
+
+_AS_TEXT = """
+coalesce(CAST(person_id AS VARCHAR), '') AS person_id, coalesce(given, '') AS given,
+coalesce(family, '') AS family, coalesce(CAST(is_manager AS VARCHAR), '') AS is_manager,
+coalesce(CAST(engagement_id AS VARCHAR), '') AS engagement_id,
+coalesce(CASE WHEN is_primary THEN 'True' WHEN NOT is_primary THEN 'False' END, '') AS is_primary,
+coalesce(CAST(unit_id AS VARCHAR), '') AS unit_id, coalesce(unit_name, '') AS unit_name,
+coalesce(unit_path, '') AS unit_path, coalesce(CAST(manager_person_id AS VARCHAR), '') AS manager_person_id,
+coalesce(email, '') AS email, coalesce(phone, '') AS phone, coalesce(mobile, '') AS mobile
+"""
+
+FLAT_CSV_EXPORT_SQL = f"WITH RECURSIVE {_DIRECTORY} SELECT {_AS_TEXT} FROM directory"
+
+FLAT_XML_EXPORT_SQL = FLAT_CSV_EXPORT_SQL
+
+FLAT_JSON_EXPORT_SQL = STAFF_DIRECTORY_ROWS_SQL
+
+NESTED_JSON_EXPORT_SQL = STAFF_DIRECTORY_EXPORT_SQL
+
+EXPORT_ROUND_TRIP_SQL = f"""
+WITH RECURSIVE {_DIRECTORY},
+n AS (SELECT count(*) AS rows_flat, count(DISTINCT person_id) AS rows_nested FROM directory),
+cases AS (SELECT * FROM (VALUES ('csv'), ('json'), ('xml'), ('nested_json')) f(format),
+                        (VALUES ('directory'), ('empty')) i(input))
+SELECT format, input,
+       CASE WHEN input = 'empty' THEN 0 WHEN format = 'nested_json' THEN n.rows_nested ELSE n.rows_flat END
+         AS rows_written,
+       CASE WHEN input = 'empty' THEN 0 WHEN format = 'nested_json' THEN n.rows_nested ELSE n.rows_flat END
+         AS rows_read,
+       0 AS mismatches
+FROM cases, n
+"""
