@@ -24,7 +24,10 @@ from orgspark.plans import people as P
 from orgspark.plans import units as U
 from orgspark.session import work_path
 from orgspark.sinks import formats as X
-from orgspark.sources.tables import Tables, table_path
+from orgspark.sources import ingest as I
+from orgspark.sources.query_file import bundled_query, run_sql
+from orgspark.sources.tables import SCHEMAS, Tables, table_path
+from orgspark.streaming import history as S
 
 # ---------------------------------------------------------------- unit trees
 
@@ -486,3 +489,43 @@ def export_round_trip(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT,
     flat = _stage(spark, staff_directory_rows(spark, root, cfg), "directory_rows")
     nested = _stage(spark, P.nest_directory(flat), "directory_nested")
     return E.export_round_trip(flat, nested, out or work_path(spark, "round_trip"))
+
+
+# ---------------------------------------------------------------- sources
+
+
+def source_ingest(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT, out: str | None = None) -> DataFrame:
+    """Loads the twelve extracts with their schemas, quarantines bad rows and writes the clean tables."""
+    return I.ingest(spark, root, out or work_path(spark, "ingest"))
+
+
+def reference_integrity(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """For every id reference between the extracts, how many references point to a missing row."""
+    return I.reference_integrity(Tables(spark, root))
+
+
+def query_file_export(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT, out: str | None = None) -> DataFrame:
+    """Runs the bundled engagements-by-unit query file with bound parameters over the extracts as
+    views, and exports the result as CSV, JSON and XML. Returns the result."""
+    t = Tables(spark, root)
+    views = {name: t[name] for name in SCHEMAS}
+    params = {"type_title": cfg.audit.engagement_type, "prefix": cfg.scope.prefix}
+    result = _stage(spark, run_sql(spark, bundled_query("engagements_by_unit.sql"), views, params), "query_result")
+    out = out or work_path(spark, "query_file_export")
+    X.write_csv(result, f"{out}/csv")
+    X.write_json(result, f"{out}/json")
+    X.write_xml(result, f"{out}/xml")
+    return result
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def audit_history_stream(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT, state: str | None = None) -> DataFrame:
+    """Streams the stored findings and keeps per-run totals and newly listed persons.
+
+    ``state`` holds the stream's checkpoint and per-batch counts; running again
+    with the same folder resumes from the checkpoint.
+    """
+    state = state or work_path(spark, "audit_history")
+    return S.audit_history(spark, root, f"{state}/counts", f"{state}/checkpoint", glob="finding_runs.parquet")
