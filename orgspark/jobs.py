@@ -75,7 +75,7 @@ def committee_inheritance(spark: SparkSession, root: str, cfg: OrgConfig = SNAPS
     result = U.committee_inheritance(t.org_units, t.unit_links, cfg.scope)
     out = out or work_path(spark, "committee_inheritance")
     result.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.schema(result.schema).parquet(out)
 
 
 def engagement_committees(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
@@ -314,13 +314,14 @@ def directory_reconciliation(spark: SparkSession, root: str, cfg: OrgConfig = SN
     """
     scoped, moves, creates, prunes = _plans(Tables(spark, root), cfg)
     out = out or work_path(spark, "directory_reconciliation")
-    moves.write.mode("overwrite").parquet(f"{out}/moves")
-    creates.write.mode("overwrite").parquet(f"{out}/creates")
-    prunes.write.mode("overwrite").parquet(f"{out}/prunes")
-    m, c, p = (spark.read.parquet(f"{out}/{n}") for n in ("moves", "creates", "prunes"))
-    summary = R.reconcile_summary(spark.read.parquet(f"{out}/moves").select("account_id"), m, c, p)
+    written = []
+    for name, plan in (("moves", moves), ("creates", creates), ("prunes", prunes)):
+        plan.write.mode("overwrite").parquet(f"{out}/{name}")
+        written.append(spark.read.schema(plan.schema).parquet(f"{out}/{name}"))
+    m, c, p = written
+    summary = R.reconcile_summary(m.select("account_id"), m, c, p)
     summary.write.mode("overwrite").parquet(f"{out}/summary")
-    totals = spark.read.parquet(f"{out}/summary").first()
+    totals = spark.read.schema(summary.schema).parquet(f"{out}/summary").first()
     log.info("reconciliation: %s accounts, %s moves, %s creates, %s removals", *totals)
     return R.directory_plan(m, c, p)
 
@@ -351,7 +352,7 @@ def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """
     path = work_path(spark, name)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 class MissingInput(FileNotFoundError):
@@ -421,7 +422,7 @@ def manager_audit_daily(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHO
     audit = _stage(spark, manager_audit(spark, root, cfg), "audit")
     flagged = C.findings_flag_new(audit, C.read_store(spark, store), cfg.audit)
     flagged.write.mode("overwrite").parquet(f"{out}/flagged")
-    flagged = spark.read.parquet(f"{out}/flagged")
+    flagged = spark.read.schema(flagged.schema).parquet(f"{out}/flagged")
     alert = C.alert_rows(flagged)
     if not alert.isEmpty():
         alert.write.mode("overwrite").parquet(f"{out}/outbox")

@@ -5,8 +5,9 @@ each of its ancestors and the distance to it. It is computed by pointer
 doubling: iteration k joins the table of 2^k-th ancestors with itself and with
 the pairs found so far, so a tree of depth D needs about log2(D) shuffle joins
 instead of D, and every join's output is exactly the new pairs. Each iteration
-is checkpointed into the shared checkpoint folder, which cuts the lineage and
-lets a lost executor recompute only the current step.
+is written as a Parquet table in the shared checkpoint folder, which cuts the
+lineage, lets a lost executor recompute only the current step, and gives
+adaptive execution exact sizes to plan the next join with.
 
 Dirty trees are handled exactly:
 
@@ -24,10 +25,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from orgspark.session import checkpoint_dir
+from orgspark.session import materialize, work_path
 
 # Doubling iterations before giving up; 2^62 levels is beyond any real tree.
 _MAX_DOUBLINGS = 62
@@ -49,6 +50,8 @@ class Closure:
     pairs: DataFrame
     cycle_nodes: DataFrame
     nodes: DataFrame
+    # An upper bound of the distances of nodes whose chain ends (exact without cycles).
+    max_distance: int = 0
 
     def with_self(self) -> DataFrame:
         """The pairs plus (node, node, 0) for every node."""
@@ -56,91 +59,102 @@ class Closure:
         return self.pairs.unionByName(own)
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+def _write_counted(df: DataFrame, name: str, counts: dict[str, Column], partition: str | None = None) -> tuple[DataFrame, dict]:
+    """Materializes ``df`` and returns it read back with the given aggregates, observed during the write."""
+    spark = df.sparkSession
+    obs = Observation(name)
+    path = work_path(spark, name)
+    writer = df.observe(obs, *[c.alias(k) for k, c in counts.items()]).write
+    if partition:
+        writer = writer.partitionBy(partition)
+    writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), obs.get
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def ancestor_closure(nodes: DataFrame, id_col: str = "unit_id", parent_col: str = "parent_id") -> Closure:
     """Every node paired with each ancestor reached by following parents, with the least distance.
 
     A step to a parent id absent from ``nodes`` ends the chain; NULL parents are roots.
-    Node ids are expected to be unique.
+    Node ids are expected to be unique. Each doubling step is one job: the new
+    jump table and the new pairs are written together, and their row counts
+    are observed during that write.
     """
-    checkpoint_dir(nodes.sparkSession)
-    base = _checkpoint(
-        nodes.select(F.col(id_col).alias("node"), F.col(parent_col).alias("parent")).where(F.col("node").isNotNull())
-    )
+    base = nodes.select(F.col(id_col).alias("node"), F.col(parent_col).alias("parent")).where(F.col("node").isNotNull())
     present = base.select(F.col("node").alias("parent")).distinct()
-    edges = _checkpoint(
-        base.where(F.col("parent").isNotNull())
-        .join(present, "parent", "left_semi")
-        .select("node", F.col("parent").alias("hop"))
+    edges, seen = _write_counted(
+        base.where(F.col("parent").isNotNull()).join(present, "parent", "left_semi").select("node", F.col("parent").alias("hop")),
+        "closure-edges",
+        {"rows": F.count(F.lit(1))},
     )
+    own = base.select("node", F.col("node").alias("ancestor"), F.lit(0).alias("distance"))
 
-    # pieces[i] holds the pairs with distance in [2^i, 2^(i+1)); jump the 2^k-th ancestor.
+    # pieces hold the pairs found so far, distances 1 .. span; jump holds those at exactly span.
+    # Joining jump with the pairs gives every pair at distance span+1 .. 2*span in one join,
+    # and the new pairs at distance 2*span are the next jump table.
     pieces = [edges.select("node", F.col("hop").alias("ancestor"), F.lit(1).alias("distance"))]
-    jump = edges
-    jump_rows = jump.count()
-    span = 1
+    jump, jump_rows, span = edges, seen["rows"], 1
     cycle_nodes = None
+    max_distance = 1 if jump_rows else 0
     for _ in range(_MAX_DOUBLINGS):
         if jump_rows == 0:
             break
-        doubled = _checkpoint(
-            jump.join(jump.select(F.col("node").alias("mid"), F.col("hop").alias("far")), F.col("hop") == F.col("mid"))
-            .select("node", F.col("far").alias("hop"))
+        known = _union(pieces).select(F.col("node").alias("via"), F.col("ancestor").alias("far"), F.col("distance").alias("rest"))
+        fresh = jump.join(known, F.col("hop") == F.col("via")).select(
+            "node", F.col("far").alias("ancestor"), (F.col("rest") + F.lit(span)).cast("int").alias("distance")
         )
-        doubled_rows = doubled.count()
-        if doubled_rows == jump_rows:
+        written, seen = _write_counted(
+            fresh,
+            "closure-step",
+            {
+                "jumps": F.count_if(F.col("distance") == F.lit(2 * span)),
+                "pairs": F.count(F.lit(1)),
+                "far": F.max("distance"),
+            },
+        )
+        doubled = written.where(F.col("distance") == F.lit(2 * span)).select("node", F.col("ancestor").alias("hop"))
+        if seen["jumps"] == jump_rows:
             # Only nodes whose chain never ends are left: they lead into a cycle.
+            # Their pairs are listed exactly by the walk below.
             cycle_nodes = doubled.select("node").distinct()
             break
-        span *= 2
-        known = pieces[0]
-        for piece in pieces[1:]:
-            known = known.unionByName(piece)
-        reach = known.unionByName(base.select("node", F.col("node").alias("ancestor"), F.lit(0).alias("distance")))
-        reach = reach.select(F.col("node").alias("via"), F.col("ancestor").alias("far"), F.col("distance").alias("rest"))
-        fresh = _checkpoint(
-            doubled.join(reach, F.col("hop") == F.col("via")).select(
-                "node",
-                F.col("far").alias("ancestor"),
-                (F.col("rest") + F.lit(span)).cast("int").alias("distance"),
-            )
-        )
-        pieces.append(fresh)
-        jump, jump_rows = doubled, doubled_rows
+        if seen["pairs"]:
+            pieces.append(written)
+            max_distance = max(max_distance, seen["far"] or 0)
+        jump, jump_rows, span = doubled, seen["jumps"], span * 2
 
-    pairs = pieces[0]
-    for piece in pieces[1:]:
-        pairs = pairs.unionByName(piece)
+    pairs = _union(pieces)
     if cycle_nodes is None:
-        cycle_nodes = base.select("node").limit(0)
-        return Closure(pairs=pairs, cycle_nodes=cycle_nodes, nodes=base)
+        return Closure(pairs=pairs, cycle_nodes=base.select("node").limit(0), nodes=base, max_distance=max_distance)
 
-    cycle_nodes = _checkpoint(cycle_nodes)
-    pairs = pairs.join(cycle_nodes, "node", "left_anti")
-    pairs = pairs.unionByName(_walk_cycles(edges, cycle_nodes))
-    return Closure(pairs=pairs, cycle_nodes=cycle_nodes, nodes=base)
+    cycle_nodes = materialize(cycle_nodes, "closure-cycles")
+    pairs = pairs.join(cycle_nodes, "node", "left_anti").unionByName(_walk_cycles(edges, cycle_nodes))
+    return Closure(pairs=pairs, cycle_nodes=cycle_nodes, nodes=base, max_distance=max_distance)
 
 
 def _walk_cycles(edges: DataFrame, cycle_nodes: DataFrame) -> DataFrame:
-    """Ancestors of nodes that lead into a cycle: one step at a time, each pair once."""
-    cyc_edges = _checkpoint(edges.join(cycle_nodes, "node", "left_semi"))
-    frontier = _checkpoint(cyc_edges.select("node", F.col("hop").alias("ancestor"), F.lit(1).alias("distance")))
-    found = frontier
+    """Ancestors of nodes that lead into a cycle: one step (one job) at a time, each pair once."""
+    cyc_edges = materialize(edges.join(cycle_nodes, "node", "left_semi"), "closure-cycle-edges")
+    frontier = cyc_edges.select("node", F.col("hop").alias("ancestor"), F.lit(1).alias("distance"))
+    found = [frontier]
     while True:
         step = (
             frontier.join(
                 cyc_edges.select(F.col("node").alias("via"), F.col("hop").alias("far")), F.col("ancestor") == F.col("via")
             )
             .select("node", F.col("far").alias("ancestor"), (F.col("distance") + 1).cast("int").alias("distance"))
-            .join(found.select("node", "ancestor"), ["node", "ancestor"], "left_anti")
+            .join(_union(found).select("node", "ancestor"), ["node", "ancestor"], "left_anti")
         )
-        step = _checkpoint(step)
-        if step.isEmpty():
-            return found
-        found = _checkpoint(found.unionByName(step))
+        step, seen = _write_counted(step, "closure-cycle-step", {"rows": F.count(F.lit(1))})
+        if seen["rows"] == 0:
+            return _union(found)
+        found.append(step)
         frontier = step
 
 
@@ -193,7 +207,7 @@ def inherit_down(
     """
     closure = ancestor_closure(nodes, id_col, parent_col)
     rooted, status = rooted_closure(closure)
-    if max_depth is not None:
+    if max_depth is not None and closure.max_distance > max_depth:
         deepest = status.agg(F.max("depth").alias("d")).first()["d"]
         if deepest is not None and deepest > max_depth:
             raise HierarchyTooDeep(f"tree depth {deepest} exceeds the limit of {max_depth} levels")

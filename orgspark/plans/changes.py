@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orgspark.config import RULE_MESSAGES, AuditConfig
 from orgspark.operators.changes import any_flagged, flag_new, latest_run
 from orgspark.sinks.formats import write_html_table
+from orgspark.sources.tables import schema
 
 SNAPSHOT_COLUMNS = [
     "run_at",
@@ -80,7 +81,8 @@ def seed_store(history: DataFrame, store: str) -> None:
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store)
+    """All stored runs; ``run_id`` is the partition column, so filters on it prune whole runs."""
+    return spark.read.schema(schema("finding_runs").add("run_id", "string")).parquet(store)
 
 
 def stored_run(spark: SparkSession, store: str, cfg: AuditConfig) -> DataFrame:

@@ -124,3 +124,11 @@ def _ingest_case(table: str) -> str:
 
 
 SOURCE_INGEST_SQL = "\nUNION ALL\n".join(_ingest_case(t) for t in _INGEST_RULES)
+
+QUERY_FILE_EXPORT_SQL = """
+SELECT u.unit_id, u.name AS unit_name, u.path AS unit_path, count(*) AS engagements,
+       count(DISTINCT e.person_id) AS persons
+FROM engagements e JOIN org_units u ON u.unit_id = e.unit_id
+WHERE e.type_title = 'Monthly' AND starts_with(u.path, 'Northvale Municipality')
+GROUP BY u.unit_id, u.name, u.path
+"""

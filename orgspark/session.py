@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -52,3 +52,16 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder for job outputs."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/orgspark-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` as Parquet to a new folder under the shared checkpoint folder and reads it back.
+
+    This cuts the lineage like a checkpoint, in one job, and the read-back has
+    exact file sizes, which adaptive execution uses to plan the next join. The
+    known schema is applied on reading, which spares a schema-inference job.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -89,7 +89,7 @@ def ingest(spark: SparkSession, root: str, out: str, tables: list[str] | None =
         flagged = flag_bad_rows(t, name)
         staged = f"{out}/_checked/{name}"
         flagged.write.mode("overwrite").parquet(staged)
-        checked = spark.read.parquet(staged)
+        checked = spark.read.schema(flagged.schema).parquet(staged)
         checked.where(F.col("_reason").isNull()).drop("_reason").write.mode("overwrite").parquet(f"{out}/clean/{name}")
         quarantined.append(
             checked.where(F.col("_reason").isNotNull()).select(
@@ -104,9 +104,9 @@ def ingest(spark: SparkSession, root: str, out: str, tables: list[str] | None =
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     counts = []
     for name in names:
-        kept = spark.read.parquet(f"{out}/clean/{name}").select(F.lit(name).alias("table_name"), F.lit(True).alias("kept"))
+        kept = spark.read.schema(t[name].schema).parquet(f"{out}/clean/{name}").select(F.lit(name).alias("table_name"), F.lit(True).alias("kept"))
         counts.append(kept)
-    q = spark.read.parquet(f"{out}/quarantine").select("table_name", F.lit(False).alias("kept"))
+    q = spark.read.schema("table_name string, reason string, row string").parquet(f"{out}/quarantine").select("table_name", F.lit(False).alias("kept"))
     combined = counts[0]
     for c in counts[1:]:
         combined = combined.unionByName(c)

@@ -60,7 +60,7 @@ def update_state(counts: DataFrame, state: str, checkpoint: str) -> None:
 
 def latest_counts(spark: SparkSession, state: str) -> DataFrame:
     """The newest count per (run_at, person_id) across all written batches."""
-    rows = spark.read.parquet(state)
+    rows = spark.read.schema("run_at timestamp_ntz, person_id bigint, n bigint, batch bigint").parquet(state)
     return rows.groupBy("run_at", "person_id").agg(F.max_by("n", "batch").alias("n"))
 
 
