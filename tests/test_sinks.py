@@ -27,6 +27,8 @@ def data(spark):
 
 def test_csv_round_trip_and_bom(spark, tmp_path):
     df = data(spark)
+    plain = E.csv_round_trip(df, str(tmp_path / "plain"))
+    assert sorted(plain.collect()) == sorted(as_text(df, null="").collect())
     back = E.csv_round_trip(df, str(tmp_path / "csv"), bom=True)
     assert sorted(back.collect()) == sorted(as_text(df, null="").collect())
     first = sorted(glob.glob(str(tmp_path / "csv" / "part-*")))[0]
