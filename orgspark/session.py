@@ -36,13 +36,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; created under the system temp folder only when unset."""
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may run without it; it then gets a new folder under
+    the system temp folder.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder on storage shared by all executors")
         configured = tempfile.mkdtemp(prefix="orgspark-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
