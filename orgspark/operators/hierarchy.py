@@ -159,26 +159,27 @@ def _walk_cycles(edges: DataFrame, cycle_nodes: DataFrame) -> DataFrame:
 
 
 def node_status(closure: Closure) -> DataFrame:
-    """(node, kind, top, depth): kind 'root' when the chain reaches a NULL parent,
-    'orphan' when it ends at a missing parent, 'cycle' when it never ends.
-    ``top`` is the last node of the chain and ``depth`` the distance to it."""
-    chain_end = (
-        closure.with_self()
-        .join(closure.cycle_nodes, "node", "left_anti")
-        .groupBy("node")
-        .agg(F.max_by("ancestor", "distance").alias("top"), F.max("distance").alias("depth"))
-    )
-    tops = closure.nodes.select(F.col("node").alias("top"), F.col("parent").alias("top_parent"))
-    terminating = chain_end.join(tops, "top", "left").select(
-        "node",
-        F.when(F.col("top_parent").isNull(), F.lit("root")).otherwise(F.lit("orphan")).alias("kind"),
-        "top",
-        F.col("depth").cast("int").alias("depth"),
+    """(node, kind, top, depth): kind 'root' when the chain reaches a NULL parent, 'orphan' when
+    it ends at a missing parent, 'cycle' when it never ends. For rooted nodes ``top`` is the
+    root and ``depth`` the distance to it; both are NULL otherwise.
+
+    A node is rooted exactly when one of its ancestors (or itself) has no parent, so rooted
+    nodes come from joining the closure with the roots, without grouping all pairs.
+    """
+    roots = closure.nodes.where(F.col("parent").isNull()).select(F.col("node").alias("ancestor"))
+    rooted = closure.with_self().join(roots, "ancestor").select(
+        "node", F.lit("root").alias("kind"), F.col("ancestor").alias("top"), F.col("distance").cast("int").alias("depth")
     )
     cycles = closure.cycle_nodes.select(
         "node", F.lit("cycle").alias("kind"), F.lit(None).cast("bigint").alias("top"), F.lit(None).cast("int").alias("depth")
     )
-    return terminating.unionByName(cycles)
+    orphans = (
+        closure.nodes.select("node")
+        .join(rooted.select("node"), "node", "left_anti")
+        .join(closure.cycle_nodes, "node", "left_anti")
+        .select("node", F.lit("orphan").alias("kind"), F.lit(None).cast("bigint").alias("top"), F.lit(None).cast("int").alias("depth"))
+    )
+    return rooted.unionByName(cycles).unionByName(orphans)
 
 
 def rooted_closure(closure: Closure) -> tuple[DataFrame, DataFrame]:
