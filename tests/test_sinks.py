@@ -55,6 +55,13 @@ def test_xml_round_trip_with_bom(spark, tmp_path):
     assert any("&lt;tag&gt;" in f for f in files)
 
 
+def test_xml_without_bom_uses_the_same_layout(spark, tmp_path):
+    df = data(spark)
+    X.write_xml(df, str(tmp_path / "plain"), bom=False)
+    back = X.read_xml(spark, str(tmp_path / "plain"), df.columns)
+    assert sorted(back.collect()) == sorted(as_text(df, null="").collect())
+
+
 def test_xml_rejects_clashing_names(spark, tmp_path):
     df = spark.createDataFrame([(1, 2)], "`a@b` int, a_b int")
     try:
