@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from orgspark.config import AuditConfig
 from orgspark.functions.columns import class_ids, full_name, iso_date
 from orgspark.operators.hierarchy import label_with_parent
+from orgspark.operators.rows import apply_rules, duplicate_keys
 
 # Registration rules of responsible roles, in priority order.
 ROLE_RULES = (
@@ -44,25 +45,29 @@ AUDIT_COLUMNS = [
 ]
 
 
-def responsible_roles(duties: DataFrame, roles: DataFrame, classes: DataFrame, cfg: AuditConfig) -> DataFrame:
-    """Roles that carry the audited responsibility, one row per matching duty row."""
+def responsible_roles(
+    duties: DataFrame, roles: DataFrame, classes: DataFrame, cfg: AuditConfig, compat: bool = False
+) -> DataFrame:
+    """Roles that carry the audited responsibility, one row per matching duty row.
+
+    With ``compat`` the responsibility test sits in the join condition of an
+    outer join, as in the original report: every other duty row survives with
+    an empty role (and later shows up as a nameless finding).
+    """
     duty = class_ids(classes, *cfg.responsibility)
-    return (
-        duties.join(duty, "class_id", "left_semi")
-        .select("manager_id")
-        .join(roles, "manager_id")
-        .select("manager_id", "person_id", "unit_id", "type_id", "level_id", "level_title")
+    columns = ["manager_id", "person_id", "unit_id", "type_id", "level_id", "level_title"]
+    if not compat:
+        return duties.join(duty, "class_id", "left_semi").select("manager_id").join(roles, "manager_id").select(*columns)
+    marked = duties.join(duty.withColumn("_duty", F.lit(True)), "class_id", "left").select(
+        F.col("manager_id").alias("_duty_manager"), "_duty"
     )
+    held = roles.select(*columns)
+    return marked.join(held, (F.col("_duty_manager") == F.col("manager_id")) & F.col("_duty"), "left").select(*columns)
 
 
 def unit_manager_counts(responsible: DataFrame) -> DataFrame:
     """Units with more than one responsible role row, and how many (rows, not people)."""
-    return (
-        responsible.where(F.col("unit_id").isNotNull())
-        .groupBy("unit_id")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-    )
+    return duplicate_keys(responsible.where(F.col("unit_id").isNotNull()), ["unit_id"], "occurrences")
 
 
 def role_rows(responsible: DataFrame, engagements: DataFrame) -> DataFrame:
@@ -136,13 +141,9 @@ def audit_frame(
     return out
 
 
-def first_rule(frame: DataFrame) -> Column:
-    """The first rule broken, in priority order; NULL when none is."""
-    expr = None
-    for rule in ROLE_RULES:
-        cond = F.col(f"is_{rule}")
-        expr = F.when(cond, F.lit(rule)) if expr is None else expr.when(cond, F.lit(rule))
-    return expr
+def rule_tests() -> list[tuple[str, Column]]:
+    """The registration rules as (name, test) over an audit frame, in priority order."""
+    return [(rule, F.col(f"is_{rule}")) for rule in ROLE_RULES]
 
 
 def rule_findings(frame: DataFrame, rule: str, extra: list[str]) -> DataFrame:
@@ -152,7 +153,7 @@ def rule_findings(frame: DataFrame, rule: str, extra: list[str]) -> DataFrame:
 
 def audit_role_findings(frame: DataFrame) -> DataFrame:
     """Role rows breaking any rule, labelled with the first one; days left only for expiring."""
-    labelled = frame.withColumn("rule", first_rule(frame)).where(F.col("rule").isNotNull())
+    labelled = apply_rules(frame, rule_tests())
     return labelled.select(
         "manager_id",
         "person_id",

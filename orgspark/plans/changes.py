@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orgspark.config import RULE_MESSAGES, AuditConfig
 from orgspark.operators.changes import any_flagged, flag_new, latest_run
+from orgspark.operators.rows import filter_by_keys
 from orgspark.sinks.formats import write_html_table
 from orgspark.sources.tables import schema
 
@@ -136,7 +137,6 @@ def finding_persistence(history: DataFrame) -> DataFrame:
 
 def engagements_for_listed_persons(engagements: DataFrame, history: DataFrame) -> DataFrame:
     """Engagements of the persons listed in the latest stored run, each once."""
-    listed = latest_run(history).where(F.col("person_id").isNotNull()).select("person_id").distinct()
-    return engagements.join(listed, "person_id", "left_semi").select(
+    return filter_by_keys(engagements, "person_id", latest_run(history)).select(
         "engagement_id", "person_id", "unit_id", "employee_no", "end_date"
     )

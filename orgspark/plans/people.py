@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from orgspark.config import DirectoryNames, ScopeConfig
 from orgspark.functions.columns import class_ids, preferred_name, rank_of
 from orgspark.operators import hierarchy as H
 from orgspark.operators.nesting import nest
+from orgspark.operators.rows import top_rows
 
 DIRECTORY_COLUMNS = [
     "person_id",
@@ -77,25 +80,47 @@ def person_primary_email(addresses: DataFrame, names: DirectoryNames) -> DataFra
     )
 
 
+@dataclass(frozen=True)
+class ContactSpec:
+    """One contact column: addresses of one type, optionally of one visibility class.
+
+    ``first_only`` keeps one value per person (the smallest address id);
+    otherwise every value is a row of its own, so several values multiply rows.
+    """
+
+    column: str
+    type_title: str
+    visibility: tuple[str, str] | None = None
+    first_only: bool = False
+
+
+def contact_columns(persons: DataFrame, addresses: DataFrame, classes: DataFrame, specs: list[ContactSpec]) -> DataFrame:
+    """One column per contact spec for every person; all joins are on person_id, so the
+    inputs are partitioned once and the joins run side by side."""
+    out = persons.select("person_id")
+    for spec in specs:
+        rows = addresses.where((F.col("type_title") == spec.type_title) & F.col("person_id").isNotNull())
+        if spec.visibility is not None:
+            rows = rows.join(class_ids(classes, *spec.visibility, alias="visibility_id"), "visibility_id", "left_semi")
+        if spec.first_only:
+            values = rows.groupBy("person_id").agg(F.min_by("value", "address_id").alias(spec.column))
+        else:
+            values = rows.select("person_id", F.col("value").alias(spec.column))
+        out = out.join(values, "person_id", "left")
+    return out
+
+
 def person_contacts(persons: DataFrame, addresses: DataFrame, classes: DataFrame, names: DirectoryNames) -> DataFrame:
     """E-mail, listed phone and mobile per person: one row per phone and mobile combination.
 
-    A person with p phones and m mobiles yields max(p,1) * max(m,1) rows; the
-    joins are all on person_id, so the inputs are partitioned once.
+    A person with p phones and m mobiles yields max(p,1) * max(m,1) rows.
     """
-    email = person_primary_email(addresses, names)
-    visible = class_ids(classes, *names.phone_visibility, alias="visibility_id")
-    phones = addresses.where(F.col("type_title") == names.phone_type).join(visible, "visibility_id", "left_semi").select(
-        "person_id", F.col("value").alias("phone")
-    )
-    mobiles = addresses.where(F.col("type_title") == names.mobile_type).select("person_id", F.col("value").alias("mobile"))
-    return (
-        persons.select("person_id")
-        .join(email, "person_id", "left")
-        .join(phones, "person_id", "left")
-        .join(mobiles, "person_id", "left")
-        .select("person_id", "email", "phone", "mobile")
-    )
+    specs = [
+        ContactSpec("email", names.email_type, first_only=True),
+        ContactSpec("phone", names.phone_type, visibility=names.phone_visibility),
+        ContactSpec("mobile", names.mobile_type),
+    ]
+    return contact_columns(persons, addresses, classes, specs).select("person_id", "email", "phone", "mobile")
 
 
 def nearest_manager_by_unit(units: DataFrame, roles: DataFrame) -> DataFrame:
@@ -205,7 +230,7 @@ def directory_order():
 
 def directory_top_rows(rows: DataFrame, n: int = 3) -> DataFrame:
     """The first ``n`` directory rows in directory order; cut before nesting, so a person's rows may be cut."""
-    return rows.orderBy(*directory_order()).limit(n)
+    return top_rows(rows, directory_order(), n)
 
 
 def nest_directory(rows: DataFrame) -> DataFrame:

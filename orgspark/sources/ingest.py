@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orgspark.operators.rows import duplicate_keys
 from orgspark.sources.tables import FILLED, SCHEMAS, UNIQUE_FIRST, Tables
 
 # Id references checked when loading: (table, column, parent table, parent column).
@@ -58,10 +59,8 @@ def flag_bad_rows(t: Tables, name: str) -> DataFrame:
     if UNIQUE_FIRST[name]:
         key = df.columns[0]
         dups = (
-            df.groupBy(F.col(key).alias("_dup_key"))
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .where((F.col("_n") > 1) & F.col("_dup_key").isNotNull())
-            .select("_dup_key", F.lit(True).alias("_dup"))
+            duplicate_keys(df.where(F.col(key).isNotNull()), [key], "_n")
+            .select(F.col(key).alias("_dup_key"), F.lit(True).alias("_dup"))
         )
         flagged = flagged.join(dups, F.col(key) == F.col("_dup_key"), "left").drop("_dup_key")
         reasons.append(F.when(F.col("_dup"), F.lit(f"duplicate {key}")))

@@ -75,3 +75,12 @@ def test_repeated_duties_repeat_rows_and_count_as_occurrences(spark):
     t = tables(spark, roles, [eng(100, 10, None)], duties=duties)
     assert t["responsible"].count() == 2
     assert [tuple(r) for r in A.unit_manager_counts(t["responsible"]).collect()] == [(2, 2)]
+
+
+def test_compat_keeps_other_duties_as_empty_roles(spark):
+    roles = [role(1, 10, 2)]
+    duties = [{"manager_id": 1, "class_id": 1}, {"manager_id": 1, "class_id": 2}]
+    t = frame(spark, "manager_duties", duties), frame(spark, "manager_roles", roles), frame(spark, "classes", CLASSES)
+    assert A.responsible_roles(*t, CFG).count() == 1
+    compat = A.responsible_roles(*t, CFG, compat=True).collect()
+    assert sorted((r.manager_id is None, r.person_id) for r in compat) == [(False, 10), (True, None)]
