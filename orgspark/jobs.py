@@ -131,6 +131,12 @@ def engagement_nearest_manager(spark: SparkSession, root: str, cfg: OrgConfig =
     return P.engagement_nearest_manager(t.engagements, t.org_units, t.manager_roles)
 
 
+def manager_span(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Per manager role, the engagements and persons whose nearest manager it is."""
+    t = Tables(spark, root)
+    return P.manager_span(t.engagements, t.org_units, t.manager_roles)
+
+
 def staff_directory_rows(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
     """The flat staff directory."""
     t = Tables(spark, root)

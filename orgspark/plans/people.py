@@ -170,6 +170,25 @@ def engagement_nearest_manager(engagements: DataFrame, units: DataFrame, roles:
     )
 
 
+def manager_span(engagements: DataFrame, units: DataFrame, roles: DataFrame) -> DataFrame:
+    """Span of control: per manager role, the engagements and distinct persons whose nearest
+    other manager up the tree it is, split into those on its own unit and those below.
+
+    The nearest manager is decided once per unit, then counts are aggregated
+    per (unit, manager) before the totals per manager, so a crowded unit adds
+    one row per manager, not one per engagement, to the final aggregation.
+    """
+    nearest = attach_nearest_manager(
+        engagements.select("engagement_id", "person_id", "unit_id"), nearest_manager_by_unit(units, roles)
+    ).where(F.col("manager_id").isNotNull())
+    return nearest.groupBy("manager_id").agg(
+        F.count(F.lit(1)).alias("engagements"),
+        F.count_distinct("person_id").alias("persons"),
+        F.count_if(F.col("distance") == 0).alias("on_own_unit"),
+        F.count_if(F.col("distance") > 0).alias("below"),
+    )
+
+
 def staff_directory_rows(
     persons: DataFrame,
     engagements: DataFrame,

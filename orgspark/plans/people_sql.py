@@ -158,3 +158,11 @@ SELECT format, input,
        0 AS mismatches
 FROM cases, n
 """
+
+MANAGER_SPAN_SQL = f"""
+WITH RECURSIVE {_UP}
+SELECT n.manager_id, count(*) AS engagements, count(DISTINCT e.person_id) AS persons,
+       count(*) FILTER (WHERE n.distance = 0) AS on_own_unit, count(*) FILTER (WHERE n.distance > 0) AS below
+FROM engagements e JOIN nearest n ON n.engagement_id = e.engagement_id
+GROUP BY n.manager_id
+"""

@@ -31,6 +31,7 @@ CASES = {
     "person_contacts": people_sql.PERSON_CONTACTS_SQL,
     "engagement_nearest_manager": people_sql.ENGAGEMENT_NEAREST_MANAGER_SQL,
     "staff_directory_rows": people_sql.STAFF_DIRECTORY_ROWS_SQL,
+    "manager_span": people_sql.MANAGER_SPAN_SQL,
     "directory_top_rows": people_sql.DIRECTORY_TOP_ROWS_SQL,
     "staff_directory_export": people_sql.STAFF_DIRECTORY_EXPORT_SQL,
     "flat_csv_export": people_sql.FLAT_CSV_EXPORT_SQL,
