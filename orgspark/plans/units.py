@@ -120,32 +120,30 @@ def unit_path_check(units: DataFrame, sep: str = "\\") -> DataFrame:
 def unit_headcount_rollup(units: DataFrame, engagements: DataFrame) -> DataFrame:
     """Engagements and persons per rooted unit, directly and over its whole subtree.
 
-    Engagements are first reduced per unit (counts, and distinct persons), so
-    the join with the closure carries one row per unit and ancestor, or per
-    distinct (unit, person) and ancestor, never per engagement.
+    Engagements are first reduced to counts per (unit, person), so the join
+    with the closure carries one row per distinct unit, person and ancestor,
+    never one per engagement. Summing per (ancestor, person) and then per
+    ancestor gives both totals in one pass; the (ancestor, person) key also
+    spreads the top unit, which every engagement reaches, over many tasks.
     """
     closure = H.ancestor_closure(units, "unit_id", "parent_id")
     rooted, status = H.rooted_closure(closure)
-    per_unit = engagements.groupBy(F.col("unit_id").alias("node")).agg(F.count(F.lit(1)).alias("n"))
-    unit_persons = engagements.select(F.col("unit_id").alias("node"), "person_id").distinct()
-    totals = rooted.join(per_unit, "node").groupBy(F.col("ancestor").alias("unit_id")).agg(
-        F.sum("n").alias("total_engagements")
-    )
-    persons = (
+    unit_persons = engagements.groupBy(F.col("unit_id").alias("node"), "person_id").agg(F.count(F.lit(1)).alias("n"))
+    direct = unit_persons.groupBy(F.col("node").alias("unit_id")).agg(F.sum("n").alias("direct_engagements"))
+    totals = (
         rooted.join(unit_persons, "node")
-        .select(F.col("ancestor").alias("unit_id"), "person_id")
-        .distinct()
+        .groupBy(F.col("ancestor").alias("unit_id"), "person_id")
+        .agg(F.sum("n").alias("n"))
         .groupBy("unit_id")
-        .agg(F.count(F.lit(1)).alias("total_persons"))
+        .agg(F.sum("n").alias("total_engagements"), F.count(F.lit(1)).alias("total_persons"))
     )
     return (
         status.select(F.col("node").alias("unit_id"))
-        .join(per_unit.withColumnRenamed("node", "unit_id"), "unit_id", "left")
+        .join(direct, "unit_id", "left")
         .join(totals, "unit_id", "left")
-        .join(persons, "unit_id", "left")
         .select(
             "unit_id",
-            F.coalesce("n", F.lit(0)).cast("bigint").alias("direct_engagements"),
+            F.coalesce("direct_engagements", F.lit(0)).cast("bigint").alias("direct_engagements"),
             F.coalesce("total_engagements", F.lit(0)).cast("bigint").alias("total_engagements"),
             F.coalesce("total_persons", F.lit(0)).cast("bigint").alias("total_persons"),
         )

@@ -12,8 +12,6 @@ ROOT = Path(__file__).resolve().parents[1]
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
-from orgspark.session import build_session  # noqa: E402
-
 
 def data_dir(scale: str) -> str:
     """Folder of one scale of the extracts, under the folder named by TEST_DATA_DIR."""
@@ -22,6 +20,8 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from orgspark.session import build_session
+
     session = build_session("local[8]", shuffle_partitions=8, app="orgspark-tests")
     yield session
 

@@ -87,3 +87,17 @@ def test_empty_tables_write_and_read_nothing(spark, tmp_path):
     assert E.csv_round_trip(empty, str(tmp_path / "c")).count() == 0
     assert E.json_round_trip(empty, str(tmp_path / "j"), as_array=True).count() == 0
     assert E.xml_round_trip(empty, str(tmp_path / "x")).count() == 0
+
+
+def test_html_table_escapes_data_links_and_highlights(spark, tmp_path):
+    # Made-up finding rows; the name holds markup that must come out as text.
+    df = spark.createDataFrame(
+        [("<script>x</script> & Co", "https://hr.example/person/1?a=1&b=2", True), ("Plain", None, False)],
+        "name string, url string, is_new boolean",
+    ).coalesce(1)
+    X.write_html_table(df, str(tmp_path / "html"), [("name", "Name")], highlight="is_new", links={"name": "url"}, title="T & <b>")
+    html = "".join(open(f, encoding="utf-8").read() for f in glob.glob(str(tmp_path / "html" / "part-*")))
+    assert "<script>" not in html and "&lt;script&gt;x&lt;/script&gt; &amp; Co" in html
+    assert '<a href="https://hr.example/person/1?a=1&amp;b=2">' in html
+    assert html.count('style="background-color:yellow"') == 1
+    assert "<title>T &amp; &lt;b&gt;</title>" in html and html.rstrip().endswith("</html>")
