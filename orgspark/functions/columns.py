@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,11 @@ def iso_date(text: str | Column) -> Column:
     return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
+def moment(value: dt.datetime) -> Column:
+    """A wall-clock moment as a ``timestamp_ntz`` literal, independent of any time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def class_ids(classes: DataFrame, facet: str, code: str, alias: str = "class_id") -> DataFrame:
     """The id of a code-list entry, as a one-column frame to join or semi-join against.
 

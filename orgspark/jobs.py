@@ -159,7 +159,7 @@ def staff_directory_nested(spark: SparkSession, root: str, cfg: OrgConfig = SNAP
 
 
 def _responsible(t: Tables, cfg: OrgConfig) -> DataFrame:
-    return A.responsible_roles(t.manager_duties, t.manager_roles, t.classes, cfg.audit)
+    return A.responsible_roles(t.manager_duties, t.manager_roles, t.classes, cfg.audit, compat=cfg.audit.compat)
 
 
 def _rule_frame(t: Tables, cfg: OrgConfig, pair_parent_roles: bool) -> DataFrame:

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orgspark.functions.columns import moment
+
 
 def latest_run(runs: DataFrame, before: dt.datetime | None = None, loaded_by: dt.datetime | None = None) -> DataFrame:
     """The rows of the latest stored run (greatest ``run_at``), optionally before a moment and
@@ -17,9 +19,9 @@ def latest_run(runs: DataFrame, before: dt.datetime | None = None, loaded_by: dt
     """
     rows = runs
     if before is not None:
-        rows = rows.where(F.col("run_at") < F.lit(before).cast("timestamp_ntz"))
+        rows = rows.where(F.col("run_at") < moment(before))
     if loaded_by is not None:
-        rows = rows.where(F.col("loaded_at") <= F.lit(loaded_by).cast("timestamp_ntz"))
+        rows = rows.where(F.col("loaded_at") <= moment(loaded_by))
     newest = rows.agg(F.max("run_at").alias("run_at")).where(F.col("run_at").isNotNull())
     return rows.join(F.broadcast(newest), "run_at")
 

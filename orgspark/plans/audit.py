@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgspark.config import AuditConfig
-from orgspark.functions.columns import class_ids, full_name, iso_date
+from orgspark.functions.columns import class_ids, full_name, iso_date, moment
 from orgspark.operators.hierarchy import label_with_parent
 from orgspark.operators.rows import apply_rules, duplicate_keys
 
@@ -81,7 +81,7 @@ def role_rows(responsible: DataFrame, engagements: DataFrame) -> DataFrame:
 def _expiry(cfg: AuditConfig) -> tuple[Column, Column]:
     """(matches, days_left) for a row with an ``end_date`` text column."""
     end = iso_date("end_date")
-    matches = end.isNotNull() & (end.cast("timestamp_ntz") < F.lit(cfg.expiry_cutoff).cast("timestamp_ntz"))
+    matches = end.isNotNull() & (end.cast("timestamp_ntz") < moment(cfg.expiry_cutoff))
     days_left = F.datediff(end, F.lit(cfg.as_of_date)).cast("int")
     return matches, days_left
 
@@ -253,10 +253,15 @@ def manager_audit(
         rows.join(names, "person_id", "left")
         .join(labels, "unit_id", "left")
         .select(*AUDIT_COLUMNS)
-        .orderBy(F.col("rule").asc_nulls_first(), F.col("name").asc_nulls_first())
+        .orderBy(F.col("rule").asc_nulls_first(), _name_key(cfg).asc_nulls_first())
     )
 
 
+def _name_key(cfg: AuditConfig) -> Column:
+    """The name as sorted in reports: by code point, or under the configured collation."""
+    return F.collate(F.col("name"), cfg.name_collation) if cfg.name_collation else F.col("name")
+
+
 def finding_links(audit: DataFrame, cfg: AuditConfig) -> DataFrame:
     """Audit rows with links to the person's and the unit's page in the organisation system."""
     return audit.select(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgspark.config import RULE_MESSAGES, AuditConfig
+from orgspark.functions.columns import moment
 from orgspark.operators.changes import any_flagged, flag_new, latest_run
 from orgspark.operators.rows import filter_by_keys
 from orgspark.sinks.formats import write_html_table
@@ -53,13 +54,13 @@ def alert_rows(flagged: DataFrame) -> DataFrame:
 
 def snapshot_rows(audit: DataFrame, cfg: AuditConfig) -> DataFrame:
     """The current findings in the stored-run layout, stamped with ``as_of``."""
-    stamp = F.lit(cfg.as_of).cast("timestamp_ntz")
+    stamp = moment(cfg.as_of)
     return audit.select(stamp.alias("run_at"), *SNAPSHOT_COLUMNS[1:])
 
 
 def advance_snapshot(rows: DataFrame, store: str, cfg: AuditConfig) -> None:
     """Stores ``rows`` as the run at ``as_of``: its own partition, replaced on a rerun, others untouched."""
-    stamp = F.lit(cfg.as_of).cast("timestamp_ntz")
+    stamp = moment(cfg.as_of)
     (
         rows.withColumn("loaded_at", stamp)
         .withColumn("run_id", F.lit(run_id(cfg.as_of)))

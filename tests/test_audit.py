@@ -84,3 +84,22 @@ def test_compat_keeps_other_duties_as_empty_roles(spark):
     assert A.responsible_roles(*t, CFG).count() == 1
     compat = A.responsible_roles(*t, CFG, compat=True).collect()
     assert sorted((r.manager_id is None, r.person_id) for r in compat) == [(False, 10), (True, None)]
+
+
+def test_report_can_sort_names_in_danish_order(spark):
+    # Made-up names: Danish order puts Æ, Ø and Å after Z.
+    roles = [role(1, 10, 2, level_id=None), role(2, 11, 2, level_id=None), role(3, 12, 2, level_id=None)]
+    persons = frame(
+        spark,
+        "persons",
+        [
+            {"person_id": 10, "given": "Åse", "family": "A"},
+            {"person_id": 11, "given": "Zack", "family": "B"},
+            {"person_id": 12, "given": "Ærø", "family": "C"},
+        ],
+    )
+    t = tables(spark, roles, [eng(100 + i, 10 + i, None) for i in range(3)])
+    cfg = AuditConfig(as_of=CFG.as_of, name_collation="da_CI")
+    rows = A.manager_audit(t["responsible"], t["engagements"], t["units"], t["roles"], persons, t["classes"], cfg)
+    names = [r.name for r in rows.where("rule = 'missing_level'").collect()]
+    assert names == ["Zack B", "Ærø C", "Åse A"]
