@@ -212,11 +212,13 @@ def staff_directory_rows(
     top = person_top_manager_role(roles, names).select(
         "person_id", F.when(F.col("level_title").isNotNull(), 1).otherwise(0).alias("is_manager")
     )
-    base = eng.join(org, "unit_id").join(preferred_names(persons), "person_id")
-    with_manager = attach_nearest_manager(base, nearest_manager_by_unit(units, roles))
+    # Joins keyed by unit first, then those keyed by person: the engagement rows are
+    # shuffled once per key, not once per join.
+    with_manager = attach_nearest_manager(eng.join(org, "unit_id"), nearest_manager_by_unit(units, roles))
     contacts = person_contacts(persons, addresses, classes, names)
     return (
-        with_manager.join(top, "person_id", "left")
+        with_manager.join(preferred_names(persons), "person_id")
+        .join(top, "person_id", "left")
         .join(contacts, "person_id")
         .select(
             "person_id",
