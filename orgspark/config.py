@@ -44,7 +44,7 @@ class AuditConfig:
     root_unit_name: str = "Northvale Municipality"
     # Job titles that imply a manager role (exact, case-sensitive).
     manager_titles: tuple[str, ...] = ("Director", "Head", "Manager")
-    # Keep duties of other responsibilities as nameless findings, as the original report did.
+    # Pair every duty row in an outer join, so duties of other responsibilities become nameless findings.
     compat: bool = False
     # Collation for sorting the report by name (for example "da_CI" for Danish order); None sorts by code point.
     name_collation: str | None = None

@@ -51,8 +51,8 @@ def responsible_roles(
     """Roles that carry the audited responsibility, one row per matching duty row.
 
     With ``compat`` the responsibility test sits in the join condition of an
-    outer join, as in the original report: every other duty row survives with
-    an empty role (and later shows up as a nameless finding).
+    outer join: every other duty row survives with an empty role (and later
+    shows up as a nameless finding).
     """
     duty = class_ids(classes, *cfg.responsibility)
     columns = ["manager_id", "person_id", "unit_id", "type_id", "level_id", "level_title"]

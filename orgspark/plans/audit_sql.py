@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the manager audit queries return, at the extract's settings."""
+"""Expected-result SQL (DuckDB dialect) stating what the manager audit queries return, at the extract's settings."""
 
 # Responsible roles, their pairing with primary engagements, and the rule inputs.
 _ROLE_ROWS = """

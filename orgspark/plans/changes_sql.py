@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the change-detection and export queries, at the extract's settings."""
+"""Expected-result SQL (DuckDB dialect) for the change-detection and export queries, at the extract's settings."""
 
 from orgspark.plans.audit_sql import _ROLE_ROWS
 

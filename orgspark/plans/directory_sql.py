@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the directory reconciliation queries return."""
+"""Expected-result SQL (DuckDB dialect) stating what the directory reconciliation queries return."""
 
 from orgspark.functions.dn import _FOLD_FROM, _FOLD_TO
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the staff directory queries return."""
+"""Expected-result SQL (DuckDB dialect) stating what the staff directory queries return."""
 
 RANK = "CAST(CASE level_title WHEN 'Director' THEN 1 WHEN 'Head' THEN 2 WHEN 'Manager' THEN 3 END AS INTEGER)"
 

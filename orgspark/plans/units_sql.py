@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the unit-tree queries return.
+"""Expected-result SQL (DuckDB dialect) stating what the unit-tree queries return.
 
 Each constant is an independent statement of a query's result over the source
 tables registered as views under their own names. The recursive walks are
