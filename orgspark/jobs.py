@@ -22,7 +22,7 @@ from orgspark.plans import exports as E
 from orgspark.plans import directory as R
 from orgspark.plans import people as P
 from orgspark.plans import units as U
-from orgspark.session import work_path
+from orgspark.session import scratch_scope, track, work_path
 from orgspark.sinks import formats as X
 from orgspark.sources import ingest as I
 from orgspark.sources.query_file import bundled_query, run_sql
@@ -72,9 +72,10 @@ def unit_headcount_rollup(spark: SparkSession, root: str, cfg: OrgConfig = SNAPS
 def committee_inheritance(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT, out: str | None = None) -> DataFrame:
     """Committee of each scoped unit, own or inherited from the nearest ancestor; written as a table."""
     t = Tables(spark, root)
-    result = U.committee_inheritance(t.org_units, t.unit_links, cfg.scope)
     out = out or work_path(spark, "committee_inheritance")
-    result.write.mode("overwrite").parquet(out)
+    with scratch_scope(spark):
+        result = U.committee_inheritance(t.org_units, t.unit_links, cfg.scope)
+        result.write.mode("overwrite").parquet(out)
     return spark.read.schema(result.schema).parquet(out)
 
 
@@ -356,7 +357,7 @@ def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     Used where one result feeds several outputs, so it is computed once and
     every output sees the same rows.
     """
-    path = work_path(spark, name)
+    path = track(work_path(spark, name))
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -425,15 +426,16 @@ def manager_audit_daily(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHO
     t = Tables(spark, root)
     store = f"{out}/store"
     C.seed_store(t.finding_runs, store)
-    audit = _stage(spark, manager_audit(spark, root, cfg), "audit")
-    flagged = C.findings_flag_new(audit, C.read_store(spark, store), cfg.audit)
-    flagged.write.mode("overwrite").parquet(f"{out}/flagged")
-    flagged = spark.read.schema(flagged.schema).parquet(f"{out}/flagged")
-    alert = C.alert_rows(flagged)
-    if not alert.isEmpty():
-        alert.write.mode("overwrite").parquet(f"{out}/outbox")
-    C.html_report(flagged, f"{out}/report", cfg.audit)
-    C.advance_snapshot(C.snapshot_rows(audit, cfg.audit), store, cfg.audit)
+    with scratch_scope(spark):
+        audit = _stage(spark, manager_audit(spark, root, cfg), "audit")
+        flagged = C.findings_flag_new(audit, C.read_store(spark, store), cfg.audit)
+        flagged.write.mode("overwrite").parquet(f"{out}/flagged")
+        flagged = spark.read.schema(flagged.schema).parquet(f"{out}/flagged")
+        alert = C.alert_rows(flagged)
+        if not alert.isEmpty():
+            alert.write.mode("overwrite").parquet(f"{out}/outbox")
+        C.html_report(flagged, f"{out}/report", cfg.audit)
+        C.advance_snapshot(C.snapshot_rows(audit, cfg.audit), store, cfg.audit)
     return flagged
 
 
@@ -483,11 +485,12 @@ def staff_directory_export(spark: SparkSession, root: str, cfg: OrgConfig = SNAP
     Returns the nested documents read back.
     """
     out = out or work_path(spark, "staff_directory_export")
-    flat = _stage(spark, staff_directory_rows(spark, root, cfg), "directory_rows")
-    nested = P.nest_directory(flat)
-    X.write_csv(flat, f"{out}/csv")
-    X.write_xml(flat, f"{out}/xml", bom=False)
-    X.write_nested_json(nested, f"{out}/json", ["engagements"])
+    with scratch_scope(spark):
+        flat = _stage(spark, staff_directory_rows(spark, root, cfg), "directory_rows")
+        nested = P.nest_directory(flat)
+        X.write_csv(flat, f"{out}/csv")
+        X.write_xml(flat, f"{out}/xml", bom=False)
+        X.write_nested_json(nested, f"{out}/json", ["engagements"])
     return X.read_json(spark, f"{out}/json", nested.schema)
 
 

@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from orgspark.session import materialize, work_path
+from orgspark.session import materialize, track, work_path
 
 # Doubling iterations before giving up; 2^62 levels is beyond any real tree.
 _MAX_DOUBLINGS = 62
@@ -63,7 +63,7 @@ def _write_counted(df: DataFrame, name: str, counts: dict[str, Column], partitio
     """Materializes ``df`` and returns it read back with the given aggregates, observed during the write."""
     spark = df.sparkSession
     obs = Observation(name)
-    path = work_path(spark, name)
+    path = track(work_path(spark, name))
     writer = df.observe(obs, *[c.alias(k) for k, c in counts.items()]).write
     if partition:
         writer = writer.partitionBy(partition)

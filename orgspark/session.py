@@ -7,8 +7,10 @@ a laptop) gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,6 +62,46 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{base}/orgspark-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Folders made by materialize() while a scratch scope is open, innermost scope last.
+_SCOPES: list[list[str]] = []
+
+
+def track(path: str) -> str:
+    """Records a folder this run made, so the open scratch scope can remove it."""
+    if _SCOPES:
+        _SCOPES[-1].append(path)
+    return path
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[list[str]]:
+    """Removes, on leaving, every intermediate folder materialized inside the scope.
+
+    Use it around work whose result is written elsewhere before the scope
+    ends; results that still read intermediate tables lazily must not be
+    returned from inside it. Only folders made in this run are removed.
+    """
+    made: list[str] = []
+    _SCOPES.append(made)
+    try:
+        yield made
+    finally:
+        _SCOPES.pop()
+        if _SCOPES:
+            _SCOPES[-1].extend(made)
+        else:
+            remove_folders(spark, made)
+
+
+def remove_folders(spark: SparkSession, paths: list[str]) -> None:
+    """Deletes folders this run made, through the cluster's file system client."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        path.getFileSystem(conf).delete(path, True)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` as Parquet to a new folder under the shared checkpoint folder and reads it back.
 
@@ -68,6 +110,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     known schema is applied on reading, which spares a schema-inference job.
     """
     spark = df.sparkSession
-    path = work_path(spark, name)
+    path = track(work_path(spark, name))
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

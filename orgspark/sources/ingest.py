@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgspark.operators.rows import duplicate_keys
+from orgspark.session import materialize, scratch_scope
 from orgspark.sources.tables import FILLED, SCHEMAS, UNIQUE_FIRST, Tables
 
 # Id references checked when loading: (table, column, parent table, parent column).
@@ -83,24 +84,22 @@ def ingest(spark: SparkSession, root: str, out: str, tables: list[str] | None =
     """
     t = Tables(spark, root)
     names = tables or list(SCHEMAS)
-    quarantined = []
-    for name in names:
-        flagged = flag_bad_rows(t, name)
-        staged = f"{out}/_checked/{name}"
-        flagged.write.mode("overwrite").parquet(staged)
-        checked = spark.read.schema(flagged.schema).parquet(staged)
-        checked.where(F.col("_reason").isNull()).drop("_reason").write.mode("overwrite").parquet(f"{out}/clean/{name}")
-        quarantined.append(
-            checked.where(F.col("_reason").isNotNull()).select(
-                F.lit(name).alias("table_name"),
-                F.col("_reason").alias("reason"),
-                F.to_json(F.struct(*[F.col(c) for c in t[name].columns]), {"ignoreNullFields": "false"}).alias("row"),
+    with scratch_scope(spark):
+        quarantined = []
+        for name in names:
+            checked = materialize(flag_bad_rows(t, name), f"checked-{name}")
+            checked.where(F.col("_reason").isNull()).drop("_reason").write.mode("overwrite").parquet(f"{out}/clean/{name}")
+            quarantined.append(
+                checked.where(F.col("_reason").isNotNull()).select(
+                    F.lit(name).alias("table_name"),
+                    F.col("_reason").alias("reason"),
+                    F.to_json(F.struct(*[F.col(c) for c in t[name].columns]), {"ignoreNullFields": "false"}).alias("row"),
+                )
             )
-        )
-    bad = quarantined[0]
-    for q in quarantined[1:]:
-        bad = bad.unionByName(q)
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+        bad = quarantined[0]
+        for q in quarantined[1:]:
+            bad = bad.unionByName(q)
+        bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     counts = []
     for name in names:
         kept = spark.read.schema(t[name].schema).parquet(f"{out}/clean/{name}").select(F.lit(name).alias("table_name"), F.lit(True).alias("kept"))

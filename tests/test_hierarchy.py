@@ -193,3 +193,17 @@ def test_path_check_uses_names_from_the_root(spark):
     got = {tuple(r) for r in U.unit_path_check(units).collect()}
     assert got == {(3, "R\\X\\B", "R\\A\\B"), (4, None, "R\\A\\C")}
     assert U.unit_path_check(units).where(F.col("unit_id") == 2).count() == 0
+
+
+def test_scratch_scope_removes_only_its_own_folders(spark, tmp_path):
+    import os
+
+    from orgspark.session import scratch_scope
+
+    parent = {1: None, 2: 1, 3: 2}
+    out = str(tmp_path / "result")
+    with scratch_scope(spark) as made:
+        H.ancestor_closure(units_of(spark, parent)).pairs.write.parquet(out)
+        assert made and all(os.path.exists(p.replace("file:", "")) for p in made)
+    assert not any(os.path.exists(p.replace("file:", "")) for p in made)
+    assert spark.read.parquet(out).count() == 3
