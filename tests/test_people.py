@@ -120,3 +120,14 @@ def test_nest_orders_deduplicates_and_drops_empty_children(spark):
     assert [tuple(s) for s in out[1].h] == [(0,)]
     assert out[2].label is None and out[2].g == [] and out[2].h == []
     assert [tuple(s) for s in out[3].g] == [(7, None, False)]
+
+
+def test_nest_splits_at_the_first_separator_and_rejects_collisions(spark):
+    import pytest
+
+    from orgspark.operators.nesting import split_groups
+
+    parents, groups = split_groups(["k", "a", "g@x@y", "g@z", "BA@x"], ["k"])
+    assert parents == ["a"] and groups == {"g": [("g@x@y", "x@y"), ("g@z", "z")], "BA": [("BA@x", "x")]}
+    with pytest.raises(ValueError):
+        split_groups(["k", "g", "g@x"], ["k"])

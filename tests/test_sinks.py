@@ -101,3 +101,10 @@ def test_html_table_escapes_data_links_and_highlights(spark, tmp_path):
     assert '<a href="https://hr.example/person/1?a=1&amp;b=2">' in html
     assert html.count('style="background-color:yellow"') == 1
     assert "<title>T &amp; &lt;b&gt;</title>" in html and html.rstrip().endswith("</html>")
+
+
+def test_xml_names_replace_at_signs(spark, tmp_path):
+    df = spark.createDataFrame([(1, "v")], "id int, `engagements@unit_name` string")
+    X.write_xml(df, str(tmp_path / "x"), bom=False)
+    back = X.read_xml(spark, str(tmp_path / "x"), df.columns)
+    assert back.columns == df.columns and [tuple(r) for r in back.collect()] == [("1", "v")]
