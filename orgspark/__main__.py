@@ -1,7 +1,7 @@
 """Command line: run one job over a folder of extracts and write its result as Parquet.
 
     python -m orgspark manager_audit /data/extract --out /shared/results/manager_audit
-    spark-submit --master yarn orgspark/__main__.py plan_moves /data/extract --out /shared/plans/moves
+    spark-submit --master yarn --py-files orgspark.zip orgspark/__main__.py plan_moves /data/extract --out /shared/plans/moves
 
 Without ``--out`` the first rows are printed instead. ``--list`` shows the jobs.
 """
@@ -31,6 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("extracts", nargs="?", help="folder holding <table>.parquet extracts")
     parser.add_argument("--out", help="folder to write the result to as Parquet (replaced)")
     parser.add_argument("--rows", type=int, default=20, help="rows to print when --out is not given")
+    parser.add_argument("--partitions", type=int, default=200, help="shuffle partitions (adaptive execution coalesces)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
 
@@ -44,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     from orgspark import jobs
     from orgspark.session import build_session
 
-    spark = SparkSession.getActiveSession() or build_session()
+    spark = SparkSession.getActiveSession() or build_session(shuffle_partitions=args.partitions)
     result = getattr(jobs, args.job)(spark, args.extracts)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

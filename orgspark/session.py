@@ -17,11 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "orgspark") -> SparkSession:
-    """A session tuned for these jobs: adaptive execution, UTC, no web UI."""
+def build_session(master: str | None = None, shuffle_partitions: int = 8, app: str = "orgspark") -> SparkSession:
+    """A session tuned for these jobs: adaptive execution with skew-join splitting, UTC, no web UI.
+
+    ``master`` defaults to what the launcher configured (``spark-submit --master``), else local.
+    On a cluster, size ``shuffle_partitions`` to the data (adaptive execution coalesces small ones).
+    """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     spark = (
-        SparkSession.builder.master(master)
-        .appName(app)
+        builder.appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
