@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import contextlib
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 
@@ -66,14 +67,22 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{base}/orgspark-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-# Folders made by materialize() while a scratch scope is open, innermost scope last.
-_SCOPES: list[list[str]] = []
+# Per thread: folders made while a scratch scope is open, innermost scope last.
+# Jobs running in parallel threads of one session never see each other's scopes.
+_LOCAL = threading.local()
+
+
+def _scopes() -> list[list[str]]:
+    if not hasattr(_LOCAL, "scopes"):
+        _LOCAL.scopes = []
+    return _LOCAL.scopes
 
 
 def track(path: str) -> str:
     """Records a folder this run made, so the open scratch scope can remove it."""
-    if _SCOPES:
-        _SCOPES[-1].append(path)
+    scopes = _scopes()
+    if scopes:
+        scopes[-1].append(path)
     return path
 
 
@@ -86,13 +95,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[list[str]]:
     returned from inside it. Only folders made in this run are removed.
     """
     made: list[str] = []
-    _SCOPES.append(made)
+    scopes = _scopes()
+    scopes.append(made)
     try:
         yield made
     finally:
-        _SCOPES.pop()
-        if _SCOPES:
-            _SCOPES[-1].extend(made)
+        scopes.pop()
+        if scopes:
+            scopes[-1].extend(made)
         else:
             remove_folders(spark, made)
 

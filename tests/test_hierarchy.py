@@ -207,3 +207,17 @@ def test_scratch_scope_removes_only_its_own_folders(spark, tmp_path):
         assert made and all(os.path.exists(p.replace("file:", "")) for p in made)
     assert not any(os.path.exists(p.replace("file:", "")) for p in made)
     assert spark.read.parquet(out).count() == 3
+
+
+def test_scratch_scopes_are_per_thread(spark):
+    import threading
+
+    from orgspark.session import scratch_scope, track
+
+    seen = []
+    with scratch_scope(spark) as made:
+        worker = threading.Thread(target=lambda: seen.append(track("file:/nonexistent/other-thread")))
+        worker.start()
+        worker.join()
+        track("file:/nonexistent/this-thread")
+    assert made == ["file:/nonexistent/this-thread"] and seen == ["file:/nonexistent/other-thread"]
