@@ -22,6 +22,8 @@ class ScopeConfig:
     excluded_levels: tuple[str, ...] = ("Section level", "NY1 level")
     # Deepest inheritance chain accepted before the job fails.
     max_depth: int = 100
+    # Path prefix of the tree of staff committees.
+    committee_prefix: str = "Joint Committees"
 
 
 @dataclass(frozen=True)

@@ -86,6 +86,13 @@ def engagement_committees(spark: SparkSession, root: str, cfg: OrgConfig = SNAPS
     return U.engagement_committees(t.engagements, inheritance)
 
 
+def committee_without_units(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Staff committees that no administrative unit belongs to, directly or by inheritance."""
+    t = Tables(spark, root)
+    inheritance = U.committee_inheritance(t.org_units, t.unit_links, cfg.scope)
+    return U.committee_without_units(t.org_units, inheritance, cfg.scope)
+
+
 def committee_staff_counts(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
     """Engagements and persons covered by each staff committee."""
     return U.committee_staff_counts(engagement_committees(spark, root, cfg))

@@ -83,6 +83,17 @@ def committee_staff_counts(engagement_links: DataFrame) -> DataFrame:
     )
 
 
+def committee_without_units(units: DataFrame, inheritance: DataFrame, scope: ScopeConfig) -> DataFrame:
+    """Staff committees (units of the committee tree) that no administrative unit belongs to,
+    directly or by inheritance: committees nobody is represented in."""
+    covered = inheritance.where(F.col("committee_id").isNotNull()).select(F.col("committee_id").alias("unit_id")).distinct()
+    return (
+        units.where(F.col("path").startswith(scope.committee_prefix))
+        .join(covered, "unit_id", "left_anti")
+        .select("unit_id", "name", "path", "level_title")
+    )
+
+
 def unit_labels(units: DataFrame) -> DataFrame:
     """Each unit with its parent's name and the label ``\\..\\parent\\unit``."""
     return H.label_with_parent(units).select("unit_id", "parent_id", "parent_name", "label")

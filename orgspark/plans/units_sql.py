@@ -114,3 +114,10 @@ SELECT ci.committee_id, count(*) AS engagements, count(DISTINCT e.person_id) AS
 FROM engagements e JOIN committee_inheritance ci ON ci.unit_id = e.unit_id
 GROUP BY ci.committee_id
 """
+
+COMMITTEE_WITHOUT_UNITS_SQL = f"""
+WITH RECURSIVE {_INHERITANCE}
+SELECT unit_id, name, path, level_title FROM org_units
+WHERE starts_with(path, 'Joint Committees')
+  AND unit_id NOT IN (SELECT committee_id FROM committee_inheritance WHERE committee_id IS NOT NULL)
+"""

@@ -23,6 +23,7 @@ CASES = {
     "committee_inheritance": units_sql.COMMITTEE_INHERITANCE_SQL,
     "engagement_committees": units_sql.ENGAGEMENT_COMMITTEES_SQL,
     "committee_staff_counts": units_sql.COMMITTEE_STAFF_COUNTS_SQL,
+    "committee_without_units": units_sql.COMMITTEE_WITHOUT_UNITS_SQL,
     "preferred_names": people_sql.PREFERRED_NAMES_SQL,
     "eligible_engagements": people_sql.ELIGIBLE_ENGAGEMENTS_SQL,
     "manager_levels": people_sql.MANAGER_LEVELS_SQL,
