@@ -158,6 +158,18 @@ def _walk_cycles(edges: DataFrame, cycle_nodes: DataFrame) -> DataFrame:
         frontier = step
 
 
+def rooted_nodes(closure: Closure) -> DataFrame:
+    """(node, top, depth) for nodes whose chain reaches a root: the root and the distance to it.
+
+    A node is rooted exactly when one of its ancestors (or itself) has no
+    parent, so this is a join of the closure with the roots.
+    """
+    roots = closure.nodes.where(F.col("parent").isNull()).select(F.col("node").alias("ancestor"))
+    return closure.with_self().join(roots, "ancestor").select(
+        "node", F.col("ancestor").alias("top"), F.col("distance").cast("int").alias("depth")
+    )
+
+
 def node_status(closure: Closure) -> DataFrame:
     """(node, kind, top, depth): kind 'root' when the chain reaches a NULL parent, 'orphan' when
     it ends at a missing parent, 'cycle' when it never ends. For rooted nodes ``top`` is the
@@ -166,10 +178,7 @@ def node_status(closure: Closure) -> DataFrame:
     A node is rooted exactly when one of its ancestors (or itself) has no parent, so rooted
     nodes come from joining the closure with the roots, without grouping all pairs.
     """
-    roots = closure.nodes.where(F.col("parent").isNull()).select(F.col("node").alias("ancestor"))
-    rooted = closure.with_self().join(roots, "ancestor").select(
-        "node", F.lit("root").alias("kind"), F.col("ancestor").alias("top"), F.col("distance").cast("int").alias("depth")
-    )
+    rooted = rooted_nodes(closure).select("node", F.lit("root").alias("kind"), "top", "depth")
     cycles = closure.cycle_nodes.select(
         "node", F.lit("cycle").alias("kind"), F.lit(None).cast("bigint").alias("top"), F.lit(None).cast("int").alias("depth")
     )
@@ -182,13 +191,6 @@ def node_status(closure: Closure) -> DataFrame:
     return rooted.unionByName(cycles).unionByName(orphans)
 
 
-def rooted_closure(closure: Closure) -> tuple[DataFrame, DataFrame]:
-    """Pairs (with self at distance 0) of nodes whose chain reaches a root, and their status rows."""
-    status = node_status(closure).where(F.col("kind") == "root")
-    rooted = closure.with_self().join(status.select("node"), "node", "left_semi")
-    return rooted, status
-
-
 def inherit_down(
     nodes: DataFrame,
     own_values: DataFrame,
@@ -207,7 +209,7 @@ def inherit_down(
     ``max_depth`` levels below its root.
     """
     closure = ancestor_closure(nodes, id_col, parent_col)
-    rooted, status = rooted_closure(closure)
+    status = rooted_nodes(closure)
     if max_depth is not None and closure.max_distance > max_depth:
         deepest = status.agg(F.max("depth").alias("d")).first()["d"]
         if deepest is not None and deepest > max_depth:
@@ -216,8 +218,11 @@ def inherit_down(
         F.col("value").isNotNull()
     )
     donors = values.select("ancestor").distinct()
+    # Pairs are cut down to those ending at a node with values before any grouping; the
+    # restriction to rooted nodes is a join on one row per node at the end.
     nearest = (
-        rooted.join(donors, "ancestor", "left_semi")
+        closure.with_self()
+        .join(donors, "ancestor", "left_semi")
         .groupBy("node")
         .agg(F.min_by("ancestor", "distance").alias("ancestor"))
     )
@@ -232,10 +237,13 @@ def inherit_down(
 
 
 def rebuilt_paths(closure: Closure, names: DataFrame, sep: str = "\\") -> DataFrame:
-    """(node, rebuilt_path): names from the root down to the node joined by ``sep``, for rooted nodes."""
-    rooted, _ = rooted_closure(closure)
-    labelled = rooted.join(names.select(F.col("node").alias("ancestor"), F.col("name")), "ancestor")
-    return labelled.groupBy("node").agg(
+    """(node, rebuilt_path): names from the root down to the node joined by ``sep``, for rooted nodes.
+
+    Each node's ancestors are at most the tree's depth, so one node's list is
+    small; rooted nodes are kept by a join on one row per node at the end.
+    """
+    labelled = closure.with_self().join(names.select(F.col("node").alias("ancestor"), F.col("name")), "ancestor")
+    paths = labelled.groupBy("node").agg(
         F.array_join(
             F.transform(
                 F.sort_array(F.collect_list(F.struct("distance", "name")), asc=False),
@@ -244,6 +252,7 @@ def rebuilt_paths(closure: Closure, names: DataFrame, sep: str = "\\") -> DataFr
             sep,
         ).alias("rebuilt_path")
     )
+    return paths.join(rooted_nodes(closure).select("node"), "node")
 
 
 def label_with_parent(units: DataFrame, sep: str = "\\") -> DataFrame:

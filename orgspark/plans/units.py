@@ -138,11 +138,14 @@ def unit_headcount_rollup(units: DataFrame, engagements: DataFrame) -> DataFrame
     spreads the top unit, which every engagement reaches, over many tasks.
     """
     closure = H.ancestor_closure(units, "unit_id", "parent_id")
-    rooted, status = H.rooted_closure(closure)
+    status = H.rooted_nodes(closure)
     unit_persons = engagements.groupBy(F.col("unit_id").alias("node"), "person_id").agg(F.count(F.lit(1)).alias("n"))
     direct = unit_persons.groupBy(F.col("node").alias("unit_id")).agg(F.sum("n").alias("direct_engagements"))
+    # A unit reaches a root exactly when all its ancestors do, so totals are taken over
+    # all pairs and the rooted units kept at the end, by the left joins from ``status``.
     totals = (
-        rooted.join(unit_persons, "node")
+        closure.with_self()
+        .join(unit_persons, "node")
         .groupBy(F.col("ancestor").alias("unit_id"), "person_id")
         .agg(F.sum("n").alias("n"))
         .groupBy("unit_id")
