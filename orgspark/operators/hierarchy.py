@@ -2,12 +2,14 @@
 
 The central operator is :func:`ancestor_closure`, which pairs every node with
 each of its ancestors and the distance to it. It is computed by pointer
-doubling: iteration k joins the table of 2^k-th ancestors with itself and with
-the pairs found so far, so a tree of depth D needs about log2(D) shuffle joins
-instead of D, and every join's output is exactly the new pairs. Each iteration
-is written as a Parquet table in the shared checkpoint folder, which cuts the
-lineage, lets a lost executor recompute only the current step, and gives
-adaptive execution exact sizes to plan the next join with.
+doubling: step k joins the table of 2^k-th ancestors with the pairs found so
+far (distances up to 2^k), which yields every pair up to distance 2^(k+1) and,
+among them, the next table of ancestors. A tree of depth D needs about
+log2(D) joins instead of D, and every join's output is exactly the new pairs.
+Each step is written as a Parquet table in the shared checkpoint folder, which
+cuts the lineage, lets a lost executor recompute only the current step, and
+gives adaptive execution exact sizes to plan the next join with; its row
+counts are observed during that write.
 
 Dirty trees are handled exactly:
 
@@ -265,15 +267,3 @@ def label_with_parent(units: DataFrame, sep: str = "\\") -> DataFrame:
         "parent_name",
         F.concat(F.lit(f"{sep}..{sep}"), F.col("parent_name"), F.lit(sep), F.col("name")).alias("label"),
     )
-
-
-def nearest_with(closure_with_self: DataFrame, candidates: DataFrame, order: list[Column]) -> DataFrame:
-    """For each node, the candidate row attached to its nearest ancestor-or-self.
-
-    ``candidates`` must have an ``ancestor`` column; ``order`` breaks ties among
-    candidates at the same distance. Returns the node plus the winning struct.
-    """
-    joined = closure_with_self.join(candidates, "ancestor")
-    key = F.struct(F.col("distance"), *order)
-    payload = F.struct(*[F.col(c) for c in joined.columns if c != "node"])
-    return joined.groupBy("node").agg(F.min_by(payload, key).alias("best"))
