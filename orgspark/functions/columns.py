@@ -57,9 +57,3 @@ def class_ids(classes: DataFrame, facet: str, code: str, alias: str = "class_id"
     return F.broadcast(
         classes.where((F.col("facet") == facet) & (F.col("code") == code)).select(F.col("class_id").alias(alias))
     )
-
-
-def bool_text(c: str | Column) -> Column:
-    """'True' / 'False' for a boolean, NULL for NULL."""
-    c = col(c)
-    return F.when(c, F.lit("True")).when(~c, F.lit("False"))

@@ -61,15 +61,12 @@ class Closure:
         return self.pairs.unionByName(own)
 
 
-def _write_counted(df: DataFrame, name: str, counts: dict[str, Column], partition: str | None = None) -> tuple[DataFrame, dict]:
+def _write_counted(df: DataFrame, name: str, counts: dict[str, Column]) -> tuple[DataFrame, dict]:
     """Materializes ``df`` and returns it read back with the given aggregates, observed during the write."""
     spark = df.sparkSession
     obs = Observation(name)
     path = track(work_path(spark, name))
-    writer = df.observe(obs, *[c.alias(k) for k, c in counts.items()]).write
-    if partition:
-        writer = writer.partitionBy(partition)
-    writer.parquet(path)
+    df.observe(obs, *[c.alias(k) for k, c in counts.items()]).write.parquet(path)
     return spark.read.schema(df.schema).parquet(path), obs.get
 
 

@@ -13,21 +13,6 @@ from orgspark.operators import hierarchy as H
 from orgspark.operators.nesting import nest
 from orgspark.operators.rows import top_rows
 
-DIRECTORY_COLUMNS = [
-    "person_id",
-    "given",
-    "family",
-    "is_manager",
-    "engagement_id",
-    "is_primary",
-    "unit_id",
-    "unit_name",
-    "unit_path",
-    "manager_person_id",
-    "email",
-    "phone",
-    "mobile",
-]
 ENGAGEMENT_FIELDS = ["engagement_id", "is_primary", "unit_id", "unit_name", "unit_path", "manager_person_id"]
 
 
