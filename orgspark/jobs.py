@@ -326,16 +326,20 @@ def directory_reconciliation(spark: SparkSession, root: str, cfg: OrgConfig = SN
 
     Returns the combined change list read back from the written plans.
     """
-    scoped, moves, creates, prunes = _plans(Tables(spark, root), cfg)
+    t = Tables(spark, root)
+    d = cfg.directory
     out = out or work_path(spark, "directory_reconciliation")
-    written = []
-    for name, plan in (("moves", moves), ("creates", creates), ("prunes", prunes)):
+
+    def written(name: str, plan: DataFrame) -> DataFrame:
         plan.write.mode("overwrite").parquet(f"{out}/{name}")
-        written.append(spark.read.schema(plan.schema).parquet(f"{out}/{name}"))
-    m, c, p = written
+        return spark.read.schema(plan.schema).parquet(f"{out}/{name}")
+
+    # The move plan is computed once; creations and removals are planned from the written moves.
+    m = written("moves", R.plan_moves(t.dir_accounts, t.dir_containers, d))
+    c = written("creates", R.plan_creates(m, t.dir_accounts, t.dir_containers, d))
+    p = written("prunes", R.plan_prunes(m, t.dir_containers, t.dir_objects, d))
     summary = R.reconcile_summary(m.select("account_id"), m, c, p)
-    summary.write.mode("overwrite").parquet(f"{out}/summary")
-    totals = spark.read.schema(summary.schema).parquet(f"{out}/summary").first()
+    totals = written("summary", summary).first()
     log.info("reconciliation: %s accounts, %s moves, %s creates, %s removals", *totals)
     return R.directory_plan(m, c, p)
 
