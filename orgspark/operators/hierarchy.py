@@ -27,10 +27,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orgspark.session import materialize, track, work_path
+from orgspark.session import materialize, materialize_counted
 
 # Doubling iterations before giving up; 2^62 levels is beyond any real tree.
 _MAX_DOUBLINGS = 62
@@ -62,12 +62,7 @@ class Closure:
 
 
 def _write_counted(df: DataFrame, name: str, counts: dict[str, Column]) -> tuple[DataFrame, dict]:
-    """Materializes ``df`` and returns it read back with the given aggregates, observed during the write."""
-    spark = df.sparkSession
-    obs = Observation(name)
-    path = track(work_path(spark, name))
-    df.observe(obs, *[c.alias(k) for k, c in counts.items()]).write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path), obs.get
+    return materialize_counted(df, name, counts)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

@@ -13,7 +13,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -127,3 +127,16 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = track(work_path(spark, name))
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize_counted(df: DataFrame, name: str, counts: dict[str, Column]) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize`, also returning the given aggregates, observed during the same write.
+
+    The aggregates come from the job's final stage, where Spark applies each
+    task's contribution once, so retried tasks do not count twice.
+    """
+    spark = df.sparkSession
+    obs = Observation(name)
+    path = track(work_path(spark, name))
+    df.observe(obs, *[c.alias(k) for k, c in counts.items()]).write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), obs.get

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgspark.operators.rows import duplicate_keys
-from orgspark.session import materialize, scratch_scope
+from orgspark.session import materialize_counted, scratch_scope
 from orgspark.sources.tables import FILLED, SCHEMAS, UNIQUE_FIRST, Tables
 
 # Id references checked when loading: (table, column, parent table, parent column).
@@ -80,14 +80,21 @@ def ingest(spark: SparkSession, root: str, out: str, tables: list[str] | None =
     """Checks every extract and writes the kept rows to ``out/clean/<table>`` and the bad ones, with
     table name, reason and the row as JSON, to ``out/quarantine``. Replaces earlier output.
 
-    Returns one row per table: rows read, kept and quarantined, counted from the written files.
+    Returns one row per table: rows read, kept and quarantined, counted while the checked rows
+    are written (one pass per table).
     """
     t = Tables(spark, root)
     names = tables or list(SCHEMAS)
+    totals = []
     with scratch_scope(spark):
         quarantined = []
         for name in names:
-            checked = materialize(flag_bad_rows(t, name), f"checked-{name}")
+            checked, seen = materialize_counted(
+                flag_bad_rows(t, name),
+                f"checked-{name}",
+                {"rows": F.count(F.lit(1)), "kept": F.count_if(F.col("_reason").isNull())},
+            )
+            totals.append((name, seen["rows"], seen["kept"], seen["rows"] - seen["kept"]))
             checked.where(F.col("_reason").isNull()).drop("_reason").write.mode("overwrite").parquet(f"{out}/clean/{name}")
             quarantined.append(
                 checked.where(F.col("_reason").isNotNull()).select(
@@ -100,25 +107,8 @@ def ingest(spark: SparkSession, root: str, out: str, tables: list[str] | None =
         for q in quarantined[1:]:
             bad = bad.unionByName(q)
         bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    counts = []
-    for name in names:
-        kept = spark.read.schema(t[name].schema).parquet(f"{out}/clean/{name}").select(F.lit(name).alias("table_name"), F.lit(True).alias("kept"))
-        counts.append(kept)
-    q = spark.read.schema("table_name string, reason string, row string").parquet(f"{out}/quarantine").select("table_name", F.lit(False).alias("kept"))
-    combined = counts[0]
-    for c in counts[1:]:
-        combined = combined.unionByName(c)
-    combined = combined.unionByName(q)
-    listed = spark.createDataFrame([(n,) for n in names], "table_name string")
-    totals = combined.groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(F.col("kept")).alias("rows_kept"),
-        F.count_if(~F.col("kept")).alias("rows_quarantined"),
-    )
-    return listed.join(totals, "table_name", "left").select(
-        "table_name",
-        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows_read", "rows_kept", "rows_quarantined")],
-    )
+    schema = "table_name string, rows_read bigint, rows_kept bigint, rows_quarantined bigint"
+    return spark.createDataFrame(totals, schema)
 
 
 def reference_integrity(t: Tables) -> DataFrame:
