@@ -56,3 +56,18 @@ def test_late_rows_and_restart_count_once(spark, tmp_path):
     # A restart with nothing new changes nothing.
     again = S.audit_history(spark, str(src), str(state / "counts"), str(state / "checkpoint"))
     assert {r.run_at: (r.findings, r.persons, r.new_persons) for r in again.collect()} == brute(seen)
+
+
+def test_rows_later_than_five_days_are_not_counted(spark, tmp_path):
+    src, state = tmp_path / "src", tmp_path / "state"
+    deliveries = [
+        [{"run_at": day(1), "loaded_at": day(1, 7), "person_id": 1, "rule": "expiring"}],
+        [{"run_at": day(10), "loaded_at": day(10, 7), "person_id": 1, "rule": "expiring"}],
+        # Eight days after its run, and after the day-10 run has been seen: beyond the watermark.
+        [{"run_at": day(2), "loaded_at": day(10, 8), "person_id": 5, "rule": "expiring"}],
+    ]
+    for i, batch in enumerate(deliveries):
+        frame(spark, "finding_runs", batch).coalesce(1).write.parquet(str(src / f"delivery={i}"))
+        totals = S.audit_history(spark, str(src), str(state / "counts"), str(state / "checkpoint"))
+    got = {r.run_at: (r.findings, r.persons, r.new_persons) for r in totals.collect()}
+    assert got == {day(1): (1, 1, 1), day(10): (1, 1, 0)}
