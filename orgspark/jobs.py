@@ -308,6 +308,12 @@ def plan_prunes(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> Da
     return R.plan_prunes(moves, t.dir_containers, t.dir_objects, cfg.directory)
 
 
+def stale_containers(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Containers below the root that match no unit of the organisation, and whether they are occupied."""
+    t = Tables(spark, root)
+    return R.stale_containers(t.org_units, t.dir_containers, t.dir_accounts, t.dir_objects, cfg.directory, cfg.scope.prefix)
+
+
 def _plans(t: Tables, cfg: OrgConfig) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     d = cfg.directory
     moves = R.plan_moves(t.dir_accounts, t.dir_containers, d)

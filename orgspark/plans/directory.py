@@ -182,6 +182,47 @@ def plan_prunes(moves: DataFrame, containers: DataFrame, objects: DataFrame, cfg
     )
 
 
+def stale_containers(
+    units: DataFrame, containers: DataFrame, accounts: DataFrame, objects: DataFrame, cfg: DirectoryConfig, prefix: str
+) -> DataFrame:
+    """Containers below the root that match no unit of the organisation, occupied or not.
+
+    Expected containers are the folded paths of the units under ``prefix`` as
+    DNs, and their ancestors, computed once per distinct path. The inactive
+    container (and those above it) and exempt subtrees are never stale.
+    ``occupied`` tells whether an account or object sits in it or below it.
+    """
+    paths = units.where(F.col("path").startswith(prefix)).select("path").distinct()
+    expected = paths.select(F.explode(D.suffixes(F.lower(D.path_to_dn(D.fold_name("path"), cfg.root)))).alias("key"))
+    keep = expected.unionByName(
+        containers.sparkSession.createDataFrame([(cfg.inactive.lower(),)], "key string").select(
+            F.explode(D.suffixes("key")).alias("key")
+        )
+    ).distinct()
+    occupied = (
+        accounts.select(D.parent_dn("dn").alias("at"))
+        .unionByName(objects.select(D.parent_dn("dn").alias("at")))
+        .where(F.col("at").isNotNull())
+        .select(F.lower("at").alias("at"))
+        .distinct()
+        .select(F.explode(D.suffixes("at")).alias("key"))
+        .distinct()
+        .withColumn("occupied", F.lit(True))
+    )
+    root_parts = len(cfg.root.split(","))
+    return (
+        containers.where(D.is_below("dn", cfg.root) & ~F.lower("dn").contains(cfg.exempt_component.lower()))
+        .select("dn", F.lower("dn").alias("key"))
+        .join(keep, "key", "left_anti")
+        .join(occupied, "key", "left")
+        .select(
+            "dn",
+            (D.component_count("dn") - F.lit(root_parts)).cast("int").alias("depth"),
+            F.coalesce("occupied", F.lit(False)).alias("occupied"),
+        )
+    )
+
+
 def directory_plan(moves: DataFrame, creates: DataFrame, prunes: DataFrame) -> DataFrame:
     """One change list: moves, then creations, then removals."""
     return (

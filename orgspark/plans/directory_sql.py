@@ -106,3 +106,25 @@ UNION ALL SELECT 'remove', dn, NULL FROM prunes"""
 RECONCILE_ONE_ACCOUNT_SQL = f"""WITH {_MOVES}
 SELECT account_id, username, dn, action, target_dn FROM moves
 WHERE lower(username) = lower((SELECT arg_min(username, account_id) FROM dir_accounts))"""
+
+STALE_CONTAINERS_SQL = f"""
+WITH paths AS (SELECT DISTINCT path FROM org_units WHERE starts_with(path, 'Northvale Municipality')),
+targets AS (SELECT lower({_dn_of('path')}) AS t FROM paths
+            UNION SELECT '{INACTIVE.lower()}'),
+keep AS (
+  SELECT DISTINCT array_to_string(parts[i:], ',') AS key
+  FROM (SELECT string_split(t, ',') AS parts FROM targets) x,
+       LATERAL (SELECT unnest(generate_series(1, len(x.parts))) AS i)),
+occ AS (
+  SELECT DISTINCT lower({_parent('dn')}) AS o FROM dir_accounts
+  UNION SELECT DISTINCT lower({_parent('dn')}) FROM dir_objects),
+occupied AS (
+  SELECT DISTINCT array_to_string(parts[i:], ',') AS key
+  FROM (SELECT string_split(o, ',') AS parts FROM occ WHERE o IS NOT NULL) x,
+       LATERAL (SELECT unnest(generate_series(1, len(x.parts))) AS i))
+SELECT dn, CAST(len(string_split(dn, ',')) - 3 AS INTEGER) AS depth,
+       lower(dn) IN (SELECT key FROM occupied) AS occupied
+FROM dir_containers
+WHERE ends_with(lower(dn), ',{ROOT.lower()}') AND NOT contains(lower(dn), 'ou=di,')
+  AND lower(dn) NOT IN (SELECT key FROM keep)
+"""

@@ -76,6 +76,7 @@ CASES = {
     "reconcile_summary": directory_sql.RECONCILE_SUMMARY_SQL,
     "directory_reconciliation": directory_sql.DIRECTORY_RECONCILIATION_SQL,
     "reconcile_one_account": directory_sql.RECONCILE_ONE_ACCOUNT_SQL,
+    "stale_containers": directory_sql.STALE_CONTAINERS_SQL,
 }
 
 
