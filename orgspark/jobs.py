@@ -555,4 +555,10 @@ def audit_history_stream(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSH
     with the same folder resumes from the checkpoint.
     """
     state = state or work_path(spark, "audit_history")
+    source = table_path(root, "finding_runs")
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(source)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        # The extract is a folder of part files: stream the folder.
+        return S.audit_history(spark, source, f"{state}/counts", f"{state}/checkpoint")
     return S.audit_history(spark, root, f"{state}/counts", f"{state}/checkpoint", glob="finding_runs.parquet")

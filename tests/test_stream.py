@@ -71,3 +71,14 @@ def test_rows_later_than_five_days_are_not_counted(spark, tmp_path):
         totals = S.audit_history(spark, str(src), str(state / "counts"), str(state / "checkpoint"))
     got = {r.run_at: (r.findings, r.persons, r.new_persons) for r in totals.collect()}
     assert got == {day(1): (1, 1, 1), day(10): (1, 1, 0)}
+
+
+def test_job_reads_a_findings_folder_or_file(spark, tmp_path):
+    from orgspark import jobs
+
+    rows = [r for batch in deliveries() for r in batch]
+    folder = tmp_path / "extract"
+    # The findings extract written as a folder of part files.
+    frame(spark, "finding_runs", rows).repartition(3).write.parquet(str(folder / "finding_runs.parquet"))
+    got = {r.run_at: (r.findings, r.persons, r.new_persons) for r in jobs.audit_history_stream(spark, str(folder), state=str(tmp_path / "s")).collect()}
+    assert got == brute(rows)
