@@ -118,3 +118,14 @@ def test_one_account_and_invalid_username(spark):
     acc, con = frame(spark, "dir_accounts", accounts), frame(spark, "dir_containers", containers)
     assert [r.account_id for r in R.plan_moves(acc, con, CFG, username="U3").collect()] == [3]
     assert R.plan_moves(acc, con, CFG, username="nobody").count() == 0
+
+
+def test_one_account_job_reports_an_unknown_user(spark, sf0001, caplog):
+    import logging
+
+    from orgspark import jobs
+
+    with caplog.at_level(logging.WARNING, logger="orgspark"):
+        assert jobs.reconcile_one_account(spark, sf0001, username="no-such-user").count() == 0
+    assert "invalid username" in caplog.text
+    assert jobs.reconcile_one_account(spark, sf0001).count() >= 1
