@@ -13,7 +13,9 @@ people, employments, manager roles, contacts and directory snapshots) into:
 * exports to CSV, JSON, nested JSON, XML and HTML (``orgspark.sinks``).
 
 Every public function maps DataFrames to DataFrames; nothing is collected to
-the Spark driver except single-row totals and guard checks.
+the Spark driver except single-row totals and guard checks. Ready-to-run jobs
+of (session, extract folder) are in ``orgspark.jobs``; ``python -m orgspark``
+runs any of them from a shell.
 """
 
 from orgspark.config import AuditConfig, DirectoryConfig, OrgConfig, ScopeConfig
