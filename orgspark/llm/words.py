@@ -77,7 +77,6 @@ def hash_words(data: np.ndarray, ends: np.ndarray, fold_case: bool = True) -> Wo
         block = _LOWER[block]
     # One separator before each text keeps words of neighbouring texts apart.
     n_texts = len(ends) - 1
-    lengths = np.diff(ends)
     begins = (ends[:-1] - base) + np.arange(n_texts) + 1
     padded = np.full(len(block) + n_texts + 1, 0x20, dtype=np.uint8)
     keep = np.ones(len(padded), dtype=bool)
@@ -93,7 +92,6 @@ def hash_words(data: np.ndarray, ends: np.ndarray, fold_case: bool = True) -> Wo
     offsets = np.searchsorted(first, np.append(begins, len(padded)))
     text = np.repeat(np.arange(n_texts), np.diff(offsets))
     shift = begins[text] if len(text) else np.zeros(0, np.int64)
-    del lengths
     return Words(hashes, first - shift, last - shift, offsets)
 
 
@@ -118,8 +116,8 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
-    """Sorted distinct shingle hashes; a shorter text counts as one shingle, a text without words has none."""
+def shingle_set(words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct shingle hashes and where each occurs; a shorter text is one shingle, one without words has none."""
     if 0 < len(words) < size:
-        return shingles(np.append(words, np.uint64(len(words))), len(words) + 1)
-    return np.unique(shingles(words, size))
+        return shingles(np.append(words, np.uint64(len(words))), len(words) + 1), np.zeros(1, dtype=np.int64)
+    return np.unique(shingles(words, size), return_index=True)
