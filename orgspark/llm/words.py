@@ -46,6 +46,18 @@ def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _CACHE["up"], _CACHE["down"]
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    return _SPACE[data]
+
+
+def span_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each non-empty span [first, last) of bytes."""
+    up, down = _tables(len(data) + 1)
+    running = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], dtype=np.uint64, out=running[1:])
+    return mix((running[last] - running[first]) * down[first])
+
+
 @dataclass
 class Words:
     """The words of several texts: hash, first byte and end byte (within its text), and where each text's words begin."""
@@ -86,9 +98,7 @@ def hash_words(data: np.ndarray, ends: np.ndarray, fold_case: bool = True) -> Wo
     inside = ~_SPACE[padded]
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     first, last = edges[0::2], edges[1::2]
-    up, down = _tables(len(padded) + 1)
-    running = np.cumsum((padded.astype(np.uint64) + np.uint64(1)) * up[: len(padded)], dtype=np.uint64)
-    hashes = mix((running[last - 1] - running[first - 1]) * down[first])
+    hashes = span_hashes(padded, first, last)
     offsets = np.searchsorted(first, np.append(begins, len(padded)))
     text = np.repeat(np.arange(n_texts), np.diff(offsets))
     shift = begins[text] if len(text) else np.zeros(0, np.int64)
