@@ -27,7 +27,7 @@ from pyspark.sql import Window
 from orgspark.llm import tables
 from orgspark.llm.elias_fano import EliasFano
 from orgspark.llm.encoding import WordEncoder
-from orgspark.llm.words import text_bytes
+from orgspark.llm.words import cuts, text_bytes
 from orgspark.session import materialize, track, work_path
 
 MARK = 0x31444F54  # the bytes "TOD1"
@@ -98,9 +98,7 @@ def write_token_files(docs: DataFrame, path: str, model: str, end_id: int = 2) -
 
         for batch in batches:
             data, ends = text_bytes(batch.column(1))
-            at = 0
-            while at < batch.num_rows:
-                stop = max(at + 1, int(np.searchsorted(ends, ends[at] + BLOCK_BYTES, side="right")) - 1)
+            for at, stop in cuts(ends, BLOCK_BYTES):
                 ids, counts = encoder.encode(data, ends[at : stop + 1])
                 with_end = np.full(len(ids) + stop - at, end_id, dtype=width)
                 closing = np.cumsum(counts + 1) - 1
@@ -115,7 +113,6 @@ def write_token_files(docs: DataFrame, path: str, model: str, end_id: int = 2) -
                 parts.append(with_end)
                 lengths.append(counts + 1)
                 held += len(with_end)
-                at = stop
                 if held >= SHARD_IDS:
                     yield shard()
                     names, parts, lengths, held, nameless, number = [], [], [], 0, 0, number + 1

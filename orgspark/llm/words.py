@@ -18,6 +18,9 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
+# Letters and digits of ASCII and every byte of other characters; the rest separates terms.
+_TERM = np.zeros(256, dtype=bool)
+_TERM[0x80:] = _TERM[0x30:0x3A] = _TERM[0x41:0x5B] = _TERM[0x61:0x7B] = True
 # Bytes handled at once; powers of the base are kept for one block, and a block holds one text at least.
 BLOCK_BYTES = 1 << 20
 
@@ -81,12 +84,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, np.uint8)), ends
 
 
-def hash_words(data: np.ndarray, ends: np.ndarray, fold_case: bool = True) -> Words:
-    """Hashes every word of the texts that ``ends`` delimits in ``data``."""
+def hash_words(data: np.ndarray, ends: np.ndarray, terms: bool = False) -> Words:
+    """Hashes every word, in lower case, of the texts that ``ends`` delimits in ``data``.
+
+    With ``terms``, ASCII punctuation separates words like white space does.
+    """
     base = int(ends[0])
-    block = data[base : int(ends[-1])]
-    if fold_case:
-        block = _LOWER[block]
+    block = _LOWER[data[base : int(ends[-1])]]
     # One separator before each text keeps words of neighbouring texts apart.
     n_texts = len(ends) - 1
     begins = (ends[:-1] - base) + np.arange(n_texts) + 1
@@ -95,7 +99,7 @@ def hash_words(data: np.ndarray, ends: np.ndarray, fold_case: bool = True) -> Wo
     keep[begins - 1] = False
     keep[-1] = False
     padded[keep] = block
-    inside = ~_SPACE[padded]
+    inside = _TERM[padded] if terms else ~_SPACE[padded]
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     first, last = edges[0::2], edges[1::2]
     hashes = span_hashes(padded, first, last)
@@ -105,14 +109,20 @@ def hash_words(data: np.ndarray, ends: np.ndarray, fold_case: bool = True) -> Wo
     return Words(hashes, first - shift, last - shift, offsets)
 
 
+def cuts(ends: np.ndarray, size: int = BLOCK_BYTES):
+    """Yields (first, end) row numbers of runs of texts of about ``size`` bytes."""
+    at = 0
+    while at < len(ends) - 1:
+        end = max(at + 1, int(np.searchsorted(ends, ends[at] + size, side="right")) - 1)
+        yield at, end
+        at = end
+
+
 def blocks(column: pa.Array):
     """Yields (first row, end row, Words) for runs of texts of about BLOCK_BYTES."""
     data, ends = text_bytes(column)
-    at = 0
-    while at < len(ends) - 1:
-        end = max(at + 1, int(np.searchsorted(ends, ends[at] + BLOCK_BYTES, side="right")) - 1)
+    for at, end in cuts(ends):
         yield at, end, hash_words(data, ends[at : end + 1])
-        at = end
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
