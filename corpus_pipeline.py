@@ -1,7 +1,8 @@
 """Builds a training corpus from the ``documents`` table, stage by stage.
 
-Each stage takes (spark, docs, folder), where docs is what the stage before it kept, and returns the
-documents that it keeps itself, with the same columns; the last one returns the token file's index.
+Each stage takes (spark, docs, folder), where docs is what the stage before it kept, and returns the documents
+that it keeps itself, with the same columns; the last one returns the index of the token files. A stage works
+on all of its input, and its result is written and read again before the next one begins.
 """
 
 from __future__ import annotations
@@ -9,14 +10,60 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orgspark.llm import decontamination, mixing, ngram_join, token_files, toxicity
 from orgspark.session import materialize
 
-STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = []
+# Documents at least as likely toxic as this go.
+TOXIC = 0.7
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that the toxicity classifier does not reject. It is fitted to the labelled documents among ``docs``."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~toxicity.held_out())
+    scored = toxicity.score_documents(docs, toxicity.train(docs, labels), docs.columns, score="toxic_score")
+    return scored.where(F.col("toxic_score") < TOXIC).select(*docs.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group whose sets of five-word shingles are 80 % alike or more: the one with the smallest id.
+
+    Documents without an id stay. Of rows that share an id, as of a group, one stays.
+    """
+    groups = ngram_join.similar_documents(docs, size=5, percent=80)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
+    kept = materialize(kept, "kept-documents")
+    found = docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi").dropDuplicates(["doc_id"])
+    return found.unionByName(docs.where("doc_id IS NULL"))
+
+
+def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that hold no benchmark question."""
+    return decontamination.without_benchmark(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents as often as the mix of sources takes them."""
+    return mixing.mix_documents(docs)
+
+
+def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The index of the token files written from ``docs``."""
+    return token_files.tokenize_documents(docs, token_files.tokenizer_model())
+
+
+STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+    ("toxicity", drop_toxic),
+    ("near duplicates", drop_near_duplicates),
+    ("decontamination", drop_benchmark),
+    ("source mix", mix_sources),
+    ("token files", write_tokens),
+]
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Applies all stages to the documents of ``folder``; each result is written and read again."""
+    """Applies all stages to the documents of ``folder``."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"))

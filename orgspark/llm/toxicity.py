@@ -179,8 +179,8 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS, terms:
     return fit(own, swapped, rows["toxic"].to_numpy())
 
 
-def score_documents(docs: DataFrame, model: Model, keep: list[str]) -> DataFrame:
-    """The ``keep`` columns of ``docs`` with ``score``, the likelihood from 0 to 1 that the whole text is toxic.
+def score_documents(docs: DataFrame, model: Model, keep: list[str], score: str = "score") -> DataFrame:
+    """The ``keep`` columns of ``docs`` with a column ``score``, the likelihood from 0 to 1 that the whole text is toxic.
 
     NULL and empty texts get the score of a text without any known word.
     """
@@ -189,11 +189,10 @@ def score_documents(docs: DataFrame, model: Model, keep: list[str]) -> DataFrame
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = [batch.column(i + 1) for i in range(len(keep))]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(shared.value.score(batch.column(0)))], names=[*keep, "score"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(shared.value.score(batch.column(0)))], names=[*keep, score])
 
-    kept = docs.select(F.col("text").alias("scored_text"), *keep)
-    schema = kept.drop("scored_text").schema if "scored_text" not in keep else kept.select(*keep).schema
-    return kept.mapInArrow(work, schema.add("score", "double"))
+    schema = docs.select(*keep).schema.add(score, "double")
+    return docs.select(F.col("text").alias("scored_text"), *keep).mapInArrow(work, schema)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
