@@ -42,7 +42,8 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
 
     Only hashes are exchanged for all chunks; the bytes are compared for those whose hash occurs again.
     """
-    chunks = _cut(docs, "doc_id").select("doc_id", "line_text_key", F.posexplode("chunks").alias("place", "chunk"))
+    # The outer form keeps Spark from testing the chunks for emptiness on the way, which would cut each text again per line.
+    chunks = _cut(docs, "doc_id").select("doc_id", "line_text_key", F.posexplode_outer("chunks").alias("place", "chunk"))
     several = (F.size("chunk") > 1) & F.exists("chunk", lambda x: F.length(F.btrim(x, F.lit(" \t\x0b\x0c\r"))) > 0)
     chunks = chunks.where(several).select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("line_text_key").alias("text_key"), "place", F.xxhash64("chunk").alias("hash"), F.array_join("chunk", "\n").alias("chunk")
