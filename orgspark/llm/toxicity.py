@@ -36,6 +36,8 @@ IDENTITY_TERMS: tuple[tuple[str, ...], ...] = (
 MOST_ROWS = 12_000
 # Words and word beginnings with a weight.
 MOST_FEATURES = 4096
+# Labelled documents that must have a feature for it to get a weight.
+LEAST_DOCUMENTS = 3
 # Bytes of the word beginnings that count as features besides whole words.
 BEGINNINGS = (4, 5, 6)
 SLOTS = 1 << 20
@@ -109,19 +111,30 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(out, -40, 40)))
 
 
+def _sureness(bad: np.ndarray, good: np.ndarray, n_bad: int, n_good: int) -> np.ndarray:
+    """Difference of the shares of toxic and other documents with a feature, in standard errors."""
+    p, q = (bad + 0.5) / (n_bad + 1), (good + 0.5) / (n_good + 1)
+    return np.abs(p - q) / np.sqrt(p * (1 - p) / n_bad + q * (1 - q) / n_good)
+
+
 def fit(sets: list[np.ndarray], swapped: list[np.ndarray], toxic: np.ndarray, fairness: float = 5.0, decay: float = 1e-3, steps: int = 300) -> Model:
     """Fits the model to feature sets; ``swapped`` holds the version with other groups, empty where none is named."""
     n, n_toxic = len(sets), int(toxic.sum())
     if not n or n_toxic in (0, n):
         return Model(np.zeros(0, dtype=np.uint64), np.zeros(0), 3.0 if n and n_toxic == n else -3.0)
-    row = np.repeat(np.arange(n), [len(s) for s in sets])
+    # Counters that a few features may share tell which of them are worth bringing together at all.
+    counters = np.zeros((2, 1 << 22), dtype=np.int32)
+    for s, label in zip(sets, toxic):
+        counters[int(label), s >> np.uint64(42)] += 1
+    promising = (counters.sum(axis=0) >= LEAST_DOCUMENTS) & (_sureness(counters[1], counters[0], n_toxic, n - n_toxic) > 2)
+    sets = [s[promising[s >> np.uint64(42)]] for s in sets]
+    row = np.repeat(np.arange(n, dtype=np.int32), [len(s) for s in sets])
     keys, column = np.unique(np.concatenate(sets), return_inverse=True)
     total = np.bincount(column, minlength=len(keys))
     bad = np.bincount(column, toxic[row], len(keys))
     # Of all features, keep those whose share among toxic documents differs most surely from that among others.
-    p, q = (bad + 0.5) / (n_toxic + 1), (total - bad + 0.5) / (n - n_toxic + 1)
-    surely = np.abs(p - q) / np.sqrt(p * (1 - p) / n_toxic + q * (1 - q) / (n - n_toxic))
-    chosen = np.flatnonzero((total >= 3) & (surely > 3))
+    surely = _sureness(bad, total - bad, n_toxic, n - n_toxic)
+    chosen = np.flatnonzero((total >= LEAST_DOCUMENTS) & (surely > 3))
     chosen = np.sort(chosen[np.argsort(-surely[chosen], kind="stable")[:MOST_FEATURES]])
     keys = keys[chosen]
 
