@@ -90,7 +90,7 @@ def committee_without_units(spark: SparkSession, root: str, cfg: OrgConfig = SNA
     """Staff committees that no administrative unit belongs to, directly or by inheritance."""
     t = Tables(spark, root)
     inheritance = U.committee_inheritance(t.org_units, t.unit_links, cfg.scope)
-    return U.committee_without_units(t.org_units, inheritance, cfg.scope)
+    return U.committee_without_units(t.org_units, t.unit_links, inheritance, cfg.scope)
 
 
 def committee_staff_counts(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
@@ -353,16 +353,16 @@ def directory_reconciliation(spark: SparkSession, root: str, cfg: OrgConfig = SN
 def reconcile_one_account(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT, username: str | None = None) -> DataFrame:
     """The placement plan of one account given by username (by default, that of the smallest account id).
 
-    Reports an invalid username, and plans nothing, when no account has it.
+    Reports an invalid username, and plans nothing, when no account has it. A known account outside the
+    managed root gives no rows.
     """
     t = Tables(spark, root)
     if username is None:
         username = t.dir_accounts.agg(F.min_by("username", "account_id")).first()[0]
-    moves = R.plan_moves(t.dir_accounts, t.dir_containers, cfg.directory, username=username or "")
-    if moves.isEmpty():
-        log.warning("invalid username %r: no account in scope has it", username)
-        return moves.limit(0)
-    return moves
+    if t.dir_accounts.where(F.lower("username") == F.lower(F.lit(username or ""))).isEmpty():
+        log.warning("invalid username %r: no account has it", username)
+        return spark.createDataFrame([], "account_id bigint, username string, dn string, action string, target_dn string")
+    return R.plan_moves(t.dir_accounts, t.dir_containers, cfg.directory, username=username)
 
 
 # ---------------------------------------------------------------- staging
@@ -383,12 +383,20 @@ class MissingInput(FileNotFoundError):
     """A source extract the job needs is not there."""
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def _send(spark: SparkSession, alert: DataFrame, outbox: str) -> None:
+    """Writes the alert to the outbox when it has rows; else only replaces an earlier run's alert by an empty one."""
+    if not alert.isEmpty() or _exists(spark, outbox):
+        alert.write.mode("overwrite").parquet(outbox)
+
+
 def _require(spark: SparkSession, root: str, names: list[str]) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     for name in names:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-        if not path.getFileSystem(conf).exists(path):
+        if not _exists(spark, table_path(root, name)):
             raise MissingInput(f"source extract {name} is missing under {root}")
 
 
@@ -409,8 +417,7 @@ def audit_alert_outbox(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT
     """
     flagged = _stage(spark, findings_flag_new(spark, root, cfg), "flagged")
     alert = C.alert_rows(flagged)
-    if not alert.isEmpty():
-        alert.write.mode("overwrite").parquet(out or work_path(spark, "outbox"))
+    _send(spark, alert, out or work_path(spark, "outbox"))
     return alert
 
 
@@ -430,27 +437,30 @@ def findings_html_report(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSH
     return C.html_report(flagged, out or work_path(spark, "report"), cfg.audit)
 
 
-def manager_audit_daily(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT, out: str | None = None) -> DataFrame:
+def manager_audit_daily(
+    spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT, out: str | None = None, store: str | None = None
+) -> DataFrame:
     """The daily audit: findings marked new, an alert when anything is new, the HTML report,
     and this run stored as the next baseline, in that order.
 
     A missing source extract stops the job before anything is written, so the
     stored baseline is left as it was. Rerunning the same day replaces that
-    day's stored run.
+    day's stored run. ``store`` holds the stored runs from day to day; the first
+    run fills it from the extract's earlier findings.
     """
     _require(spark, root, _AUDIT_INPUTS)
     out = out or work_path(spark, "manager_audit_daily")
     t = Tables(spark, root)
-    store = f"{out}/store"
-    C.seed_store(t.finding_runs, store)
+    store = store or f"{out}/store"
+    if not _exists(spark, store):
+        C.seed_store(t.finding_runs, store)
     with scratch_scope(spark):
         audit = _stage(spark, manager_audit(spark, root, cfg), "audit")
         flagged = C.findings_flag_new(audit, C.read_store(spark, store), cfg.audit)
         flagged.write.mode("overwrite").parquet(f"{out}/flagged")
         flagged = spark.read.schema(flagged.schema).parquet(f"{out}/flagged")
         alert = C.alert_rows(flagged)
-        if not alert.isEmpty():
-            alert.write.mode("overwrite").parquet(f"{out}/outbox")
+        _send(spark, alert, f"{out}/outbox")
         C.html_report(flagged, f"{out}/report", cfg.audit)
         C.advance_snapshot(C.snapshot_rows(audit, cfg.audit), store, cfg.audit)
     return flagged

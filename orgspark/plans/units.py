@@ -83,12 +83,17 @@ def committee_staff_counts(engagement_links: DataFrame) -> DataFrame:
     )
 
 
-def committee_without_units(units: DataFrame, inheritance: DataFrame, scope: ScopeConfig) -> DataFrame:
-    """Staff committees (units of the committee tree) that no administrative unit belongs to,
-    directly or by inheritance: committees nobody is represented in."""
-    covered = inheritance.where(F.col("committee_id").isNotNull()).select(F.col("committee_id").alias("unit_id")).distinct()
+def committee_without_units(units: DataFrame, links: DataFrame, inheritance: DataFrame, scope: ScopeConfig) -> DataFrame:
+    """Staff committees (units of the committee tree below its root) that no administrative unit belongs to,
+    by a link in either direction, whatever the unit's level, or by inheritance: committees nobody is represented in."""
+    both = links.select(F.col("unit1_id").alias("unit_id"), F.col("unit2_id").alias("other_id"))
+    both = both.unionByName(both.select(F.col("other_id").alias("unit_id"), F.col("unit_id").alias("other_id")))
+    administrative = units.where(F.col("path").startswith(scope.prefix)).select(F.col("unit_id").alias("other_id"))
+    linked = both.join(administrative, "other_id", "left_semi").select("unit_id")
+    covered = inheritance.where(F.col("committee_id").isNotNull()).select(F.col("committee_id").alias("unit_id"))
+    covered = covered.unionByName(linked).distinct()
     return (
-        units.where(F.col("path").startswith(scope.committee_prefix))
+        units.where(F.col("path").startswith(scope.committee_prefix) & F.col("parent_id").isNotNull())
         .join(covered, "unit_id", "left_anti")
         .select("unit_id", "name", "path", "level_title")
     )

@@ -118,6 +118,10 @@ GROUP BY ci.committee_id
 COMMITTEE_WITHOUT_UNITS_SQL = f"""
 WITH RECURSIVE {_INHERITANCE}
 SELECT unit_id, name, path, level_title FROM org_units
-WHERE starts_with(path, 'Joint Committees')
+WHERE starts_with(path, 'Joint Committees') AND parent_id IS NOT NULL
   AND unit_id NOT IN (SELECT committee_id FROM committee_inheritance WHERE committee_id IS NOT NULL)
+  AND unit_id NOT IN (
+    SELECT unnest([unit1_id, unit2_id]) FROM unit_links
+    WHERE unit1_id IN (SELECT unit_id FROM org_units WHERE starts_with(path, 'Northvale Municipality'))
+       OR unit2_id IN (SELECT unit_id FROM org_units WHERE starts_with(path, 'Northvale Municipality')))
 """

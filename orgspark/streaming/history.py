@@ -1,12 +1,9 @@
 """Per-run totals of stored audit findings, kept up to date from a stream of deliveries.
 
-Findings of a daily run may be delivered up to five days late. The stream is
-aggregated per (run, person) with a five-day watermark on the run moment, so
-late rows still count toward their own run while older state is released.
-Each micro-batch's updated counts are written by ``foreachBatch`` to a folder
-named after the batch id: a batch replayed after a failure overwrites its own
-folder, and the latest count per key is taken at read time, so a restart from
-the checkpoint never counts a delivery twice.
+Findings of a daily run may be delivered up to five days late. Each row is judged by its own delivery date, so
+the order and number of the files do not matter. ``foreachBatch`` writes the counts of each micro-batch to a
+folder named after the batch id, and reading adds them up: a batch replayed after a failure overwrites its own
+folder, so a restart from the checkpoint never counts a delivery twice.
 """
 
 from __future__ import annotations
@@ -27,30 +24,20 @@ def finding_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", fi
     )
 
 
-def run_person_counts(stream: DataFrame, lateness: str = "5 days") -> DataFrame:
-    """Running count of rows per (run_at, person_id), late rows accepted within ``lateness``.
-
-    Watermarks need a zoned timestamp, so the run moment is grouped as one
-    (the session time zone round-trips it unchanged) and cast back.
-    """
-    return (
-        stream.withColumn("run_ts", F.col("run_at").cast("timestamp"))
-        .withWatermark("run_ts", lateness)
-        .groupBy("run_ts", "person_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("run_ts").cast("timestamp_ntz").alias("run_at"), "person_id", "n")
-    )
+def run_person_counts(rows: DataFrame, days_late: int = 5) -> DataFrame:
+    """Rows per (run_at, person_id), without those delivered more than ``days_late`` whole days after their run."""
+    late = F.datediff("loaded_at", "run_at") > days_late
+    return rows.where(~F.coalesce(late, F.lit(False))).groupBy("run_at", "person_id").agg(F.count(F.lit(1)).alias("n"))
 
 
-def update_state(counts: DataFrame, state: str, checkpoint: str) -> None:
-    """Runs the stream over everything available now, writing each batch's updated counts under ``state``."""
+def update_state(stream: DataFrame, state: str, checkpoint: str) -> None:
+    """Runs the stream over everything available now, writing each batch's own counts under ``state``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
+        run_person_counts(batch).write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
 
     query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -58,10 +45,10 @@ def update_state(counts: DataFrame, state: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def latest_counts(spark: SparkSession, state: str) -> DataFrame:
-    """The newest count per (run_at, person_id) across all written batches."""
+def total_counts(spark: SparkSession, state: str) -> DataFrame:
+    """Rows per (run_at, person_id) over all written batches."""
     rows = spark.read.schema("run_at timestamp_ntz, person_id bigint, n bigint, batch bigint").parquet(state)
-    return rows.groupBy("run_at", "person_id").agg(F.max_by("n", "batch").alias("n"))
+    return rows.groupBy("run_at", "person_id").agg(F.sum("n").alias("n"))
 
 
 def run_totals(counts: DataFrame) -> DataFrame:
@@ -90,5 +77,5 @@ def run_totals(counts: DataFrame) -> DataFrame:
 
 def audit_history(spark: SparkSession, folder: str, state: str, checkpoint: str, glob: str = "*.parquet") -> DataFrame:
     """Brings the per-run state up to date from the files under ``folder`` and returns the run totals."""
-    update_state(run_person_counts(finding_stream(spark, folder, glob)), state, checkpoint)
-    return run_totals(latest_counts(spark, state))
+    update_state(finding_stream(spark, folder, glob), state, checkpoint)
+    return run_totals(total_counts(spark, state))

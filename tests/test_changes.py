@@ -99,3 +99,15 @@ def test_daily_job_writes_outbox_report_and_store(spark, sf0001, tmp_path):
     # rerunning the same day replaces that day's stored run
     jobs.manager_audit_daily(spark, sf0001, out=out)
     assert C.stored_run(spark, f"{out}/store", CFG).count() == n
+
+
+def test_second_run_finds_the_first_as_baseline_and_clears_the_outbox(spark, sf0001, tmp_path):
+    import dataclasses
+
+    out, store = str(tmp_path / "daily"), str(tmp_path / "store")
+    first = jobs.manager_audit_daily(spark, sf0001, out=out, store=store).count()
+    later = dataclasses.replace(CFG, as_of=CFG.as_of.replace(hour=13))
+    flagged = jobs.manager_audit_daily(spark, sf0001, OrgConfig(audit=later), out=out, store=store)
+    assert first and flagged.count() == first and flagged.where("is_new").count() == 0
+    assert not (tmp_path / "daily" / "outbox").exists() or spark.read.parquet(f"{out}/outbox").count() == 0
+    assert C.stored_run(spark, store, CFG).count() == first and C.stored_run(spark, store, later).count() == first

@@ -82,3 +82,19 @@ def test_job_reads_a_findings_folder_or_file(spark, tmp_path):
     frame(spark, "finding_runs", rows).repartition(3).write.parquet(str(folder / "finding_runs.parquet"))
     got = {r.run_at: (r.findings, r.persons, r.new_persons) for r in jobs.audit_history_stream(spark, str(folder), state=str(tmp_path / "s")).collect()}
     assert got == brute(rows)
+
+
+def test_totals_do_not_depend_on_the_number_or_order_of_files(spark, tmp_path):
+    start = dt.datetime(2026, 1, 1, 6)
+    rows = [
+        {"run_at": start + dt.timedelta(days=d), "loaded_at": start + dt.timedelta(days=d + (d + p) % 6, minutes=20), "person_id": p or None}
+        for d in range(60)
+        for p in range(d % 4 + 2)
+    ]
+    for name, step in (("one", len(rows)), ("many", 40)):
+        for i in range(0, len(rows), step):
+            # Later runs are delivered first.
+            part = rows[::-1][i : i + step]
+            frame(spark, "finding_runs", part).coalesce(1).write.parquet(str(tmp_path / name / f"delivery={i:04}"))
+        totals = S.audit_history(spark, str(tmp_path / name), str(tmp_path / f"{name}-counts"), str(tmp_path / f"{name}-checkpoint"))
+        assert {r.run_at: (r.findings, r.persons, r.new_persons) for r in totals.collect()} == brute(rows)
