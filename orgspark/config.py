@@ -9,7 +9,8 @@ municipality "Northvale" dated 2 March 2026.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Any
 
 
 @dataclass(frozen=True)
@@ -112,3 +113,21 @@ class OrgConfig:
 
 
 SNAPSHOT = OrgConfig()
+
+
+def with_settings(cfg: OrgConfig, settings: dict[str, dict[str, Any]]) -> OrgConfig:
+    """``cfg`` with the given values, by section and name, as read from a JSON file.
+
+    Lists become tuples, and ``as_of`` is given as ISO date or date and time (a date alone means noon).
+    """
+    sections = {}
+    for section, values in settings.items():
+        values = {k: _frozen(v) for k, v in values.items()}
+        if isinstance(as_of := values.get("as_of"), str):
+            values["as_of"] = dt.datetime.fromisoformat(as_of if len(as_of) > 10 else f"{as_of}T12:00:00")
+        sections[section] = replace(getattr(cfg, section), **values)
+    return replace(cfg, **sections)
+
+
+def _frozen(value: Any) -> Any:
+    return tuple(_frozen(v) for v in value) if isinstance(value, list) else value

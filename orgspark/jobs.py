@@ -82,8 +82,8 @@ def committee_inheritance(spark: SparkSession, root: str, cfg: OrgConfig = SNAPS
 def engagement_committees(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
     """Each employment with the staff committees covering its unit by inheritance."""
     t = Tables(spark, root)
-    inheritance = U.committee_inheritance(t.org_units, t.unit_links, cfg.scope)
-    return U.engagement_committees(t.engagements, inheritance)
+    # The inheritance is a written table, so the join can split a crowded unit.
+    return U.engagement_committees(t.engagements, committee_inheritance(spark, root, cfg))
 
 
 def committee_without_units(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
@@ -541,13 +541,18 @@ def reference_integrity(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHO
     return I.reference_integrity(Tables(spark, root))
 
 
-def query_file_export(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT, out: str | None = None) -> DataFrame:
-    """Runs the bundled engagements-by-unit query file with bound parameters over the extracts as
-    views, and exports the result as CSV, JSON and XML. Returns the result."""
+def query_file_export(
+    spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT, out: str | None = None, query: str | None = None
+) -> DataFrame:
+    """Runs a SQL query over the extracts as views, and exports the result as CSV, JSON and XML. Returns the result.
+
+    ``query`` is the text of the query, by default the bundled engagements-by-unit query. It may use the parameters
+    ``:type_title`` (the managers' engagement type) and ``:prefix`` (the administration's path prefix).
+    """
     t = Tables(spark, root)
     views = {name: t[name] for name in SCHEMAS}
     params = {"type_title": cfg.audit.engagement_type, "prefix": cfg.scope.prefix}
-    result = _stage(spark, run_sql(spark, bundled_query("engagements_by_unit.sql"), views, params), "query_result")
+    result = _stage(spark, run_sql(spark, query or bundled_query("engagements_by_unit.sql"), views, params), "query_result")
     out = out or work_path(spark, "query_file_export")
     X.write_csv(result, f"{out}/csv")
     X.write_json(result, f"{out}/json")

@@ -19,12 +19,15 @@ Dirty trees are handled exactly:
   ancestors are found by a step-wise walk that drops each pair the node has
   already reached, so every node of a cycle is listed once, itself included.
 
-Everything else in this module is derived from the closure with joins and
-partial aggregations; no group holds more than one node's ancestors.
+Depths and paths are derived from the closure with joins and partial
+aggregations; no group holds more than one node's ancestors. Where only the
+nearest of something up the tree is wanted, :func:`climb` finds it with one row
+per node instead of one per ancestor.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -185,6 +188,33 @@ def node_status(closure: Closure) -> DataFrame:
     return rooted.unionByName(cycles).unionByName(orphans)
 
 
+def climb(nodes: DataFrame, merge: Callable[[int], dict[str, Column]]) -> DataFrame:
+    """Gathers facts about each node's chain of parents with one row per node, doubling the reach in each step.
+
+    ``nodes`` holds node, parent and facts about the node alone. ``merge(span)`` says how a node's facts, which
+    cover the ``span`` nearest places of its chain (its own included), join those of the node ``span`` steps up,
+    named ``far_<fact>``. Returns node and the facts about the whole chain, which ends at a NULL or missing parent;
+    the chain of a node that leads into a cycle goes round it at least once. Repeated rows of a node count once,
+    and of several parents the least is followed.
+    """
+    facts = [c for c in nodes.columns if c not in ("node", "parent")]
+    once = nodes.where(F.col("node").isNotNull()).groupBy("node").agg(F.min_by(F.struct("parent", *facts), F.struct(F.col("parent").isNull(), "parent")).alias("row"))
+    once = once.select("node", "row.*")
+    present = nodes.select(F.col("node").alias("parent"), F.col("node").alias("hop")).distinct()
+    alive = {"alive": F.count("hop")}
+    state, seen = materialize_counted(once.join(present, "parent", "left").select("node", "hop", *facts), "climb", alive)
+    span, before = 1, None
+    # Each step finishes some of the chains that end. Once none is left but those that lead into a cycle, no chain
+    # has more places than there are such nodes.
+    while seen["alive"] and not (seen["alive"] == before and span > before):
+        far = state.select(F.col("node").alias("hop"), F.col("hop").alias("far_hop"), *[F.col(c).alias(f"far_{c}") for c in facts])
+        merged = [value.alias(name) for name, value in merge(span).items()]
+        before = seen["alive"]
+        state, seen = materialize_counted(state.join(far, "hop", "left").select("node", F.col("far_hop").alias("hop"), *merged), "climb", alive)
+        span *= 2
+    return state.drop("hop")
+
+
 def inherit_down(
     nodes: DataFrame,
     own_values: DataFrame,
@@ -202,32 +232,18 @@ def inherit_down(
     Raises :class:`HierarchyTooDeep` when a reachable node lies more than
     ``max_depth`` levels below its root.
     """
-    closure = ancestor_closure(nodes, id_col, parent_col)
-    status = rooted_nodes(closure)
-    if max_depth is not None and closure.max_distance > max_depth:
-        deepest = status.agg(F.max("depth").alias("d")).first()["d"]
+    values = own_values.select(F.col(id_col).alias("donor"), F.col(value_col).alias("value")).where(F.col("value").isNotNull())
+    donors = values.select(F.col("donor").alias("node"), F.col("donor")).distinct()
+    base = nodes.select(F.col(id_col).alias("node"), F.col(parent_col).alias("parent")).join(donors, "node", "left")
+    reached = climb(
+        base.withColumn("depth", F.when(F.col("parent").isNull(), 0)),
+        lambda span: {"donor": F.coalesce("donor", "far_donor"), "depth": F.coalesce(F.col("depth"), F.col("far_depth") + span)},
+    ).where(F.col("depth").isNotNull())
+    if max_depth is not None:
+        deepest = reached.agg(F.max("depth").alias("d")).first()["d"]
         if deepest is not None and deepest > max_depth:
             raise HierarchyTooDeep(f"tree depth {deepest} exceeds the limit of {max_depth} levels")
-    values = own_values.select(F.col(id_col).alias("ancestor"), F.col(value_col).alias("value")).where(
-        F.col("value").isNotNull()
-    )
-    donors = values.select("ancestor").distinct()
-    # Pairs are cut down to those ending at a node with values before any grouping; the
-    # restriction to rooted nodes is a join on one row per node at the end.
-    nearest = (
-        closure.with_self()
-        .join(donors, "ancestor", "left_semi")
-        .groupBy("node")
-        .agg(F.min_by("ancestor", "distance").alias("ancestor"))
-    )
-    inherited = (
-        status.select("node")
-        .join(nearest, "node", "left")
-        .join(values, "ancestor", "left")
-        .select(F.col("node").alias(id_col), F.col("value").alias(value_col))
-        .distinct()
-    )
-    return inherited
+    return reached.join(values, "donor", "left").select(F.col("node").alias(id_col), "value").withColumnRenamed("value", value_col).distinct()
 
 
 def rebuilt_paths(closure: Closure, names: DataFrame, sep: str = "\\") -> DataFrame:

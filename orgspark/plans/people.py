@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orgspark.config import DirectoryNames, ScopeConfig
@@ -12,6 +12,7 @@ from orgspark.functions.columns import class_ids, preferred_name, rank_of
 from orgspark.operators import hierarchy as H
 from orgspark.operators.nesting import nest
 from orgspark.operators.rows import top_rows
+from orgspark.session import materialize
 
 ENGAGEMENT_FIELDS = ["engagement_id", "is_primary", "unit_id", "unit_name", "unit_path", "manager_person_id"]
 
@@ -118,28 +119,34 @@ def nearest_manager_by_unit(units: DataFrame, roles: DataFrame) -> DataFrame:
     its own person, then ``m2``. That keeps the result exact with one row per
     unit instead of one per engagement.
     """
-    closure = H.ancestor_closure(units, "unit_id", "parent_id").with_self()
-    held = roles.where(F.col("person_id").isNotNull()).select(
-        F.col("unit_id").alias("ancestor"), "manager_id", F.col("person_id").alias("holder")
+    held = (
+        roles.where(F.col("person_id").isNotNull() & F.col("unit_id").isNotNull())
+        .groupBy("unit_id", F.col("person_id").alias("holder"))
+        .agg(F.min("manager_id").alias("manager_id"))
+        .withColumn("_place", F.row_number().over(Window.partitionBy("unit_id").orderBy("manager_id", "holder")))
+        .where("_place <= 2")
+        .groupBy(F.col("unit_id").alias("node"))
+        .agg(F.sort_array(F.collect_list(F.struct(F.lit(0).alias("distance"), "manager_id", "holder"))).alias("best"))
     )
-    cands = closure.join(held, "ancestor").select("node", "distance", "manager_id", "holder")
-    key = F.struct("distance", "manager_id")
-    best = cands.groupBy("node").agg(F.min_by(F.struct("manager_id", "holder", "distance"), key).alias("m1"))
-    second = (
-        cands.join(best, "node")
-        .where(F.col("holder") != F.col("m1.holder"))
-        .groupBy("node")
-        .agg(F.min_by(F.struct("manager_id", "holder", "distance"), key).alias("m2"))
-    )
-    return best.join(second, "node", "left").withColumnRenamed("node", "unit_id")
 
+    def nearer_two(span: int) -> dict[str, Column]:
+        none = F.array().cast("array<struct<distance:int,manager_id:bigint,holder:bigint>>")
+        far = F.transform("far_best", lambda m: F.struct((m["distance"] + span).alias("distance"), m["manager_id"].alias("manager_id"), m["holder"].alias("holder")))
+        both = F.sort_array(F.concat(F.coalesce("best", none), F.coalesce(far, none)))
+        other = F.filter(both, lambda m: m["holder"] != F.get(both, F.lit(0))["holder"])
+        return {"best": F.concat(F.slice(both, 1, 1), F.slice(other, 1, 1))}
 
-def attach_nearest_manager(engagements: DataFrame, by_unit: DataFrame) -> DataFrame:
-    """Adds manager_id, manager_person_id and distance of each engagement's nearest other manager."""
+    nodes = units.select(F.col("unit_id").alias("node"), F.col("parent_id").alias("parent")).join(held, "node", "left")
+    best = H.climb(nodes, nearer_two)
+    return best.select(F.col("node").alias("unit_id"), F.get("best", F.lit(0)).alias("m1"), F.get("best", F.lit(1)).alias("m2"))
+
+
+def pick_manager(rows: DataFrame) -> DataFrame:
+    """Replaces the two candidates of each row's unit by the one that is not the row's own person:
+    manager_id, manager_person_id and distance."""
     pick = F.when(F.col("m1.holder") != F.col("person_id"), F.col("m1")).otherwise(F.col("m2"))
     return (
-        engagements.join(by_unit, "unit_id", "left")
-        .withColumn("_m", pick)
+        rows.withColumn("_m", pick)
         .withColumn("manager_id", F.col("_m.manager_id"))
         .withColumn("manager_person_id", F.col("_m.holder"))
         .withColumn("distance", F.col("_m.distance").cast("int"))
@@ -147,6 +154,11 @@ def attach_nearest_manager(engagements: DataFrame, by_unit: DataFrame) -> DataFr
     )
 
 
+def attach_nearest_manager(engagements: DataFrame, by_unit: DataFrame) -> DataFrame:
+    """Adds each engagement's nearest other manager. ``by_unit`` is a written table, so that the join can split a crowded unit."""
+    return pick_manager(engagements.join(by_unit, "unit_id", "left"))
+
+
 def engagement_nearest_manager(engagements: DataFrame, units: DataFrame, roles: DataFrame) -> DataFrame:
     """For each engagement, the manager of its unit or of the closest unit above it, never its own person."""
     by_unit = nearest_manager_by_unit(units, roles)
@@ -159,9 +171,8 @@ def manager_span(engagements: DataFrame, units: DataFrame, roles: DataFrame) ->
     """Span of control: per manager role, the engagements and distinct persons whose nearest
     other manager up the tree it is, split into those on its own unit and those below.
 
-    The nearest manager is decided once per unit, then counts are aggregated
-    per (unit, manager) before the totals per manager, so a crowded unit adds
-    one row per manager, not one per engagement, to the final aggregation.
+    The candidates are found once per unit; persons are counted by Spark's
+    partial aggregation per (manager, person) before the totals per manager.
     """
     nearest = attach_nearest_manager(
         engagements.select("engagement_id", "person_id", "unit_id"), nearest_manager_by_unit(units, roles)
@@ -197,9 +208,10 @@ def staff_directory_rows(
     top = person_top_manager_role(roles, names).select(
         "person_id", F.when(F.col("level_title").isNotNull(), 1).otherwise(0).alias("is_manager")
     )
-    # Joins keyed by unit first, then those keyed by person: the engagement rows are
-    # shuffled once per key, not once per join.
-    with_manager = attach_nearest_manager(eng.join(org, "unit_id"), nearest_manager_by_unit(units, roles))
+    # All that depends on the unit is written as one table first: engagements meet it in one join, which Spark can
+    # split at a crowded unit. Joins keyed by person follow.
+    by_unit = materialize(org.join(nearest_manager_by_unit(units, roles), "unit_id", "left"), "directory-units")
+    with_manager = pick_manager(eng.join(by_unit, "unit_id"))
     contacts = person_contacts(persons, addresses, classes, names)
     return (
         with_manager.join(preferred_names(persons), "person_id")

@@ -7,11 +7,14 @@ table is read once for its checks. Duplicate keys are found by a grouped count
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from orgspark.operators.rows import duplicate_keys
-from orgspark.session import materialize_counted, scratch_scope
+from orgspark.session import materialize, scratch_scope
 from orgspark.sources.tables import FILLED, SCHEMAS, UNIQUE_FIRST, Tables
 
 # Id references checked when loading: (table, column, parent table, parent column).
@@ -50,8 +53,16 @@ def _keys(df: DataFrame, column: str, marker: str) -> DataFrame:
     return df.select(F.col(column).alias("_key")).where(F.col("_key").isNotNull()).distinct().withColumn(marker, F.lit(True))
 
 
-def flag_bad_rows(t: Tables, name: str) -> DataFrame:
-    """The table's rows with a ``_reason`` column: NULL for good rows, else the first fault found."""
+def written_keys(t: Tables) -> dict[str, DataFrame]:
+    """The distinct keys of every table that others refer to, written once. A join with a written
+    table can be split where many rows have the same reference."""
+    parents = {parent: column for _, _, parent, column in LOAD_REFERENCES}
+    return {parent: materialize(_keys(t[parent], column, "_known"), f"keys-{parent}") for parent, column in parents.items()}
+
+
+def flag_bad_rows(t: Tables, name: str, known: dict[str, DataFrame]) -> DataFrame:
+    """The table's rows with a ``_reason`` column: NULL for good rows, else the first fault found.
+    ``known`` holds the keys of the tables referred to, see :func:`written_keys`."""
     df = t[name]
     reasons = []
     for c in FILLED[name]:
@@ -65,48 +76,55 @@ def flag_bad_rows(t: Tables, name: str) -> DataFrame:
         )
         flagged = flagged.join(dups, F.col(key) == F.col("_dup_key"), "left").drop("_dup_key")
         reasons.append(F.when(F.col("_dup"), F.lit(f"duplicate {key}")))
-    for i, (child, column, parent, parent_col) in enumerate(LOAD_REFERENCES):
+    for i, (child, column, parent, _) in enumerate(LOAD_REFERENCES):
         if child != name:
             continue
         marker = f"_ref{i}"
-        keys = _keys(t[parent], parent_col, marker)
+        keys = known[parent].withColumnRenamed("_known", marker)
         flagged = flagged.join(keys, F.col(column) == F.col("_key"), "left").drop("_key")
         reasons.append(F.when(F.col(column).isNotNull() & F.col(marker).isNull(), F.lit(f"unknown {column}")))
     reason = F.coalesce(*reasons) if len(reasons) > 1 else reasons[0]
     return flagged.withColumn("_reason", reason).select(*df.columns, "_reason")
 
 
+def loaded(t: Tables, out: str, name: str) -> DataFrame:
+    """The rows of a table that :func:`ingest` wrote to ``out``, with their ``fault`` ('none' for kept rows)."""
+    schema = StructType([*t[name].schema.fields, StructField("fault", StringType())])
+    return t[name].sparkSession.read.schema(schema).parquet(f"{out}/tables/{name}")
+
+
+def clean_rows(t: Tables, out: str, name: str) -> DataFrame:
+    """The rows of a table that :func:`ingest` kept."""
+    return loaded(t, out, name).where("fault = 'none'").drop("fault")
+
+
 def ingest(spark: SparkSession, root: str, out: str, tables: list[str] | None = None) -> DataFrame:
-    """Checks every extract and writes the kept rows to ``out/clean/<table>`` and the bad ones, with
-    table name, reason and the row as JSON, to ``out/quarantine``. Replaces earlier output.
+    """Checks every extract and writes its rows once, to ``out/tables/<table>``, partitioned by fault: kept rows
+    are in ``fault=none``. The bad ones also go to ``out/quarantine`` with table name, reason and the row as JSON.
+    Replaces earlier output.
 
-    Returns one row per table: rows read, kept and quarantined, counted while the checked rows
-    are written (one pass per table).
+    Returns one row per table: rows read, kept and quarantined, counted while the rows are written.
     """
     t = Tables(spark, root)
     names = tables or list(SCHEMAS)
-    totals = []
+    totals, quarantined = [], []
     with scratch_scope(spark):
-        quarantined = []
+        known = written_keys(t)
         for name in names:
-            checked, seen = materialize_counted(
-                flag_bad_rows(t, name),
-                f"checked-{name}",
-                {"rows": F.count(F.lit(1)), "kept": F.count_if(F.col("_reason").isNull())},
-            )
-            totals.append((name, seen["rows"], seen["kept"], seen["rows"] - seen["kept"]))
-            checked.where(F.col("_reason").isNull()).drop("_reason").write.mode("overwrite").parquet(f"{out}/clean/{name}")
+            seen = Observation(f"ingest-{name}")
+            flagged = flag_bad_rows(t, name, known).withColumn("fault", F.coalesce("_reason", F.lit("none"))).drop("_reason")
+            counted = flagged.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("fault") == "none").alias("kept"))
+            counted.write.mode("overwrite").partitionBy("fault").parquet(f"{out}/tables/{name}")
+            rows, kept = seen.get["rows"], seen.get["kept"]
+            totals.append((name, rows, kept, rows - kept))
             quarantined.append(
-                checked.where(F.col("_reason").isNotNull()).select(
+                loaded(t, out, name).where("fault <> 'none'").select(
                     F.lit(name).alias("table_name"),
-                    F.col("_reason").alias("reason"),
+                    F.col("fault").alias("reason"),
                     F.to_json(F.struct(*[F.col(c) for c in t[name].columns]), {"ignoreNullFields": "false"}).alias("row"),
                 )
             )
-        bad = quarantined[0]
-        for q in quarantined[1:]:
-            bad = bad.unionByName(q)
-        bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    reduce(DataFrame.unionByName, quarantined).write.mode("overwrite").parquet(f"{out}/quarantine")
     schema = "table_name string, rows_read bigint, rows_kept bigint, rows_quarantined bigint"
     return spark.createDataFrame(totals, schema)
 

@@ -47,8 +47,9 @@ def test_quarantine_and_rerun(spark, tmp_path):
     reasons = {(r.table_name, r.reason) for r in spark.read.parquet(f"{out}/quarantine").collect()}
     assert ("org_units", "duplicate unit_id") in reasons and ("engagements", "unknown person_id") in reasons
     assert ("engagements", "missing unit_id") in reasons and ("org_units", "missing name") in reasons
-    clean = spark.read.parquet(f"{out}/clean/engagements")
+    clean = I.clean_rows(Tables(spark, root), out, "engagements")
     assert clean.columns == Tables(spark, root).engagements.columns
+    assert [r.engagement_id for r in clean.collect()] == [100]
     again = counts(I.ingest(spark, root, out))
     assert again == first
     assert spark.read.parquet(f"{out}/quarantine").count() == sum(v[2] for v in first.values())
