@@ -1,77 +1,65 @@
-"""Removing runs of lines that repeat across documents, with boundaries that the lines themselves choose.
+"""Removing runs of lines that repeat across documents, cut where the repetition begins and ends.
 
-A document is cut into chunks wherever a rolling hash over the last line hashes has a certain remainder. The
-same lines are cut at the same places in every document, whatever stands before them, so a shared run of lines
-gives equal chunks. A chunk of several lines that occurs again, byte by byte, is kept where it occurs first.
+Every line with text forms a chunk with the next one, so neighbouring chunks overlap in a line. A chunk that an
+earlier document has already, byte by byte, takes its lines with it. The chunks of a shared run add up to the whole
+run, from its first line to its last, whatever stands around it and however many documents its parts come from.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgspark.llm import tables
 from orgspark.session import materialize
 
-# Lines that the rolling hash spans, and the mean number of lines of a chunk.
-ROLL = 2
-MEAN_LINES = 3
-
-
-def _starts() -> Column:
-    """The first line of each chunk, from the column hashes."""
-
-    def opens(i):
-        rolling = F.xxhash64(*[F.get("hashes", i - k) for k in range(ROLL)])
-        return (i == 0) | (F.pmod(rolling, F.lit(MEAN_LINES)) == 0)
-
-    return F.filter(F.sequence(F.lit(0), F.size("hashes") - 1), opens)
-
 
 def _cut(docs: DataFrame, *keep: str) -> DataFrame:
-    """The ``keep`` columns with line_text_key, lines and chunks: the text's runs of lines in order."""
+    """The ``keep`` columns with line_text_key, lines and starts: the numbers of the lines that hold text."""
     lines = docs.select(*keep, F.xxhash64("text").alias("line_text_key"), F.split("text", "\n").alias("lines"))
-    hashed = lines.select("*", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"))
-    cut = hashed.select(*keep, "line_text_key", "lines", _starts().alias("starts"))
-    chunks = F.transform("starts", lambda s, k: F.slice("lines", s + 1, F.coalesce(F.get("starts", k + 1), F.size("lines")) - s))
-    return cut.select(*keep, "line_text_key", chunks.alias("chunks"))
+    filled = F.transform("lines", lambda x, i: F.when(F.length(F.btrim(x, F.lit(" \t\x0b\x0c\r"))) > 0, i))
+    return lines.select(*keep, "line_text_key", "lines", F.array_compact(filled).alias("starts"))
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, place) of every chunk of several lines that an earlier document, or place, has already.
+    """(doc_id, text_key, place) of every chunk that an earlier document, or place, has already.
 
     Only hashes are exchanged for all chunks; the bytes are compared for those whose hash occurs again.
     """
+    chunk = F.transform("starts", lambda s, k: F.slice("lines", s + 1, F.get("starts", k + 1) - s + 1))
     # The outer form keeps Spark from testing the chunks for emptiness on the way, which would cut each text again per line.
-    chunks = _cut(docs, "doc_id").select("doc_id", "line_text_key", F.posexplode_outer("chunks").alias("place", "chunk"))
-    several = (F.size("chunk") > 1) & F.exists("chunk", lambda x: F.length(F.btrim(x, F.lit(" \t\x0b\x0c\r"))) > 0)
-    chunks = chunks.where(several).select(
+    chunks = _cut(docs, "doc_id").select("doc_id", "line_text_key", F.posexplode_outer(chunk).alias("place", "chunk"))
+    chunks = chunks.where("chunk IS NOT NULL").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("line_text_key").alias("text_key"), "place", F.xxhash64("chunk").alias("hash"), F.array_join("chunk", "\n").alias("chunk")
     )
     again = materialize(chunks.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "repeated-hashes")
     same = materialize(chunks.join(again, "hash"), "repeated-chunks")
     # The first occurrence in the order of doc_id (NULL last), text and place stays.
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "place")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "place")
     first = materialize(same.groupBy("hash", "chunk").agg(F.min(order).alias("first")), "first-chunks")
-    return same.join(first, ["hash", "chunk"]).where(order != F.col("first")).select("doc_id", "text_key", "place")
+    # One line three times over holds its first chunk and one that overlaps it, which must not take a line from it.
+    overlaps = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key")) & (F.col("place") <= F.col("first.place") + 1)
+    return same.join(first, ["hash", "chunk"]).where(~overlaps).select("doc_id", "text_key", "place")
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs``, all columns, with repeated runs of lines removed from text, and n_removed, the runs removed.
 
-    Single lines are never removed, nor are the remaining lines changed. Rows with equal doc_id and text share
-    one fate; a text that loses every line becomes empty, and NULL stays NULL.
+    A run has two lines with text at least: single lines are never removed, nor are the remaining lines changed.
+    Rows with equal doc_id and text share one fate; a text that loses every line becomes empty, and NULL stays NULL.
     """
     columns = docs.columns
     gone = repeated_chunks(docs).groupBy("doc_id", "text_key").agg(F.collect_set("place").alias("gone"))
     gone = materialize(gone, "removed-places").select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key"), "gone")
     whole = docs.select(F.struct(*columns).alias("row"), "doc_id", "text")
-    # Only documents that lose lines are cut again.
     found = whole.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.xxhash64("text") == F.col("gone_key")), "left")
-    kept = _cut(found, "row", "gone").select("row", "gone", F.filter("chunks", lambda _, i: ~F.array_contains("gone", i)).alias("left"))
-    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(F.flatten("left"), "\n"))
+    taken = F.array_distinct(F.flatten(F.transform("gone", lambda k: F.sequence(F.get("starts", k), F.get("starts", k + 1)))))
+    kept = _cut(found, "row", "gone").select("row", "lines", taken.alias("taken"))
+    left = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "taken"), lambda i: F.get("lines", i))
+    text = F.when(F.col("taken").isNull(), F.col("row.text")).otherwise(F.array_join(left, "\n"))
     fields = [text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in columns]
-    return kept.select(*fields, F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"))
+    runs = F.size(F.array_except("taken", F.transform("taken", lambda i: i + 1)))
+    return kept.select(*fields, F.when(F.col("taken").isNull(), 0).otherwise(runs).alias("n_removed"))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,5 +36,14 @@ def test_shared_runs_are_removed_wherever_they_stand(docs_of):
             assert [x for x in text.split("\n") if x not in shared] == [x for x in left.split("\n") if x not in shared]
 
 
+def test_every_line_of_a_short_run_goes(docs_of):
+    """Also where a run is part of a longer one, or its parts come from different documents."""
+    texts = ["a b c d e f", "u c d v", "w b c x e f", "c d e", "k l", "l m", "k l m n", "o o o", "p o o", "q  r", "s q  t", "q  r y", "a z"]
+    docs = docs_of([(i, t.replace(" ", "\n")) for i, t in enumerate(texts)])
+    got = {r.doc_id: (r.text.replace("\n", " "), r.n_removed) for r in line_dedup.without_repeated_lines(docs).collect()}
+    left = ["a b c d e f", "u v", "w x", "", "k l", "l m", "n", "o o o", "p", "q  r", "s q  t", "y", "a z"]
+    assert got == dict(enumerate(zip(left, [0, 1, 2, 1, 0, 0, 1, 0, 1, 0, 0, 1, 0])))
+
+
 def test_empty_table(docs_of):
     assert line_dedup.without_repeated_lines(docs_of([])).collect() == []
