@@ -1,8 +1,9 @@
 """Main text of web pages by tree scoring.
 
 Every paragraph gives points for its length and commas to the elements around it, the fewer the further out
-they are. An element's points count only for the share of its text that is not in links. The best element is
-the article; siblings that score well beside it belong to it.
+they are. An element's points count only for the share of its text that is not in links. The best element, or the
+article or main element around it, is the article; headings, paragraphs and sections with few links beside it belong
+to it, and so do other siblings that score well.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ ASIDE_WORDS = frozenset(
 )
 # Elements that an opening tag of the same kind closes, and how far out that reaches.
 CLOSES = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table"), "option": ("select",)}
+# Elements that belong to the article beside them unless more than this share of their text is in links.
+TEXTUAL = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote section ul ol dl table figure".split())
+MOST_LINKED = 0.3
 
 
 @dataclass
@@ -126,6 +130,14 @@ def parse(source: str) -> Page:
     return page
 
 
+def _enclosing(nodes: list[Node], i: int, tag: str) -> int:
+    """The outermost element ``tag`` that is ``i`` or holds it, or 0."""
+    found = 0
+    while i > 0:
+        found, i = i if nodes[i].tag == tag else found, nodes[i].parent
+    return found
+
+
 def main_text(source: str | None) -> str:
     """The article of a page, blocks parted by an empty line; empty if the page holds no text outside its surroundings."""
     page = parse(source or "")
@@ -150,7 +162,13 @@ def main_text(source: str | None) -> str:
     best = max(range(len(nodes)), key=lambda i: (scores[i], -i))
     if scores[best] <= 0:
         return ""
-    kept = {best} | {i for i, n in enumerate(nodes) if i and n.parent == nodes[best].parent and scores[i] >= max(10, scores[best] / 5)}
+    top = _enclosing(nodes, best, "article") or _enclosing(nodes, best, "main") or best
+    kept = {top}
+    for i, n in enumerate(nodes):
+        if i and n.parent == nodes[top].parent:
+            written = n.tag in TEXTUAL and n.linked <= MOST_LINKED * n.chars
+            if written or scores[i] >= max(10, scores[best] / 5):
+                kept.add(i)
     for i, n in enumerate(nodes):
         if n.parent in kept and not n.aside:
             kept.add(i)

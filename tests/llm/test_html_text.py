@@ -19,6 +19,8 @@ LONG = "This sentence, which has a few commas, is long enough to count as a part
         (f"<article><p><b>Open bold.<br><p>{LONG}</p><script>var t='</p>';</script><!-- <p>no</p> --><p>a&nbsp;&lt;b</p></article>", f"Open bold.\n\n{LONG}\n\na <b"),
         ("<div class=ad>Buy, buy, buy, now</div><article><p>Tiny.</p></article>", "Tiny."),
         (f"<div><p>{LONG}</p></div><div class='cookie-notice'>We use cookies, lots, of, them</div>", LONG),
+        (f"<article><h1>Title</h1><p>{LONG}</p><div class=body>{f'<p>{LONG}</p>' * 10}</div></article>", "\n\n".join(["Title", *[LONG] * 11])),
+        (f"<div><h1>Title</h1><section><p>Short.</p></section><section>{f'<p>{LONG}</p>' * 10}</section><ul><li><a href=x>Next</a></ul></div>", "\n\n".join(["Title", "Short.", *[LONG] * 10])),
         (f'<article><p title="a > b">{LONG}</p><p title="open>{LONG}</p></article>', f"{LONG}\n\n{LONG}"),
     ],
 )
