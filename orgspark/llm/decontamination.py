@@ -62,12 +62,12 @@ def templates(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.where(kind == LITERAL, values, _PLACEHOLDER[kind]), values, kind, text
 
 
-def _windows(data: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Windows with a majority of literal terms: (hash, text, values of the terms, kinds of the terms)."""
+def _windows(data: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Windows with a majority of literal terms: (hash, text, first term in the text, values of the terms, kinds of the terms)."""
     hashes, values, kind, text = templates(data, ends)
     n = len(hashes) - size + 1
     if n <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros((0, size), np.uint64), np.zeros((0, size), np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, size), np.uint64), np.zeros((0, size), np.int64)
     out = np.zeros(n, dtype=np.uint64)
     literal = np.zeros(n, dtype=np.int64)
     for k in range(size):
@@ -75,7 +75,7 @@ def _windows(data: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray,
         literal += kind[k : k + n] == LITERAL
     at = np.flatnonzero((text[:n] == text[size - 1 :]) & (2 * literal > size))
     cells = at[:, None] + np.arange(size)
-    return out[at], text[at], values[cells], kind[cells]
+    return out[at], text[at], at - np.searchsorted(text, text[at]), values[cells], kind[cells]
 
 
 def _lists(values: np.ndarray, size: int) -> pa.Array:
@@ -83,26 +83,26 @@ def _lists(values: np.ndarray, size: int) -> pa.Array:
 
 
 def template_windows(docs: DataFrame, id_column: str, size: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """(id, text_key, window, terms, kinds) of every text, or only windows that the map ``wanted`` lets through."""
+    """(id, text_key, window, at, terms, kinds) of every text, or only windows that the map ``wanted`` lets through."""
     shared = docs.sparkSession.sparkContext.broadcast(wanted) if wanted is not None else None
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, ends = text_bytes(batch.column(2))
             for at, end in cuts(ends):
-                hashes, text, values, kinds = _windows(data, ends[at : end + 1], size)
+                hashes, text, places, values, kinds = _windows(data, ends[at : end + 1], size)
                 if shared is not None:
                     keep = shared.value[hashes >> np.uint64(42)]
-                    hashes, text, values, kinds = hashes[keep], text[keep], values[keep], kinds[keep]
+                    hashes, text, places, values, kinds = hashes[keep], text[keep], places[keep], values[keep], kinds[keep]
                 if len(hashes):
                     rows = pa.array(text + at)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(hashes.view(np.int64)), _lists(values, size), _lists(kinds, size)],
-                        names=["id", "text_key", "window", "terms", "kinds"],
+                        [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(hashes.view(np.int64)), pa.array(places), _lists(values, size), _lists(kinds, size)],
+                        names=["id", "text_key", "window", "at", "terms", "kinds"],
                     )
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64("text").alias("text_key"), F.col("text"))
-    return rows.mapInArrow(work, "id long, text_key long, window long, terms array<long>, kinds array<long>")
+    return rows.mapInArrow(work, "id long, text_key long, window long, at long, terms array<long>, kinds array<long>")
 
 
 def benchmark_matches(
@@ -112,31 +112,40 @@ def benchmark_matches(
 
     Returns doc_id, text_key (hash of the text), item_id, share (of the question's windows found in the
     document), n_replaced (names, numbers and units that differ) and consistent (share of values that were
-    replaced alike everywhere). A question shorter than a window, an empty or a NULL text matches nothing;
-    repeated documents each match.
+    replaced alike everywhere). If a document holds a question several times, each occurrence is judged alone and
+    the fullest and closest one is returned. A question shorter than a window, an empty or a NULL text matches
+    nothing; repeated documents each match.
     """
     asked = template_windows(benchmark, "item_id", size)
-    asked = materialize(asked.select(F.col("id").alias("item_id"), "window", F.col("terms").alias("asked"), "kinds").dropDuplicates(["item_id", "window"]), "questions")
+    asked = materialize(asked.select(F.col("id").alias("item_id"), "window", F.col("at").alias("asked_at"), F.col("terms").alias("asked"), "kinds").dropDuplicates(["item_id", "window"]), "questions")
     # The map has a fixed size, whatever the benchmark's.
     slots = asked.select(F.shiftrightunsigned("window", 42).cast("int").alias("slot")).distinct().toArrow()["slot"].to_numpy()
     wanted = np.zeros(SLOTS, dtype=bool)
     wanted[slots] = True
-    found = template_windows(docs, "doc_id", size, wanted).select("id", "text_key", "window", "terms")
-    hits = materialize(found.join(asked, "window"), "window-hits")
-
-    key = ["id", "text_key", "item_id"]
-    counts = asked.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_windows"))
+    found = template_windows(docs, "doc_id", size, wanted).select("id", "text_key", "window", "at", "terms")
+    counts = asked.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_windows"), (F.max("asked_at") - F.min("asked_at") + size).alias("n_terms"))
+    counts = materialize(counts, "question-sizes")
+    # Windows of one occurrence are about as far into the document as into the question, plus where it begins. Sections of
+    # a quarter of the question, taken in twos that overlap, keep them together and other occurrences apart. The section
+    # NULL is the whole document, for a question with other text in between.
+    section = F.floor((F.col("at") - F.col("asked_at")) / F.greatest(F.floor(F.col("n_terms") / 4), F.lit(1)))
+    hits = materialize(found.join(asked, "window").join(counts.select("item_id", "n_terms"), "item_id").withColumn("section", section).drop("at", "asked_at", "n_terms"), "window-hits")
+    hits = hits.withColumn("section", F.explode(F.array(F.col("section"), F.col("section") + 1, F.lit(None).cast("long"))))
+
+    key = ["id", "text_key", "item_id", "section"]
     shares = hits.groupBy(key).agg(F.countDistinct("window").alias("n_found")).join(counts, "item_id")
     pairs = F.filter(F.arrays_zip("kinds", "asked", "terms"), lambda x: x["kinds"] != LITERAL)
     values = hits.select(*key, F.explode(pairs).alias("slot")).groupBy(*key, "slot.asked").agg(F.countDistinct("slot.terms").alias("n"), F.max(F.col("slot.terms") != F.col("slot.asked")).alias("differs"))
     slots = values.groupBy(key).agg(F.avg((F.col("n") == 1).cast("int")).alias("consistent"), F.sum(F.col("differs").cast("long")).alias("n_replaced"))
     same = [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in key]
-    joined = shares.alias("l").join(slots.alias("r"), same[0] & same[1] & same[2], "left")
+    joined = shares.alias("l").join(slots.alias("r"), same[0] & same[1] & same[2] & same[3], "left")
     result = joined.select(
         F.col("l.id").alias("doc_id"), "l.text_key", "l.item_id", (F.col("n_found") / F.col("n_windows")).alias("share"),
         F.coalesce("n_replaced", F.lit(0)).cast("long").alias("n_replaced"), F.coalesce("consistent", F.lit(1.0)).alias("consistent"),
     )
-    return result.where((F.col("share") >= least_share) & (F.col("consistent") >= least_consistent))
+    held = result.where((F.col("share") >= least_share) & (F.col("consistent") >= least_consistent))
+    best = held.groupBy("doc_id", "text_key", "item_id").agg(F.max(F.struct("share", (-F.col("n_replaced")).alias("n_kept"), "consistent")).alias("best"))
+    return best.select("doc_id", "text_key", "item_id", "best.share", (-F.col("best.n_kept")).alias("n_replaced"), "best.consistent")
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -28,6 +28,14 @@ def test_finds_questions_with_other_parameters(spark, docs_of):
     assert found[2, 1].n_replaced >= 4 and found[2, 1].consistent == 1
 
 
+def test_finds_each_of_several_variants(spark, docs_of):
+    """An exact copy counts, whatever other names the same exercise has elsewhere in the document."""
+    variants = [QUESTION.replace("Anna", a).replace("Bert", b).replace(" 12 ", c) for a, b, c in (("Maria", "Chen", " 40 "), ("Anna", "Bert", " 12 "), ("Olga", "Ivan", " 7 "))]
+    found = _found(spark, docs_of, [(1, "\n".join(variants)), (2, "\n".join(variants[::2]))])
+    assert set(found) == {(1, 1), (2, 1)}
+    assert found[1, 1].n_replaced == 0 and found[2, 1].n_replaced > 0 and found[1, 1].share == found[2, 1].share == 1
+
+
 def test_removal_keeps_clean_rows_whole(spark, docs_of):
     docs = docs_of([(1, QUESTION), (2, "clean text"), (2, "clean text"), (3, None), (None, "")])
     benchmark = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
