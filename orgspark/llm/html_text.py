@@ -34,6 +34,10 @@ ASIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr masthead menu modal nav "
     "navbar navigation newsletter notice notices popup promo promotion related replies reply respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Of these, the ones for what readers write, which can be longer than the article.
+REPLY_WORDS = frozenset("comment comments disqus replies reply respond".split())
+# Parts of a name such as no-sidebar or comments-open, which tells how a page is set up and not what an element holds.
+_WITH, _STATE = frozenset("has no with without".split()), frozenset("open opened closed enabled disabled".split())
 # Elements that an opening tag of the same kind closes, and how far out that reaches.
 CLOSES = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table"), "option": ("select",)}
 # Elements that belong to the article beside them unless more than this share of their text is in links.
@@ -46,6 +50,7 @@ class Node:
     tag: str
     parent: int
     aside: bool
+    words: frozenset[str] = frozenset()
     points: float = 0.0
     chars: int = 0
     linked: int = 0
@@ -60,6 +65,19 @@ class Page:
     links: list[str] = field(default_factory=list)
 
 
+def _aside_words(attributes: str) -> frozenset[str]:
+    """The words in class, id and role that speak of an element outside the article."""
+    found = set()
+    for name in " ".join(x.strip("\"'") for x in _NAMED.findall(attributes)).split():
+        parts = [w.lower() for w in _PART.split(name) if w]
+        for word, after in zip(parts, [*parts[1:], ""]):
+            if word in _WITH:
+                break
+            if word in ASIDE_WORDS and after not in _STATE:
+                found.add(word)
+    return frozenset(found)
+
+
 def parse(source: str) -> Page:
     """Reads markup as browsers do in the main: unclosed and misplaced tags are tolerated."""
     page, open_, parts = Page(), [0], []
@@ -119,10 +137,9 @@ def parse(source: str) -> Page:
                 if tag not in INLINE and (name not in CLOSES or tag in CLOSES[name]):
                     break
         above = page.nodes[open_[-1]]
-        words = {w.lower() for x in _NAMED.findall(attributes) for w in _PART.split(x)} if attributes else set()
         inside = any(page.nodes[i].tag in ("article", "main") for i in open_)
-        aside = above.aside or name in ASIDE or name == "header" and not inside or bool(words & ASIDE_WORDS) and name not in ("html", "body", "article", "main")
-        page.nodes.append(Node(name, open_[-1], aside))
+        aside = above.aside or name in ASIDE or name == "header" and not inside
+        page.nodes.append(Node(name, open_[-1], aside, _aside_words(attributes) if attributes else frozenset()))
         open_.append(len(page.nodes) - 1)
     if not hidden:
         text(source[at:])
@@ -130,6 +147,31 @@ def parse(source: str) -> Page:
     return page
 
 
+def _mark_named(page: Page) -> None:
+    """Sets aside what the words in class, id or role say, but no element around the article itself.
+
+    That is one that holds the page's first article or main element or, on a page without any, most of the text in
+    paragraphs.
+    """
+    nodes = page.nodes
+    around, i = set(), next((i for i, n in enumerate(nodes) if n.tag in ("article", "main") and not n.aside and not n.words), 0)
+    if i:
+        while i >= 0:
+            around.add(i)
+            i = nodes[i].parent
+    elif any(n.words for n in nodes):
+        chars = [0] * len(nodes)
+        for owner, block in page.blocks:
+            if nodes[owner].tag == "p" and not nodes[owner].aside:
+                chars[owner] += len(block)
+        for i in range(len(nodes) - 1, 0, -1):
+            chars[nodes[i].parent] += chars[i]
+        around = {i for i, n in enumerate(nodes) if 2 * chars[i] > chars[0] and n.tag != "p" and not n.words & REPLY_WORDS}
+    for i, n in enumerate(nodes[1:], 1):
+        named = n.words and i not in around and n.tag not in ("html", "body", "article", "main")
+        n.aside = n.aside or nodes[n.parent].aside or bool(named)
+
+
 def _enclosing(nodes: list[Node], i: int, tag: str) -> int:
     """The outermost element ``tag`` that is ``i`` or holds it, or 0."""
     found = 0
@@ -141,6 +183,7 @@ def _enclosing(nodes: list[Node], i: int, tag: str) -> int:
 def main_text(source: str | None) -> str:
     """The article of a page, blocks parted by an empty line; empty if the page holds no text outside its surroundings."""
     page = parse(source or "")
+    _mark_named(page)
     nodes = page.nodes
     for owner, block in page.blocks:
         node = nodes[owner]

@@ -21,6 +21,11 @@ LONG = "This sentence, which has a few commas, is long enough to count as a part
         (f"<div><p>{LONG}</p></div><div class='cookie-notice'>We use cookies, lots, of, them</div>", LONG),
         (f"<article><h1>Title</h1><p>{LONG}</p><div class=body>{f'<p>{LONG}</p>' * 10}</div></article>", "\n\n".join(["Title", *[LONG] * 11])),
         (f"<div><h1>Title</h1><section><p>Short.</p></section><section>{f'<p>{LONG}</p>' * 10}</section><ul><li><a href=x>Next</a></ul></div>", "\n\n".join(["Title", "Short.", *[LONG] * 10])),
+        (f"<div class='content has-sidebar'><article><p>{LONG}</p></article></div>", LONG),
+        (f"<div class='page no-sidebar'><p>{LONG}</p></div><div class='post comments-open'><p>Short.</p></div>", LONG),
+        (f"<div class='layout menu'><div class=sidebar><p>Buy</p></div><main class='with-menu'><p>{LONG}</p></main></div>", LONG),
+        (f"<div id=social><div><p>{LONG}</p><p>{LONG}</p></div><div class=promo><p>Buy</p></div></div>", f"{LONG}\n\n{LONG}"),
+        (f"<div><p>{LONG}</p></div><div class=comments><p>{LONG}</p><p>{LONG}</p></div>", LONG),
         (f'<article><p title="a > b">{LONG}</p><p title="open>{LONG}</p></article>', f"{LONG}\n\n{LONG}"),
     ],
 )
