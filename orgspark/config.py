@@ -100,16 +100,31 @@ class DirectoryNames:
     mobile_type: str = "Mobile"
     # Visibility class (facet, code) of the phones listed in the directory.
     phone_visibility: tuple[str, str] = ("visibility", "V1")
+    # Visibility class (facet, code) of contacts that anyone may see.
+    public_visibility: tuple[str, str] = ("visibility", "V2")
+    # Country code left out when phone numbers are compared.
+    country_code: str = "+45"
     # Manager level titles and their rank; other titles have no rank.
     level_ranks: tuple[tuple[str, int], ...] = (("Director", 1), ("Head", 2), ("Manager", 3))
 
 
+@dataclass(frozen=True)
+class HistoryConfig:
+    """Days of the extracts that are compared with each other."""
+
+    # Day of the earlier extract of engagements.
+    earlier: dt.date = dt.date(2025, 9, 1)
+    # Day of the current extracts. Until the day before, it is known what happened.
+    current: dt.date = dt.date(2026, 3, 2)
+
+
 @dataclass(frozen=True)
 class OrgConfig:
     scope: ScopeConfig = field(default_factory=ScopeConfig)
     audit: AuditConfig = field(default_factory=AuditConfig)
     directory: DirectoryConfig = field(default_factory=DirectoryConfig)
     people: DirectoryNames = field(default_factory=DirectoryNames)
+    history: HistoryConfig = field(default_factory=HistoryConfig)
 
 
 SNAPSHOT = OrgConfig()
@@ -125,6 +140,8 @@ def with_settings(cfg: OrgConfig, settings: dict[str, dict[str, Any]]) -> OrgCon
         values = {k: _frozen(v) for k, v in values.items()}
         if isinstance(as_of := values.get("as_of"), str):
             values["as_of"] = dt.datetime.fromisoformat(as_of if len(as_of) > 10 else f"{as_of}T12:00:00")
+        if section == "history":
+            values = {k: dt.date.fromisoformat(v) if isinstance(v, str) else v for k, v in values.items()}
         sections[section] = replace(getattr(cfg, section), **values)
     return replace(cfg, **sections)
 

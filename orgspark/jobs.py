@@ -16,18 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgspark.config import SNAPSHOT, OrgConfig
+from orgspark.functions.columns import class_ids
+from orgspark.operators import versions as V
 from orgspark.plans import audit as A
 from orgspark.plans import changes as C
 from orgspark.plans import exports as E
 from orgspark.plans import directory as R
+from orgspark.plans import duplicates as D
+from orgspark.plans import managers as M
 from orgspark.plans import people as P
+from orgspark.plans import staffing as T
 from orgspark.plans import units as U
 from orgspark.session import scratch_scope, track, work_path
 from orgspark.sinks import formats as X
 from orgspark.sources import ingest as I
 from orgspark.sources.query_file import bundled_query, run_sql
-from orgspark.sources.tables import SCHEMAS, Tables, table_path
+from orgspark.sources.tables import SCHEMAS, Tables, partition_values, table_path
 from orgspark.streaming import history as S
+from orgspark.streaming import problems as O
 
 # ---------------------------------------------------------------- unit trees
 
@@ -163,6 +169,82 @@ def staff_directory_nested(spark: SparkSession, root: str, cfg: OrgConfig = SNAP
     return P.nest_directory(staff_directory_rows(spark, root, cfg))
 
 
+# ---------------------------------------------------------------- managers above people and over time
+
+
+def reporting_lines(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Each employee's line of managers: its length, its top, and whether it runs in a circle."""
+    t = Tables(spark, root)
+    return M.reporting_lines(t.engagements, t.org_units, t.manager_roles)
+
+
+def vacant_unit_managers(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Units whose appraisal-responsible manager roles are all vacant, and since when."""
+    t = Tables(spark, root)
+    duty = class_ids(t.classes, *cfg.audit.responsibility)
+    return M.vacant_units(t.manager_roles, t.manager_duties.join(duty, "class_id", "left_semi"), t.manager_role_periods, t.org_units, cfg.history.current)
+
+
+def unit_manager_gaps(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Periods in which a unit had no manager, between or after its recorded ones."""
+    return M.manager_gaps(Tables(spark, root).manager_role_periods, cfg.history.current)
+
+
+def engagement_start_manager(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """For each engagement, the nearest manager on the day it started."""
+    t = Tables(spark, root)
+    return M.start_managers(t.engagements, t.org_units, t.manager_role_periods)
+
+
+def duplicate_persons(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Groups of people probably registered more than once, for HR to check and merge."""
+    t = Tables(spark, root)
+    return D.duplicate_persons(t.persons, t.addresses, cfg.people)
+
+
+# ---------------------------------------------------------------- changes between extracts
+
+
+def engagement_history_update(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT, store: str | None = None) -> DataFrame:
+    """Brings the stored history of engagements up to date with the current extract and returns all versions.
+
+    ``store`` holds the history from one extract to the next; an empty one begins with the earlier extract. Repeating
+    an update with the same extract changes nothing.
+    """
+    t = Tables(spark, root)
+    store = store or work_path(spark, "engagement_history")
+    if not partition_values(spark, f"{store}/open", "day"):
+        V.update_versions(t.engagements_earlier, store, cfg.history.earlier)
+    V.update_versions(t.engagements, store, cfg.history.current)
+    return V.read_versions(spark, store, SCHEMAS["engagements"])
+
+
+def engagement_turnover(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
+    """Engagements started, ended and moved between the two extracts, per unit with everything below it."""
+    t = Tables(spark, root)
+    return T.engagement_turnover(t.org_units, t.engagements_earlier, t.engagements)
+
+
+def staff_directory_changes(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT, out: str | None = None) -> DataFrame:
+    """Writes what changed in the staff directory between the two extracts as JSON, one document per person, and returns it read back.
+
+    The directory is only built for people whose engagements changed.
+    """
+    t = Tables(spark, root)
+    out = out or work_path(spark, "directory_changes")
+    with scratch_scope(spark):
+        people = _stage(spark, T.changed_staff(t.engagements_earlier, t.engagements, cfg.people), "changed_staff")
+
+        def directory(engagements: DataFrame) -> DataFrame:
+            tables = [rows.join(people, "person_id", "left_semi") for rows in (t.persons, engagements)]
+            roles, addresses = t.manager_roles, t.addresses
+            return P.nest_directory(P.staff_directory_rows(*tables, t.org_units, roles, addresses, t.classes, cfg.people, cfg.scope))
+
+        changes = T.directory_changes(directory(t.engagements_earlier), directory(t.engagements))
+        X.write_nested_json(changes, out, ["engagements"])
+    return X.read_json(spark, out, changes.schema)
+
+
 # ---------------------------------------------------------------- manager audit
 
 
@@ -252,6 +334,11 @@ def audit_rule_matrix(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT)
 
 def manager_audit(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
     """The full manager registration audit, sorted by rule and name."""
+    return A.in_report_order(_findings(spark, root, cfg), cfg.audit)
+
+
+def _findings(spark: SparkSession, root: str, cfg: OrgConfig) -> DataFrame:
+    """The rows of the full audit in any order, for jobs that store or compare them."""
     t = Tables(spark, root)
     return A.manager_audit(
         _responsible(t, cfg), t.engagements, t.org_units, t.manager_roles, t.persons, t.classes, cfg.audit
@@ -260,7 +347,7 @@ def manager_audit(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) ->
 
 def finding_links(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
     """Audit findings with links to the person's and the unit's page."""
-    return A.finding_links(manager_audit(spark, root, cfg), cfg.audit)
+    return A.finding_links(_findings(spark, root, cfg), cfg.audit)
 
 
 # ---------------------------------------------------------------- directory reconciliation
@@ -407,7 +494,7 @@ _AUDIT_INPUTS = ["manager_roles", "manager_duties", "persons", "org_units", "eng
 
 def findings_flag_new(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT) -> DataFrame:
     """Each current finding, marked when its person was not listed in the previous stored run."""
-    return C.findings_flag_new(manager_audit(spark, root, cfg), Tables(spark, root).finding_runs, cfg.audit)
+    return C.findings_flag_new(_findings(spark, root, cfg), Tables(spark, root).finding_runs, cfg.audit)
 
 
 def audit_alert_outbox(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT, out: str | None = None) -> DataFrame:
@@ -427,7 +514,7 @@ def audit_snapshot_advance(spark: SparkSession, root: str, cfg: OrgConfig = SNAP
     if store is None:
         store = work_path(spark, "finding_store")
         C.seed_store(t.finding_runs, store)
-    C.advance_snapshot(C.snapshot_rows(manager_audit(spark, root, cfg), cfg.audit), store, cfg.audit)
+    C.advance_snapshot(C.snapshot_rows(_findings(spark, root, cfg), cfg.audit), store, cfg.audit)
     return C.stored_run(spark, store, cfg.audit)
 
 
@@ -455,8 +542,8 @@ def manager_audit_daily(
     if not _exists(spark, store):
         C.seed_store(t.finding_runs, store)
     with scratch_scope(spark):
-        audit = _stage(spark, manager_audit(spark, root, cfg), "audit")
-        flagged = C.findings_flag_new(audit, C.read_store(spark, store), cfg.audit)
+        audit = _stage(spark, _findings(spark, root, cfg), "audit")
+        flagged = C.findings_flag_new(audit, C.previous_run(spark, store, cfg.audit), cfg.audit)
         flagged.write.mode("overwrite").parquet(f"{out}/flagged")
         flagged = spark.read.schema(flagged.schema).parquet(f"{out}/flagged")
         alert = C.alert_rows(flagged)
@@ -521,6 +608,17 @@ def staff_directory_export(spark: SparkSession, root: str, cfg: OrgConfig = SNAP
     return X.read_json(spark, f"{out}/json", nested.schema)
 
 
+def unit_directory_export(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT, out: str | None = None) -> DataFrame:
+    """Writes the organisation's units with managers, public contacts and committees as nested JSON and returns it read back."""
+    t = Tables(spark, root)
+    out = out or work_path(spark, "unit_directory")
+    with scratch_scope(spark):
+        inheritance = U.committee_inheritance(t.org_units, t.unit_links, cfg.scope)
+        units = U.unit_directory(t.org_units, t.manager_roles, t.persons, t.addresses, t.classes, inheritance, cfg.people, cfg.scope)
+        X.write_nested_json(units, out, ["managers", "contacts", "committee_ids"])
+    return X.read_json(spark, out, units.schema)
+
+
 def export_round_trip(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT, out: str | None = None) -> DataFrame:
     """Checks that every export format returns the rows it was given, an empty table included."""
     flat = _stage(spark, staff_directory_rows(spark, root, cfg), "directory_rows")
@@ -570,10 +668,25 @@ def audit_history_stream(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSH
     with the same folder resumes from the checkpoint.
     """
     state = state or work_path(spark, "audit_history")
+    folder, glob = _finding_files(spark, root)
+    return S.audit_history(spark, folder, f"{state}/counts", f"{state}/checkpoint", glob=glob)
+
+
+def finding_changes_stream(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT, state: str | None = None) -> DataFrame:
+    """Streams the stored findings and reports when each registration problem opened and when it was closed.
+
+    ``state`` holds the stream's checkpoint, the listed problems and the events; running again resumes from there.
+    """
+    state = state or work_path(spark, "finding_changes")
+    folder, glob = _finding_files(spark, root)
+    O.follow(S.finding_stream(spark, folder, glob), state, f"{state}/checkpoint")
+    return O.read_events(spark, state)
+
+
+def _finding_files(spark: SparkSession, root: str) -> tuple[str, str]:
+    """Folder and file pattern of the stored findings, which are one file or a folder of part files."""
     source = table_path(root, "finding_runs")
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(source)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
     if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
-        # The extract is a folder of part files: stream the folder.
-        return S.audit_history(spark, source, f"{state}/counts", f"{state}/checkpoint")
-    return S.audit_history(spark, root, f"{state}/counts", f"{state}/checkpoint", glob="finding_runs.parquet")
+        return source, "*.parquet"
+    return root, "finding_runs.parquet"

@@ -188,14 +188,15 @@ def node_status(closure: Closure) -> DataFrame:
     return rooted.unionByName(cycles).unionByName(orphans)
 
 
-def climb(nodes: DataFrame, merge: Callable[[int], dict[str, Column]]) -> DataFrame:
+def climb(nodes: DataFrame, merge: Callable[[int], dict[str, Column]], keep_hop: bool = False) -> DataFrame:
     """Gathers facts about each node's chain of parents with one row per node, doubling the reach in each step.
 
     ``nodes`` holds node, parent and facts about the node alone. ``merge(span)`` says how a node's facts, which
     cover the ``span`` nearest places of its chain (its own included), join those of the node ``span`` steps up,
     named ``far_<fact>``. Returns node and the facts about the whole chain, which ends at a NULL or missing parent;
     the chain of a node that leads into a cycle goes round it at least once. Repeated rows of a node count once,
-    and of several parents the least is followed.
+    and of several parents the least is followed. With ``keep_hop``, the column hop holds a node of that cycle, and every
+    node of a cycle is the hop of one; it is NULL where the chain ends.
     """
     facts = [c for c in nodes.columns if c not in ("node", "parent")]
     once = nodes.where(F.col("node").isNotNull()).groupBy("node").agg(F.min_by(F.struct("parent", *facts), F.struct(F.col("parent").isNull(), "parent")).alias("row"))
@@ -212,7 +213,7 @@ def climb(nodes: DataFrame, merge: Callable[[int], dict[str, Column]]) -> DataFr
         before = seen["alive"]
         state, seen = materialize_counted(state.join(far, "hop", "left").select("node", F.col("far_hop").alias("hop"), *merged), "climb", alive)
         span *= 2
-    return state.drop("hop")
+    return state if keep_hop else state.drop("hop")
 
 
 def inherit_down(

@@ -220,7 +220,7 @@ def manager_audit(
 
     A bag: repeated rows are part of the answer. Every row carries the legal
     name of its person, the ``\\..\\parent\\unit`` label of its unit, and the
-    employee number and end date of its engagement. Sorted by rule, then name.
+    employee number and end date of its engagement.
     """
     frame = audit_frame(responsible, engagements, units, roles, classes, cfg)
     findings = audit_role_findings(frame).select(
@@ -253,10 +253,14 @@ def manager_audit(
         rows.join(names, "person_id", "left")
         .join(labels, "unit_id", "left")
         .select(*AUDIT_COLUMNS)
-        .orderBy(F.col("rule").asc_nulls_first(), _name_key(cfg).asc_nulls_first())
     )
 
 
+def in_report_order(audit: DataFrame, cfg: AuditConfig) -> DataFrame:
+    """Audit rows by rule, then name."""
+    return audit.orderBy(F.col("rule").asc_nulls_first(), _name_key(cfg).asc_nulls_first())
+
+
 def _name_key(cfg: AuditConfig) -> Column:
     """The name as sorted in reports: by code point, or under the configured collation."""
     return F.collate(F.col("name"), cfg.name_collation) if cfg.name_collation else F.col("name")

@@ -17,7 +17,7 @@ from orgspark.functions.columns import moment
 from orgspark.operators.changes import any_flagged, flag_new, latest_run
 from orgspark.operators.rows import filter_by_keys
 from orgspark.sinks.formats import write_html_table
-from orgspark.sources.tables import schema
+from orgspark.sources.tables import partition_values, schema
 
 SNAPSHOT_COLUMNS = [
     "run_at",
@@ -87,6 +87,19 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(schema("finding_runs").add("run_id", "string")).parquet(store)
 
 
+def previous_run(spark: SparkSession, store: str, cfg: AuditConfig) -> DataFrame:
+    """The latest stored run before ``as_of`` of which rows were delivered by then.
+
+    Only that run's partition is read, as a rule; an earlier one only if nothing of a later one had arrived.
+    """
+    stored = read_store(spark, store)
+    for run in reversed(partition_values(spark, store, "run_id")):
+        rows = stored.where((F.col("run_id") == run) & (F.col("loaded_at") <= moment(cfg.as_of))).drop("run_id")
+        if run < run_id(cfg.as_of) and not rows.isEmpty():
+            return rows
+    return stored.limit(0)
+
+
 def stored_run(spark: SparkSession, store: str, cfg: AuditConfig) -> DataFrame:
     """The stored rows of the run at ``as_of`` (partition pruning reads only that run)."""
     return read_store(spark, store).where(F.col("run_id") == run_id(cfg.as_of)).select(*SNAPSHOT_COLUMNS)

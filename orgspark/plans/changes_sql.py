@@ -132,3 +132,14 @@ FROM engagements e JOIN org_units u ON u.unit_id = e.unit_id
 WHERE e.type_title = 'Monthly' AND starts_with(u.path, 'Northvale Municipality')
 GROUP BY u.unit_id, u.name, u.path
 """
+
+FINDING_CHANGES_STREAM_SQL = """
+WITH runs AS (SELECT run_at, lead(run_at) OVER (ORDER BY run_at) AS next, lag(run_at) OVER (ORDER BY run_at) AS prev FROM (SELECT DISTINCT run_at FROM finding_runs)),
+listed AS (SELECT DISTINCT run_at, rule, manager_id, person_id FROM finding_runs)
+SELECT l.run_at, l.rule, l.manager_id, l.person_id, 'opened' AS event FROM listed l JOIN runs r USING (run_at)
+WHERE NOT EXISTS (FROM listed b WHERE b.run_at = r.prev AND b.rule = l.rule AND b.manager_id IS NOT DISTINCT FROM l.manager_id AND b.person_id IS NOT DISTINCT FROM l.person_id)
+UNION ALL
+SELECT r.next, l.rule, l.manager_id, l.person_id, 'closed' FROM listed l JOIN runs r USING (run_at)
+WHERE r.next IS NOT NULL
+  AND NOT EXISTS (FROM listed b WHERE b.run_at = r.next AND b.rule = l.rule AND b.manager_id IS NOT DISTINCT FROM l.manager_id AND b.person_id IS NOT DISTINCT FROM l.person_id)
+"""

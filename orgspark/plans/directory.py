@@ -8,10 +8,9 @@ auditable step. Every plan is a set of joins on lower-cased DNs:
 * ``plan_creates``: missing containers on the way to the targets, parents first;
 * ``plan_prunes``: containers left empty after the moves, deepest first.
 
-Work that is the same for many accounts (all accounts of one unit share an
-organisation path, and most share a few containers) is done once per distinct
-path or DN before it is joined back, which keeps hot units from turning into
-hot tasks.
+All accounts of one unit share an organisation path. An account's target is worked
+out from its own row, so accounts never travel by their path; they only meet the
+containers, whose names are written first, so that a crowded one can be split.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from orgspark.config import DirectoryConfig
 from orgspark.functions import dn as D
 from orgspark.functions.columns import blank_to_null
+from orgspark.session import materialize
 
 MOVE_ACTIONS = ("move_inactive", "move", "create_and_move")
 
@@ -41,13 +41,9 @@ def sanitized_paths(accounts: DataFrame) -> DataFrame:
 
 
 def target_dns(accounts: DataFrame, cfg: DirectoryConfig) -> DataFrame:
-    """The container each account with a path belongs in: its folded path as a DN under the root.
-
-    The DN is computed once per distinct path and joined back.
-    """
+    """The container each account with a path belongs in: its folded path as a DN under the root."""
     with_path = accounts.where(F.col("org_path").isNotNull() & (F.col("org_path") != ""))
-    per_path = sanitized_paths(accounts).select("org_path", D.path_to_dn("folded", cfg.root).alias("target_dn"))
-    return with_path.select("account_id", "org_path").join(per_path, "org_path").select("account_id", "org_path", "target_dn")
+    return with_path.select("account_id", "org_path", D.path_to_dn(D.fold_name("org_path"), cfg.root).alias("target_dn"))
 
 
 def container_parents(containers: DataFrame) -> DataFrame:
@@ -70,11 +66,11 @@ def plan_moves(accounts: DataFrame, containers: DataFrame, cfg: DirectoryConfig,
     Existence is judged on the snapshot before any change.
     """
     scoped = accounts_in_scope(accounts, cfg, username)
-    per_path = sanitized_paths(scoped).select("org_path", D.path_to_dn("folded", cfg.root).alias("target"))
-    existing = containers.select(F.lower("dn").alias("target_key")).distinct().withColumn("exists", F.lit(True))
+    existing = materialize(containers.select(F.lower("dn").alias("target_key")).distinct(), "container-names").withColumn("exists", F.lit(True))
+    target = F.when(blank_to_null("org_path").isNotNull(), D.path_to_dn(D.fold_name("org_path"), cfg.root))
     rows = (
         scoped.withColumn("container", D.parent_dn("dn"))
-        .join(per_path, "org_path", "left")
+        .withColumn("target", target)
         .withColumn("target_key", F.lower("target"))
         .join(existing, "target_key", "left")
     )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orgspark.config import ScopeConfig
+from orgspark.config import DirectoryNames, ScopeConfig
+from orgspark.functions.columns import class_ids, preferred_name
 from orgspark.operators import hierarchy as H
 
 
@@ -167,3 +168,23 @@ def unit_headcount_rollup(units: DataFrame, engagements: DataFrame) -> DataFrame
             F.coalesce("total_persons", F.lit(0)).cast("bigint").alias("total_persons"),
         )
     )
+
+
+def unit_directory(
+    units: DataFrame, roles: DataFrame, persons: DataFrame, addresses: DataFrame, classes: DataFrame, inheritance: DataFrame, names: DirectoryNames, scope: ScopeConfig
+) -> DataFrame:
+    """The organisation's units, each with its managers, its public contacts and its staff committees as lists.
+
+    Managers are ordered by role id and contacts by address id; vacant roles and empty contacts are left out.
+    """
+    named = persons.select("person_id", preferred_name("preferred_given", "given").alias("given"), preferred_name("preferred_family", "family").alias("family"))
+    held = roles.select("manager_id", "person_id", "unit_id", "level_title").join(named, "person_id")
+    managers = held.groupBy("unit_id").agg(F.sort_array(F.collect_list(F.struct("manager_id", "given", "family", "level_title"))).alias("managers"))
+    public = addresses.where(F.col("unit_id").isNotNull() & (F.col("value") != "")).join(class_ids(classes, *names.public_visibility, alias="visibility_id"), "visibility_id", "left_semi")
+    listed = public.groupBy("unit_id").agg(F.sort_array(F.collect_list(F.struct("address_id", "type_title", "value"))).alias("contacts"))
+    committees = inheritance.where("committee_id IS NOT NULL").groupBy("unit_id").agg(F.sort_array(F.collect_set("committee_id")).alias("committee_ids"))
+    shown = F.transform("contacts", lambda c: F.struct(c["type_title"].alias("type_title"), c["value"].alias("value")))
+    rows = units.where(F.col("path").startswith(scope.prefix)).select("unit_id", "parent_id", "name", "path")
+    rows = rows.join(managers, "unit_id", "left").join(listed, "unit_id", "left").join(committees, "unit_id", "left")
+    lists = {"managers": F.col("managers"), "contacts": shown, "committee_ids": F.col("committee_ids")}
+    return rows.select("unit_id", "parent_id", "name", "path", *[F.coalesce(c, F.array()).alias(k) for k, c in lists.items()])

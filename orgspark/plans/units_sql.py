@@ -125,3 +125,24 @@ WHERE starts_with(path, 'Joint Committees') AND parent_id IS NOT NULL
     WHERE unit1_id IN (SELECT unit_id FROM org_units WHERE starts_with(path, 'Northvale Municipality'))
        OR unit2_id IN (SELECT unit_id FROM org_units WHERE starts_with(path, 'Northvale Municipality')))
 """
+
+UNIT_DIRECTORY_EXPORT_SQL = f"""
+WITH RECURSIVE {_INHERITANCE},
+managers AS (
+  SELECT r.unit_id, list({{'manager_id': r.manager_id,
+         'given': CASE WHEN p.preferred_given IS NULL OR p.preferred_given = '' THEN p.given ELSE p.preferred_given END,
+         'family': CASE WHEN p.preferred_family IS NULL OR p.preferred_family = '' THEN p.family ELSE p.preferred_family END,
+         'level_title': r.level_title}} ORDER BY r.manager_id) AS managers
+  FROM manager_roles r JOIN persons p ON p.person_id = r.person_id GROUP BY r.unit_id),
+contacts AS (
+  SELECT a.unit_id, list({{'type_title': a.type_title, 'value': a.value}} ORDER BY a.address_id) AS contacts
+  FROM addresses a JOIN classes c ON c.class_id = a.visibility_id AND c.facet = 'visibility' AND c.code = 'V2'
+  WHERE a.value <> '' AND a.unit_id IS NOT NULL GROUP BY a.unit_id),
+committees AS (
+  SELECT unit_id, list(DISTINCT committee_id ORDER BY committee_id) AS committee_ids
+  FROM committee_inheritance WHERE committee_id IS NOT NULL GROUP BY unit_id)
+SELECT u.unit_id, u.parent_id, u.name, u.path, coalesce(m.managers, []) AS managers, coalesce(c.contacts, []) AS contacts,
+       coalesce(k.committee_ids, []) AS committee_ids
+FROM org_units u LEFT JOIN managers m USING (unit_id) LEFT JOIN contacts c USING (unit_id) LEFT JOIN committees k USING (unit_id)
+WHERE starts_with(u.path, 'Northvale Municipality')
+"""

@@ -1,4 +1,4 @@
-"""The twelve source extracts and their declared schemas.
+"""The twelve source extracts, two tables that look back, and their declared schemas.
 
 Each extract is one Parquet data set under a common folder, named after the
 table. Reading always applies the declared schema, so a drifting file fails
@@ -37,6 +37,14 @@ SCHEMAS: dict[str, str] = {
     ),
 }
 
+# Tables that tell how things were: an earlier extract of the engagements, and past holders of manager roles.
+EARLIER_SCHEMAS: dict[str, str] = {
+    "engagements_earlier": SCHEMAS["engagements"],
+    "manager_role_periods": (
+        "period_id bigint, manager_id bigint, unit_id bigint, person_id bigint, valid_from string, valid_to string"
+    ),
+}
+
 # Columns each extract promises to fill, and whether its first column is a unique key.
 FILLED: dict[str, tuple[str, ...]] = {
     "classes": ("class_id", "code", "facet", "title"),
@@ -69,7 +77,7 @@ UNIQUE_FIRST: dict[str, bool] = {
 
 
 def schema(name: str) -> StructType:
-    return StructType.fromDDL(SCHEMAS[name])
+    return StructType.fromDDL((SCHEMAS | EARLIER_SCHEMAS)[name])
 
 
 def table_path(root: str, name: str) -> str:
@@ -81,6 +89,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema(name)).parquet(table_path(root, name))
 
 
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values of a stored table's partition column, from the names of its folders; none if there is no such folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return []
+    names = [status.getPath().getName() for status in files.listStatus(path) if status.isDirectory()]
+    return sorted(name.partition("=")[2] for name in names if name.startswith(f"{column}="))
+
+
 class Tables:
     """Lazy access to the extracts under one folder: ``Tables(spark, root).engagements``."""
 
@@ -90,7 +108,7 @@ class Tables:
         self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in SCHEMAS:
+        if name.startswith("_") or name not in SCHEMAS | EARLIER_SCHEMAS:
             raise AttributeError(name)
         if name not in self._frames:
             self._frames[name] = read_table(self.spark, self.root, name)

@@ -14,9 +14,9 @@ def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
 
 def write_tables(spark: SparkSession, folder: str, tables: dict[str, list[dict]], omit: tuple[str, ...] = ()) -> str:
     """Writes each table as ``<folder>/<name>.parquet``; every other extract is written empty, except ``omit``."""
-    from orgspark.sources.tables import SCHEMAS
+    from orgspark.sources.tables import EARLIER_SCHEMAS, SCHEMAS
 
-    for name in SCHEMAS:
+    for name in SCHEMAS | EARLIER_SCHEMAS:
         if name in omit:
             continue
         frame(spark, name, tables.get(name, [])).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")

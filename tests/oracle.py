@@ -8,13 +8,13 @@ import decimal
 import duckdb
 from pyspark.sql import DataFrame
 
-from orgspark.sources.tables import SCHEMAS, table_path
+from orgspark.sources.tables import EARLIER_SCHEMAS, SCHEMAS, table_path
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
+    for name in SCHEMAS | EARLIER_SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(root, name)}')")
     return con
 

@@ -101,5 +101,5 @@ def test_report_can_sort_names_in_danish_order(spark):
     t = tables(spark, roles, [eng(100 + i, 10 + i, None) for i in range(3)])
     cfg = AuditConfig(as_of=CFG.as_of, name_collation="da_CI")
     rows = A.manager_audit(t["responsible"], t["engagements"], t["units"], t["roles"], persons, t["classes"], cfg)
-    names = [r.name for r in rows.where("rule = 'missing_level'").collect()]
+    names = [r.name for r in A.in_report_order(rows, cfg).where("rule = 'missing_level'").collect()]
     assert names == ["Zack B", "Ærø C", "Åse A"]

@@ -10,7 +10,7 @@ import pytest
 
 from oracle import compare
 from orgspark import jobs
-from orgspark.plans import audit_sql, changes_sql, directory_sql, people_sql, units_sql
+from orgspark.plans import audit_sql, changes_sql, directory_sql, managers_sql, people_sql, staffing_sql, units_sql
 
 CASES = {
     "scoped_units": units_sql.SCOPED_UNITS_SQL,
@@ -77,6 +77,15 @@ CASES = {
     "directory_reconciliation": directory_sql.DIRECTORY_RECONCILIATION_SQL,
     "reconcile_one_account": directory_sql.RECONCILE_ONE_ACCOUNT_SQL,
     "stale_containers": directory_sql.STALE_CONTAINERS_SQL,
+    "engagement_history_update": staffing_sql.ENGAGEMENT_HISTORY_UPDATE_SQL,
+    "engagement_turnover": staffing_sql.ENGAGEMENT_TURNOVER_SQL,
+    "staff_directory_changes": staffing_sql.STAFF_DIRECTORY_CHANGES_SQL,
+    "reporting_lines": managers_sql.REPORTING_LINES_SQL,
+    "vacant_unit_managers": managers_sql.VACANT_UNIT_MANAGERS_SQL,
+    "unit_manager_gaps": managers_sql.UNIT_MANAGER_GAPS_SQL,
+    "engagement_start_manager": managers_sql.ENGAGEMENT_START_MANAGER_SQL,
+    "unit_directory_export": units_sql.UNIT_DIRECTORY_EXPORT_SQL,
+    "finding_changes_stream": changes_sql.FINDING_CHANGES_STREAM_SQL,
 }
 
 

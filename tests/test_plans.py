@@ -62,7 +62,7 @@ def eager_splits(spark):
         spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
-@pytest.mark.parametrize("name", ["engagement_nearest_manager", "staff_directory_rows", "manager_span", "engagement_committees"])
+@pytest.mark.parametrize("name", ["engagement_nearest_manager", "staff_directory_rows", "manager_span", "engagement_committees", "engagement_start_manager"])
 def test_crowded_unit_is_split(spark, in_parts, eager_splits, name):
     result = getattr(jobs, name)(spark, in_parts)
     result.collect()
