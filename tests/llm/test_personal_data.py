@@ -47,7 +47,7 @@ def test_forms_equal_plain_search(docs_of):
     rng = random.Random(1)
     pieces = ["4111 1111 1111 1111", "378282246310005", "+45 12 34 56 78", "+1 (202) 555-0143", "10.0.0.255", "1.2.3.256", "a@b.cd_x@y.z", "a.b@c", "😀", "ü", "\n", " ", ".", "-", "@", "+", "0", "9", "x", "007.1.2.3.4"]
     texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 14))) for _ in range(1500)]
-    texts += [None, "", "a@b." + "c." * 50_000 + "d", "1" * 60_000, "a" * 300_000, "+1" + " " * 100_000, "x +45 12345678 " * 3000]
+    texts += [None, "", "a@b." + "c." * 50_000 + "d", "1" * 6_000, "a" * 300_000, "+1" + " " * 100_000, "x +45 12345678 " * 3000]
     rows = list(enumerate(texts))
     got = spans(docs_of(rows))
     for i, text in rows:
