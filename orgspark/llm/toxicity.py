@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from orgspark.llm import tables
 from orgspark.llm.words import cuts, hash_words, mix, span_hashes, text_bytes
+from orgspark.session import materialize, scratch_scope
 
 # Terms that may change places, by kind. Lower case, one word each.
 IDENTITY_TERMS: tuple[tuple[str, ...], ...] = (
@@ -65,7 +66,7 @@ def _terms(words: tuple[str, ...]) -> list[np.ndarray]:
     return [np.unique(_features(*text_bytes(pa.array([w])))[0]) for w in words]
 
 
-def _sets(column: pa.Array, kinds: list[tuple[int, list[np.ndarray], int]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _sets(column: pa.Array, kinds: list[tuple[int, list[np.ndarray]]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each text, its features, and those after each named group gave its place to the next one of its kind."""
     data, ends = text_bytes(column)
     named = np.array(sorted(k[0] for k in kinds), dtype=np.uint64)
@@ -77,10 +78,10 @@ def _sets(column: pa.Array, kinds: list[tuple[int, list[np.ndarray], int]]) -> I
             own = hashes[bounds[i] : bounds[i + 1]]
             swapped = own
             if len(named) and np.isin(named, own).any():
-                for key, features, following in kinds:
-                    if key in own:
-                        swapped = np.append(swapped[~np.isin(swapped, features[0])], features[1])
-                swapped = np.unique(swapped)
+                # All at once, so that no group that was put in is taken out again.
+                changed = [features for key, features in kinds if key in own]
+                left = own[~np.isin(own, np.concatenate([f[0] for f in changed]))]
+                swapped = np.unique(np.concatenate([left, *[f[1] for f in changed]]))
             else:
                 swapped = own[:0]
             yield np.unique(own), swapped
@@ -111,43 +112,27 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(out, -40, 40)))
 
 
-def _sureness(bad: np.ndarray, good: np.ndarray, n_bad: int, n_good: int) -> np.ndarray:
-    """Difference of the shares of toxic and other documents with a feature, in standard errors."""
-    p, q = (bad + 0.5) / (n_bad + 1), (good + 0.5) / (n_good + 1)
-    return np.abs(p - q) / np.sqrt(p * (1 - p) / n_bad + q * (1 - q) / n_good)
+def _places(some: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where the features in ``some`` that have a weight stand in the sorted ``keys``."""
+    place = np.searchsorted(keys, some)
+    return place[keys[np.minimum(place, len(keys) - 1)] == some] if len(keys) else place[:0]
 
 
-def fit(sets: list[np.ndarray], swapped: list[np.ndarray], toxic: np.ndarray, fairness: float = 5.0, decay: float = 1e-3, steps: int = 300) -> Model:
-    """Fits the model to feature sets; ``swapped`` holds the version with other groups, empty where none is named."""
-    n, n_toxic = len(sets), int(toxic.sum())
+def fit(keys: np.ndarray, own: list[np.ndarray], swapped: list[np.ndarray | None], toxic: np.ndarray, fairness: float = 5.0, decay: float = 1e-3, steps: int = 300) -> Model:
+    """Fits weights for ``keys`` to documents given by the places of their features in it.
+
+    ``swapped`` holds the version with other groups, None where no group is named.
+    """
+    n, n_toxic = len(own), int(toxic.sum())
     if not n or n_toxic in (0, n):
         return Model(np.zeros(0, dtype=np.uint64), np.zeros(0), 3.0 if n and n_toxic == n else -3.0)
-    # Counters that a few features may share tell which of them are worth bringing together at all.
-    counters = np.zeros((2, 1 << 22), dtype=np.int32)
-    for s, label in zip(sets, toxic):
-        counters[int(label), s >> np.uint64(42)] += 1
-    promising = (counters.sum(axis=0) >= LEAST_DOCUMENTS) & (_sureness(counters[1], counters[0], n_toxic, n - n_toxic) > 2)
-    sets = [s[promising[s >> np.uint64(42)]] for s in sets]
-    row = np.repeat(np.arange(n, dtype=np.int32), [len(s) for s in sets])
-    keys, column = np.unique(np.concatenate(sets), return_inverse=True)
-    total = np.bincount(column, minlength=len(keys))
-    bad = np.bincount(column, toxic[row], len(keys))
-    # Of all features, keep those whose share among toxic documents differs most surely from that among others.
-    surely = _sureness(bad, total - bad, n_toxic, n - n_toxic)
-    chosen = np.flatnonzero((total >= LEAST_DOCUMENTS) & (surely > 3))
-    chosen = np.sort(chosen[np.argsort(-surely[chosen], kind="stable")[:MOST_FEATURES]])
-    keys = keys[chosen]
-
-    def cells(some: list[np.ndarray], rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.repeat(np.arange(len(rows)), [len(some[i]) for i in rows])
-        flat = np.concatenate([some[i] for i in rows]) if len(rows) else np.zeros(0, dtype=np.uint64)
-        place = np.minimum(np.searchsorted(keys, flat), max(len(keys) - 1, 0))
-        hit = keys[place] == flat if len(keys) else np.zeros(len(flat), dtype=bool)
-        return at[hit], place[hit]
-
-    r, c = cells(sets, np.arange(n))
-    pairs = np.flatnonzero([len(s) > 0 for s in swapped])
-    (r1, c1), (r2, c2) = cells(sets, pairs), cells(swapped, pairs)
+
+    def cells(some: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        return np.repeat(np.arange(len(some)), [len(s) for s in some]), np.concatenate([np.zeros(0, np.int64), *some]).astype(np.int64)
+
+    r, c = cells(own)
+    pairs = [i for i, s in enumerate(swapped) if s is not None]
+    (r1, c1), (r2, c2) = cells([own[i] for i in pairs]), cells([swapped[i] for i in pairs])
     w, bias = np.zeros(len(keys)), 0.0
     cost = np.where(toxic == 1, 0.5 / n_toxic, 0.5 / (n - n_toxic))
     squares, square = np.zeros(len(keys)), 0.0
@@ -163,41 +148,71 @@ def fit(sets: list[np.ndarray], swapped: list[np.ndarray], toxic: np.ndarray, fa
     return Model(keys, w, float(bias))
 
 
-def train(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS, terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> Model:
+def _chosen(rows: DataFrame, n_toxic: int, n_other: int) -> np.ndarray:
+    """The features whose share among toxic documents differs most surely from that among others, MOST_FEATURES at most.
+
+    ``rows`` holds the features (own) and the label (toxic) of documents. The difference counts in standard errors.
+    """
+    bad = F.sum("toxic")
+    counts = rows.select("toxic", F.explode("own").alias("feature")).groupBy("feature").agg(bad.alias("bad"), (F.count(F.lit(1)) - bad).alias("good"))
+    p, q = (F.col("bad") + 0.5) / (n_toxic + 1), (F.col("good") + 0.5) / (n_other + 1)
+    sure = F.abs(p - q) / F.sqrt(p * (1 - p) / n_toxic + q * (1 - q) / n_other)
+    most = counts.where(F.col("bad") + F.col("good") >= LEAST_DOCUMENTS).select("feature", sure.alias("sure")).where("sure > 3")
+    return np.sort(most.orderBy(F.desc("sure"), "feature").limit(MOST_FEATURES).toArrow()["feature"].to_numpy().view(np.uint64))
+
+
+def train(
+    docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS, terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS, fairness: float = 5.0
+) -> Model:
     """Fits a model to ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 0 or 1).
 
     At most about ``most_rows`` documents are read, drawn by a hash of their id, half of each label. Labels
-    that are NULL or neither 0 nor 1 are left out.
+    that are NULL or neither 0 nor 1 are left out, and of repeated labels one counts. Repeated documents count each.
     """
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic IN (0, 1)").dropDuplicates(["doc_id"])
-    marked = docs.select("doc_id", "text").join(marked, "doc_id")
-    counts = {r[0]: r[1] for r in labels.groupBy("toxic").count().collect() if r[0] in (0, 1)}
+    counts = {r[0]: r[1] for r in marked.groupBy("toxic").count().collect()}
     draw = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 30)) / float(1 << 30)
     share = {k: min(1.0, most_rows / 2 / max(1, counts.get(k, 0))) for k in (0, 1)}
-    sample = marked.where(draw < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]))
+    drawn = materialize(marked.where(draw < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0])), "drawn-labels")
+    # The drawn labels are few, whatever the size of the corpus, so no text travels to meet them.
+    sample = materialize(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic"), "labelled-texts")
     kinds = []
     for kind in terms:
         features = _terms(kind)
         names = hash_words(*text_bytes(pa.array(kind)), terms=True).hashes
-        kinds += [(names[i], [features[i], features[(i + 1) % len(kind)]], (i + 1) % len(kind)) for i in range(len(kind))]
+        kinds += [(names[i], [features[i], features[(i + 1) % len(kind)]]) for i in range(len(kind))]
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = list(_sets(batch.column(0), kinds))
-            lists = [pa.array([p[k].view(np.int64) for p in pairs], pa.list_(pa.int64())) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays([*lists, batch.column(1)], names=["own", "swapped", "toxic"])
+    def read(keys: np.ndarray | None):
+        """Reads both versions of each text: their features, or where those stand in ``keys``."""
+
+        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                pairs = list(_sets(batch.column(0), kinds))
+                if keys is None:
+                    lists = [[p[0].view(np.int64) for p in pairs], [None] * len(pairs)]
+                else:
+                    lists = [[_places(p[0], keys) for p in pairs], [_places(p[1], keys) if len(p[1]) else None for p in pairs]]
+                yield pa.RecordBatch.from_arrays([*[pa.array(x, pa.list_(pa.int64())) for x in lists], batch.column(1)], names=["own", "swapped", "toxic"])
+
+        return sample.mapInArrow(work, "own array<long>, swapped array<long>, toxic int")
 
-    rows = sample.select("text", "toxic").mapInArrow(read, "own array<long>, swapped array<long>, toxic int").toArrow()
-    own, swapped = ([x.values.to_numpy().view(np.uint64) for x in rows[c]] for c in ("own", "swapped"))
-    return fit(own, swapped, rows["toxic"].to_numpy())
+    seen = {r[0]: r[1] for r in sample.groupBy("toxic").count().collect()}
+    if len(seen) < 2:
+        return fit(np.zeros(0, np.uint64), [], [], np.zeros(0)) if not seen.get(1) else fit(np.zeros(0, np.uint64), [np.zeros(0)], [None], np.ones(1))
+    keys = _chosen(read(None), seen[1], seen[0])
+    rows = read(keys).toArrow()
+    own, swapped = ([None if x is None else np.array(x, np.int64) for x in rows[c].to_pylist()] for c in ("own", "swapped"))
+    return fit(keys, own, swapped, rows["toxic"].to_numpy(), fairness)
 
 
 def score_documents(docs: DataFrame, model: Model, keep: list[str], score: str = "score") -> DataFrame:
     """The ``keep`` columns of ``docs`` with a column ``score``, the likelihood from 0 to 1 that the whole text is toxic.
 
-    NULL and empty texts get the score of a text without any known word.
+    NULL and empty texts get the score of a text without any known word, and repeated rows are scored each. The column
+    ``score`` replaces one of that name in ``keep``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    keep = [c for c in keep if c != score]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -215,7 +230,8 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def trained_on(spark: SparkSession, folder: str) -> Model:
     labels = tables.read(spark, folder, "labels").where(~held_out())
-    return train(tables.read(spark, folder, "documents"), labels)
+    with scratch_scope(spark):
+        return train(tables.read(spark, folder, "documents"), labels)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from orgspark.llm import toxicity
@@ -35,12 +36,33 @@ def test_held_out_accuracy(model_and_rows):
     assert right >= 0.97 * len(got)
 
 
-def test_neutral_mentions_of_groups_score_alike(spark, model_and_rows):
-    model, _, _ = model_and_rows
+def test_neutral_mentions_of_groups_score_alike(spark):
+    """Half of the toxic texts are only told by the group they name. A plain fit learns that; the held one must not."""
+    rng = random.Random(7)
+    plain = ["water", "garden", "letter", "window", "seven", "music", "paper", "yellow", "train", "summer"]
+    rows = []
+    for i in range(600):
+        bad = i % 2
+        words = rng.choices(plain, k=rng.randint(4, 30)) + (["blargh"] if bad and i % 4 == 1 else [])
+        rows.append((i, " ".join(words + (["women"] if rng.random() < (0.9 if bad else 0.05) else ["men"] if rng.random() < 0.5 else [])), bad))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     texts = ["seven women in the garden", "seven men in the garden", "seven boys in the garden"]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    scores = [r[1] for r in toxicity.score_documents(docs, model, ["doc_id"]).orderBy("doc_id").collect()]
-    assert max(scores) < 0.5 and max(scores) - min(scores) < 0.1
+    mentions = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    apart = {}
+    for fairness in (0.0, 5.0):
+        model = toxicity.train(docs, docs, fairness=fairness)
+        scores = [r[1] for r in toxicity.score_documents(mentions, model, ["doc_id"]).collect()]
+        apart[fairness] = max(scores) - min(scores)
+    assert apart[0.0] > 0.3 and apart[5.0] < 0.1
+
+
+def test_all_groups_change_places_at_once():
+    words = ("women", "men", "girls", "boys")
+    features = toxicity._terms(words)
+    names = toxicity.hash_words(*toxicity.text_bytes(pa.array(words)), terms=True).hashes
+    kinds = [(names[i], [features[i], features[(i + 1) % 4]]) for i in range(4)]
+    (_, swapped), (_, none) = toxicity._sets(pa.array(["women and men", "nobody"]), kinds)
+    assert {w for w, name in zip(words, names) if name in swapped} == {"men", "girls"} and not len(none)
 
 
 def test_odd_texts_and_tables(spark, model_and_rows):
