@@ -26,6 +26,8 @@ _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""",
 _PART = re.compile(r"[^A-Za-z]+|(?<=[a-z])(?=[A-Z])")
 # Elements whose content is not text of the page.
 HIDDEN = frozenset("script style noscript template title textarea iframe object svg math canvas audio video select".split())
+# Of these, the ones in which markup means nothing: only their own closing tag ends them.
+RAW = frozenset("script style textarea title iframe".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements, and words in the class, id or role of elements, that hold no part of an article.
@@ -36,6 +38,13 @@ ASIDE_WORDS = frozenset(
 )
 # Of these, the ones for what readers write, which can be longer than the article.
 REPLY_WORDS = frozenset("comment comments disqus replies reply respond".split())
+# Words that say where such an element stands or what it is made of. Any other word in a name, as in related-work or
+# share-price, speaks of the text itself.
+PLAIN_WORDS = frozenset(
+    "area article articles banner bar block body bottom box btn button buttons col column container content entry footer form head header icon icons inner item items "
+    "left link links list main media message navigation outer overlay page panel panels post posts primary right secondary section side signup site slot sticky story "
+    "stories thread top unit widget widgets wrap wrapper".split()
+)
 # Parts of a name such as no-sidebar or comments-open, which tells how a page is set up and not what an element holds.
 _WITH, _STATE = frozenset("has no with without".split()), frozenset("open opened closed enabled disabled".split())
 # Elements that an opening tag of the same kind closes, and how far out that reaches.
@@ -70,6 +79,8 @@ def _aside_words(attributes: str) -> frozenset[str]:
     found = set()
     for name in " ".join(x.strip("\"'") for x in _NAMED.findall(attributes)).split():
         parts = [w.lower() for w in _PART.split(name) if w]
+        if not all(w in ASIDE_WORDS or w in PLAIN_WORDS or w in _WITH or w in _STATE or len(w) < 3 for w in parts):
+            continue
         for word, after in zip(parts, [*parts[1:], ""]):
             if word in _WITH:
                 break
@@ -81,7 +92,7 @@ def _aside_words(attributes: str) -> frozenset[str]:
 def parse(source: str) -> Page:
     """Reads markup as browsers do in the main: unclosed and misplaced tags are tolerated."""
     page, open_, parts = Page(), [0], []
-    linked, at, hidden = 0, 0, ""
+    linked, at, hidden, place = 0, 0, "", 0
 
     def text(piece: str) -> None:
         nonlocal linked
@@ -101,7 +112,8 @@ def parse(source: str) -> Page:
         parts.clear()
         linked = 0
 
-    for m in _TOKEN.finditer(source):
+    while m := _TOKEN.search(source, place):
+        place = m.end()
         if not hidden:
             text(source[at : m.start()])
         at = m.end()
@@ -113,16 +125,20 @@ def parse(source: str) -> Page:
             continue
         if name == "br":
             text(" ")
-        if name not in INLINE:
+        if name not in INLINE and name not in HIDDEN:
             close_block()
         if m[1] or m[4]:
-            place = next((k for k in range(len(open_) - 1, 0, -1) if page.nodes[open_[k]].tag == name), 0)
-            if place and (name not in INLINE or all(page.nodes[i].tag in INLINE for i in open_[place:])):
-                del open_[place:]
+            level = next((k for k in range(len(open_) - 1, 0, -1) if page.nodes[open_[k]].tag == name), 0)
+            if level and (name not in INLINE or all(page.nodes[i].tag in INLINE for i in open_[level:])):
+                del open_[level:]
             continue
         attributes = m[3] or m[6] or ""
         if name in HIDDEN:
-            hidden = "" if attributes.endswith("/") else name
+            if name in RAW:
+                end = re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I).search(source, place)
+                at = place = end.end() if end else len(source)
+            else:
+                hidden = "" if attributes.endswith("/") else name
             continue
         if name in VOID:
             continue

@@ -26,6 +26,10 @@ LONG = "This sentence, which has a few commas, is long enough to count as a part
         (f"<div class='layout menu'><div class=sidebar><p>Buy</p></div><main class='with-menu'><p>{LONG}</p></main></div>", LONG),
         (f"<div id=social><div><p>{LONG}</p><p>{LONG}</p></div><div class=promo><p>Buy</p></div></div>", f"{LONG}\n\n{LONG}"),
         (f"<div><p>{LONG}</p></div><div class=comments><p>{LONG}</p><p>{LONG}</p></div>", LONG),
+        (f"<article><p>{LONG}</p><script>for(i=0;i<n;i++){{if(a<b)c='<!--'}}</script><p>After.</p></article>", f"{LONG}\n\nAfter."),
+        (f"<title>x <b</title><script>i<n</script><style>a<b{{}}</style><article><p>{LONG}</p></article><script>never <closed", LONG),
+        (f"<article><h2 class=share-price>Price</h2><p class='related-work'>{LONG}</p><section id=social-history><p>Old.</p></section><div class='related-posts'><p>Buy</p></div></article>", f"Price\n\n{LONG}\n\nOld."),
+        ("<article><p>If <math><mi>x</mi><mo>&lt;</mo></math> and <svg><text>no</text></svg> then, yes.</p></article>", "If and then, yes."),
         (f'<article><p title="a > b">{LONG}</p><p title="open>{LONG}</p></article>', f"{LONG}\n\n{LONG}"),
     ],
 )
@@ -33,6 +37,10 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+def test_empty_table(spark):
+    assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
 def test_whole_table(spark):
     rows = [(1, "u", "<p>é, ü</p>", "x"), (1, "u", "<p>é, ü</p>", "x"), (None, None, None, None), (2, "v", "<p>" + "word " * 100000 + "</p>", "y")]
     got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
