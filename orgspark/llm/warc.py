@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import base64
+import contextlib
 import hashlib
 import json
+import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -31,6 +34,23 @@ def split_response(message: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return first, [(k.strip(), v.strip()) for k, _, v in (x.partition(":") for x in lines) if k.strip()], body
 
 
+def decoded_body(headers: list[tuple[str, str]], body: bytes) -> bytes:
+    """The body without its chunks and compression, as far as it can be read; a body that does not keep to its headers stays as it is."""
+    said = {k.lower(): v.lower() for k, v in headers}
+    if "chunked" in said.get("transfer-encoding", ""):
+        parts, rest = [], body
+        while (found := re.match(rb"\s*([0-9A-Fa-f]+)[^\r\n]*\r\n", rest)) and (size := int(found[1], 16)):
+            parts.append(rest[found.end() : found.end() + size])
+            rest = rest[found.end() + size :]
+        body = b"".join(parts) if parts or found else body
+    coding = said.get("content-encoding", "")
+    for bits in {"gzip": (31,), "x-gzip": (31,), "deflate": (15, -15)}.get(coding, ()):
+        unpack = zlib.decompressobj(bits)
+        with contextlib.suppress(zlib.error):
+            return unpack.decompress(body)
+    return body
+
+
 def _charset(headers: list[tuple[str, str]]) -> str:
     kind = next((v for k, v in headers if k.lower() == "content-type"), "")
     name = kind.lower().partition("charset=")[2].split(";")[0].strip(" \"'") or "utf-8"
@@ -44,7 +64,7 @@ def _charset(headers: list[tuple[str, str]]) -> str:
 def derive(record_id: str | None, uri: str | None, date: str | None, message: bytes | None) -> list[dict]:
     """The metadata and the conversion record of one response; both refer to it and to each other by stable ids."""
     status, headers, body = split_response(message or b"")
-    page = parse(body.decode(_charset(headers), "replace"))
+    page = parse(decoded_body(headers, body).decode(_charset(headers), "replace"))
     digest, made = _digest(body), []
     ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {record_id} {digest}')}>" for kind in ("metadata", "conversion")}
     facts = {

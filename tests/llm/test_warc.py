@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import gzip
 import json
+import zlib
 from pathlib import Path
 
-from orgspark.llm.warc import derived_records, write_warc
+from orgspark.llm.warc import decoded_body, derived_records, write_warc
 
 # Made-up responses.
 PAGE = "<title>T</title><p>Grüße, <a href='/x?a=1&amp;b=2'>Link</a></p><p>two\r\n\r\nlines</p>".encode()
@@ -43,5 +44,14 @@ def test_round_trip(spark, tmp_path):
     assert by["<urn:uuid:4>", "conversion"][1].decode() == "é" and by["<urn:uuid:2>", "conversion"][1] == b""
 
 
+def test_chunked_and_compressed_bodies():
+    page = "<p>Grüße</p>".encode()
+    packed = gzip.compress(page)
+    chunks = b"".join(b"%x;note\r\n%s\r\n" % (len(p), p) for p in (packed[:7], packed[7:])) + b"0\r\n\r\n"
+    both = [("Transfer-Encoding", "chunked"), ("content-encoding", "GZIP")]
+    assert decoded_body(both, chunks) == page and decoded_body(both, packed) == page and decoded_body(both, page) == page
+    assert decoded_body([("Content-Encoding", "deflate")], zlib.compress(page)) == page and decoded_body([], page) == page
+
+
 def test_empty_table(spark):
     assert derived_records(spark.createDataFrame([], "record_id string, target_uri string, warc_date string, message binary")).collect() == []
