@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgspark.llm import tables
-from orgspark.llm.words import cuts, hash_words, mix, text_bytes
+from orgspark.llm.words import cuts, hash_words, mix, shingles, text_bytes
 from orgspark.session import materialize
 
 # Words of a template window.
@@ -30,6 +30,8 @@ UNITS = (
     "hour", "hours", "day", "days", "week", "weeks", "month", "months", "year", "years", "dollar", "dollars", "euro", "euros", "cent",
     "cents", "percent", "degrees", "volts", "watts",
 )
+# Terms of the shortest question that is looked for.
+LEAST_TERMS = 4
 LITERAL, NUMBER, NAME, UNIT = range(4)
 _PLACEHOLDER = mix(np.arange(1, 5, dtype=np.uint64))
 # A map of this many slots passes on only windows that the benchmark might hold; the join decides.
@@ -105,6 +107,56 @@ def template_windows(docs: DataFrame, id_column: str, size: int, wanted: np.ndar
     return rows.mapInArrow(work, "id long, text_key long, window long, at long, terms array<long>, kinds array<long>")
 
 
+def exact_windows(docs: DataFrame, id_column: str, sizes: list[int], wanted: np.ndarray | None = None) -> DataFrame:
+    """(id, text_key, window, size, n_terms) of every text, for windows of exact terms in several sizes, or only those that the map ``wanted`` lets through."""
+    shared = docs.sparkSession.sparkContext.broadcast(wanted) if wanted is not None else None
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, ends = text_bytes(batch.column(2))
+            for at, end in cuts(ends):
+                words = hash_words(data, ends[at : end + 1], terms=True)
+                for row in range(end - at):
+                    own = words.of(row)
+                    for size in sizes:
+                        found = np.unique(shingles(own, size))
+                        if shared is not None:
+                            found = found[shared.value[found >> np.uint64(42)]]
+                        if len(found):
+                            rows = pa.array(np.full(len(found), at + row))
+                            facts = [pa.array(np.full(len(found), n)) for n in (size, len(own))]
+                            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(found.view(np.int64)), *facts], names=["id", "text_key", "window", "size", "n_terms"])
+
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64("text").alias("text_key"), F.col("text"))
+    return rows.mapInArrow(work, "id long, text_key long, window long, size long, n_terms long")
+
+
+def _slots(windows: DataFrame) -> np.ndarray:
+    """A map of the slots that ``windows`` fall on; it has a fixed size, whatever the benchmark's."""
+    slots = windows.select(F.shiftrightunsigned("window", 42).cast("int").alias("slot")).distinct().toArrow()["slot"].to_numpy()
+    wanted = np.zeros(SLOTS, dtype=bool)
+    wanted[slots] = True
+    return wanted
+
+
+def exact_matches(docs: DataFrame, questions: DataFrame, size: int, least_share: float) -> DataFrame | None:
+    """Matches of questions that have no template window, by their exact terms; None if there are none to look for.
+
+    One with fewer terms than a window must be there whole, a longer one by the share of its windows.
+    """
+    sizes = list(range(LEAST_TERMS, size + 1))
+    # Of each question count the longest windows that it has.
+    asked = exact_windows(questions, "item_id", sizes).where(F.col("size") == F.least("n_terms", F.lit(size))).select(F.col("id").alias("item_id"), "window")
+    asked = materialize(asked.distinct(), "exact-questions")
+    if asked.isEmpty():
+        return None
+    found = exact_windows(docs, "doc_id", sizes, _slots(asked)).join(asked, "window")
+    counts = asked.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_windows"))
+    shares = found.groupBy("id", "text_key", "item_id").agg(F.countDistinct("window").alias("n_found")).join(counts, "item_id")
+    shares = shares.withColumn("share", F.col("n_found") / F.col("n_windows")).where(F.col("share") >= least_share)
+    return shares.select(F.col("id").alias("doc_id"), "text_key", "item_id", "share", F.lit(0).cast("long").alias("n_replaced"), F.lit(1.0).alias("consistent"))
+
+
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, least_share: float = LEAST_SHARE, least_consistent: float = LEAST_CONSISTENT
 ) -> DataFrame:
@@ -113,16 +165,13 @@ def benchmark_matches(
     Returns doc_id, text_key (hash of the text), item_id, share (of the question's windows found in the
     document), n_replaced (names, numbers and units that differ) and consistent (share of values that were
     replaced alike everywhere). If a document holds a question several times, each occurrence is judged alone and
-    the fullest and closest one is returned. A question shorter than a window, an empty or a NULL text matches
-    nothing; repeated documents each match.
+    the fullest and closest one is returned. Questions shorter than a window and those made mainly of numbers or names are
+    looked for by their exact terms. One of fewer than LEAST_TERMS terms, an empty or a NULL text matches nothing; repeated
+    documents each match.
     """
     asked = template_windows(benchmark, "item_id", size)
     asked = materialize(asked.select(F.col("id").alias("item_id"), "window", F.col("at").alias("asked_at"), F.col("terms").alias("asked"), "kinds").dropDuplicates(["item_id", "window"]), "questions")
-    # The map has a fixed size, whatever the benchmark's.
-    slots = asked.select(F.shiftrightunsigned("window", 42).cast("int").alias("slot")).distinct().toArrow()["slot"].to_numpy()
-    wanted = np.zeros(SLOTS, dtype=bool)
-    wanted[slots] = True
-    found = template_windows(docs, "doc_id", size, wanted).select("id", "text_key", "window", "at", "terms")
+    found = template_windows(docs, "doc_id", size, _slots(asked)).select("id", "text_key", "window", "at", "terms")
     counts = asked.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_windows"), (F.max("asked_at") - F.min("asked_at") + size).alias("n_terms"))
     counts = materialize(counts, "question-sizes")
     # Windows of one occurrence are about as far into the document as into the question, plus where it begins. Sections of
@@ -145,12 +194,14 @@ def benchmark_matches(
     )
     held = result.where((F.col("share") >= least_share) & (F.col("consistent") >= least_consistent))
     best = held.groupBy("doc_id", "text_key", "item_id").agg(F.max(F.struct("share", (-F.col("n_replaced")).alias("n_kept"), "consistent")).alias("best"))
-    return best.select("doc_id", "text_key", "item_id", "best.share", (-F.col("best.n_kept")).alias("n_replaced"), "best.consistent")
+    best = best.select("doc_id", "text_key", "item_id", "best.share", (-F.col("best.n_kept")).alias("n_replaced"), "best.consistent")
+    plain = exact_matches(docs, benchmark.join(counts.select("item_id"), "item_id", "left_anti"), size, least_share)
+    return best if plain is None else best.unionByName(plain)
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs``, all columns, without the documents that hold a question of ``benchmark``."""
-    found = materialize(benchmark_matches(docs, benchmark).select(F.col("text_key").alias("found_key")).distinct(), "leaked-texts")
+    found = tables.settle(docs.sparkSession, "leaked-texts", lambda: benchmark_matches(docs, benchmark).select(F.col("text_key").alias("found_key")).distinct())
     return docs.join(found, F.xxhash64(docs["text"]) == found["found_key"], "left_anti")
 
 

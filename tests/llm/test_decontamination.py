@@ -36,6 +36,14 @@ def test_finds_each_of_several_variants(spark, docs_of):
     assert found[1, 1].n_replaced == 0 and found[2, 1].n_replaced > 0 and found[1, 1].share == found[2, 1].share == 1
 
 
+def test_finds_short_questions_and_those_of_numbers(spark, docs_of):
+    """Exact copies only: their templates would fit too many texts."""
+    numbers = "Add 17, 25, 308, 4, 59 and 6 to 71, 82, 93, 104, 115, 126, 137 and 148."
+    questions = [(1, "Why is the night sky dark?"), (2, numbers), (3, "Who? Why?"), (4, QUESTION)]
+    rows = [(1, "He asked: why is the night sky dark? Nobody knew."), (2, "filler " * 9000 + numbers), (3, "Why is the day sky dark? Who? Why?"), (4, numbers.replace("17", "18").replace("59", "60").replace("93", "94")), (5, None)]
+    assert set(_found(spark, docs_of, rows, questions)) == {(1, 1), (2, 2)}
+
+
 def test_removal_keeps_clean_rows_whole(spark, docs_of):
     docs = docs_of([(1, QUESTION), (2, "clean text"), (2, "clean text"), (3, None), (None, "")])
     benchmark = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
