@@ -42,6 +42,8 @@ LEAST_DOCUMENTS = 3
 # Bytes of the word beginnings that count as features besides whole words.
 BEGINNINGS = (4, 5, 6)
 SLOTS = 1 << 20
+# Labelled documents whose features a task holds at once.
+SLICE = 128
 
 
 def _features(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -186,7 +188,7 @@ def train(
         """Reads both versions of each text: their features, or where those stand in ``keys``."""
 
         def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in (b.slice(at, SLICE) for b in batches for at in range(0, b.num_rows, SLICE)):
                 pairs = list(_sets(batch.column(0), kinds))
                 if keys is None:
                     lists = [[p[0].view(np.int64) for p in pairs], [None] * len(pairs)]
