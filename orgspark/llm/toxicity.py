@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,10 +154,29 @@ def fit(keys: np.ndarray, own: list[np.ndarray], swapped: list[np.ndarray | None
 def _chosen(rows: DataFrame, n_toxic: int, n_other: int) -> np.ndarray:
     """The features whose share among toxic documents differs most surely from that among others, MOST_FEATURES at most.
 
-    ``rows`` holds the features (own) and the label (toxic) of documents. The difference counts in standard errors.
+    ``rows`` holds texts and their labels (toxic). The difference counts in standard errors.
     """
-    bad = F.sum("toxic")
-    counts = rows.select("toxic", F.explode("own").alias("feature")).groupBy("feature").agg(bad.alias("bad"), (F.count(F.lit(1)) - bad).alias("good"))
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Counts the documents of each label that have a feature, a batch at a time."""
+        for batch in batches:
+            for label in (0, 1):
+                texts = batch.column(0).filter(pc.equal(batch.column(1), label))
+                own = [np.zeros(0, np.uint64)]
+                for at in range(0, len(texts), SLICE):
+                    data, ends = text_bytes(texts.slice(at, SLICE))
+                    for first, end in cuts(ends):
+                        hashes, text, _ = _features(data, ends[first : end + 1])
+                        order = np.lexsort((hashes, text))
+                        hashes, text = hashes[order], text[order]
+                        own.append(hashes[np.append(True, (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1]))[: len(hashes)]])
+                found, counts = np.unique(np.concatenate(own), return_counts=True)
+                none = np.zeros(len(found), np.int64)
+                for at in range(0, len(found), 10_000):
+                    part = [found.view(np.int64), *((none, counts) if label else (counts, none))]
+                    yield pa.RecordBatch.from_arrays([pa.array(x[at : at + 10_000]) for x in part], names=["feature", "good", "bad"])
+
+    counts = rows.mapInArrow(tally, "feature long, good long, bad long").groupBy("feature").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
     p, q = (F.col("bad") + 0.5) / (n_toxic + 1), (F.col("good") + 0.5) / (n_other + 1)
     sure = F.abs(p - q) / F.sqrt(p * (1 - p) / n_toxic + q * (1 - q) / n_other)
     most = counts.where(F.col("bad") + F.col("good") >= LEAST_DOCUMENTS).select("feature", sure.alias("sure")).where("sure > 3")
@@ -184,24 +204,20 @@ def train(
         names = hash_words(*text_bytes(pa.array(kind)), terms=True).hashes
         kinds += [(names[i], [features[i], features[(i + 1) % len(kind)]]) for i in range(len(kind))]
 
-    def read(keys: np.ndarray | None):
-        """Reads both versions of each text: their features, or where those stand in ``keys``."""
+    def read(keys: np.ndarray) -> DataFrame:
+        """Where the features of both versions of each text stand in ``keys``."""
 
         def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in (b.slice(at, SLICE) for b in batches for at in range(0, b.num_rows, SLICE)):
-                pairs = list(_sets(batch.column(0), kinds))
-                if keys is None:
-                    lists = [[p[0].view(np.int64) for p in pairs], [None] * len(pairs)]
-                else:
-                    lists = [[_places(p[0], keys) for p in pairs], [_places(p[1], keys) if len(p[1]) else None for p in pairs]]
-                yield pa.RecordBatch.from_arrays([*[pa.array(x, pa.list_(pa.int64())) for x in lists], batch.column(1)], names=["own", "swapped", "toxic"])
+                pairs = [(_places(own, keys), _places(swapped, keys) if len(swapped) else None) for own, swapped in _sets(batch.column(0), kinds)]
+                yield pa.RecordBatch.from_arrays([*[pa.array([p[k] for p in pairs], pa.list_(pa.int64())) for k in (0, 1)], batch.column(1)], names=["own", "swapped", "toxic"])
 
         return sample.mapInArrow(work, "own array<long>, swapped array<long>, toxic int")
 
     seen = {r[0]: r[1] for r in sample.groupBy("toxic").count().collect()}
     if len(seen) < 2:
         return fit(np.zeros(0, np.uint64), [], [], np.zeros(0)) if not seen.get(1) else fit(np.zeros(0, np.uint64), [np.zeros(0)], [None], np.ones(1))
-    keys = _chosen(read(None), seen[1], seen[0])
+    keys = _chosen(sample, seen[1], seen[0])
     rows = read(keys).toArrow()
     own, swapped = ([None if x is None else np.array(x, np.int64) for x in rows[c].to_pylist()] for c in ("own", "swapped"))
     return fit(keys, own, swapped, rows["toxic"].to_numpy(), fairness)
