@@ -27,7 +27,7 @@ from pyspark.sql import Window
 from orgspark.llm import tables
 from orgspark.llm.elias_fano import EliasFano
 from orgspark.llm.encoding import WordEncoder
-from orgspark.llm.words import cuts, text_bytes
+from orgspark.llm.words import cuts, give_back_memory, text_bytes
 from orgspark.session import materialize, track, work_path
 
 MARK = 0x31444F54  # the bytes "TOD1"
@@ -118,6 +118,8 @@ def write_token_files(docs: DataFrame, path: str, model: str, end_id: int = 2) -
                     names, parts, lengths, held, nameless, number = [], [], [], 0, 0, number + 1
         if names:
             yield shard()
+        names, parts, lengths = [], [], []
+        give_back_memory()
 
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     shards = ordered.mapInArrow(encode, "shard binary")

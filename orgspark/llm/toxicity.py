@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgspark.llm import tables
-from orgspark.llm.words import cuts, hash_words, mix, span_hashes, text_bytes
+from orgspark.llm.words import cuts, give_back_memory, hash_words, mix, span_hashes, text_bytes
 from orgspark.session import materialize, scratch_scope
 
 # Terms that may change places, by kind. Lower case, one word each.
@@ -236,6 +236,7 @@ def score_documents(docs: DataFrame, model: Model, keep: list[str], score: str =
         for batch in batches:
             columns = [batch.column(i + 1) for i in range(len(keep))]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(shared.value.score(batch.column(0)))], names=[*keep, score])
+        give_back_memory()
 
     schema = docs.select(*keep).schema.add(score, "double")
     return docs.select(F.col("text").alias("scored_text"), *keep).mapInArrow(work, schema)

@@ -7,6 +7,7 @@ the batch and then mixed; nothing is computed per word in Python.
 
 from __future__ import annotations
 
+import ctypes
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,6 +50,14 @@ def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _CACHE["up"], _CACHE["down"]
 
 
+def give_back_memory() -> None:
+    """Returns freed memory to the system. Python workers live on between tasks and would keep it from the next stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     return _SPACE[data]
 
