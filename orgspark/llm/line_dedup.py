@@ -1,18 +1,22 @@
-"""Removing runs of lines that repeat across documents, cut where the repetition begins and ends.
+"""Removing runs of lines that repeat across documents, found by content-defined chunks.
 
-Every line with text forms a chunk with the next one, so neighbouring chunks overlap in a line. A chunk that an
-earlier document has already, byte by byte, takes its lines with it. The chunks of a shared run add up to the whole
-run, from its first line to its last, whatever stands around it and however many documents its parts come from.
+A rolling hash over the hashes of neighbouring lines chooses where a text is cut, so a shared run is cut alike
+wherever it stands. Chunks that occur again are compared byte by byte, and all but the first copy go. The ends of a
+run, and runs too short to hold a chunk, are left over: there, each line is compared together with the next one. The
+result is every line of every shared run, whatever stands around it and however many documents its parts come from.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgspark.llm import tables
 from orgspark.session import materialize
 
+# One in so many places, on average, ends a chunk; a power of two.
+SPREAD = 4
+
 
 def _cut(docs: DataFrame, *keep: str) -> DataFrame:
     """The ``keep`` columns with line_text_key, lines and starts: the numbers of the lines that hold text."""
@@ -21,25 +25,77 @@ def _cut(docs: DataFrame, *keep: str) -> DataFrame:
     return lines.select(*keep, "line_text_key", "lines", F.array_compact(filled).alias("starts"))
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, place) of every chunk that an earlier document, or place, has already.
+def rolling_hashes(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_key, rolling) of every text of two lines or more.
+
+    ``rolling`` has the hash of each line with text together with the next such line and what lies between them.
+    """
+    lines = _cut(docs, "doc_id").where(F.size("starts") > 1)
+    hashed = lines.select("doc_id", "line_text_key", "starts", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"))
+    window = F.transform(F.slice("starts", F.lit(1), F.size("starts") - 1), lambda s, k: F.xxhash64(F.slice("hashes", s + 1, F.get("starts", k + 1) - s + 1)))
+    return hashed.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("line_text_key").alias("text_key"), window.alias("rolling"))
+
+
+def _span(place: Column, n: Column) -> Column:
+    """The span of ``n`` windows from ``place`` on, which has one line more than windows, with its hash."""
+    return F.struct(place.alias("place"), n.alias("n"), F.xxhash64(F.slice("rolling", place + 1, n)).alias("hash"))
 
-    Only hashes are exchanged for all chunks; the bytes are compared for those whose hash occurs again.
+
+def content_chunks(hashes: DataFrame) -> DataFrame:
+    """(doc_id, text_key, place, n, hash) of the chunks of each text. A chunk ends where the rolling hash says so.
+
+    Neighbouring chunks share the line between them, so each has two lines at least.
+    """
+    ends = F.filter(F.sequence(F.lit(0), F.size("rolling") - 1), lambda k: (F.get("rolling", k).bitwiseAND(F.lit(SPREAD - 1)) == 0) | (k == F.size("rolling") - 1))
+    cut = hashes.select("doc_id", "text_key", "rolling", ends.alias("ends"))
+    begin = lambda i: F.coalesce(F.get("ends", i - 1) + 1, F.lit(0))
+    return cut.select("doc_id", "text_key", F.explode(F.transform("ends", lambda end, i: _span(begin(i), end - begin(i) + 1))).alias("s")).select("doc_id", "text_key", "s.*")
+
+
+def _again(spans: DataFrame, name: str) -> DataFrame:
+    """The spans whose hash occurs more than once. Only hashes and places are exchanged."""
+    hashes = materialize(spans.groupBy("hash").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").select("hash"), f"{name}-hashes")
+    return materialize(spans.join(hashes, "hash"), name)
+
+
+def _later(spans: DataFrame, *same: str) -> DataFrame:
+    """The spans that have an earlier copy, equal in the columns ``same``, in the order of doc_id (NULL last), text and place.
+
+    A copy that shares a line with the first one, as in a line three times over, must not take that line from it.
     """
-    chunk = F.transform("starts", lambda s, k: F.slice("lines", s + 1, F.get("starts", k + 1) - s + 1))
-    # The outer form keeps Spark from testing the chunks for emptiness on the way, which would cut each text again per line.
-    chunks = _cut(docs, "doc_id").select("doc_id", "line_text_key", F.posexplode_outer(chunk).alias("place", "chunk"))
-    chunks = chunks.where("chunk IS NOT NULL").select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("line_text_key").alias("text_key"), "place", F.xxhash64("chunk").alias("hash"), F.array_join("chunk", "\n").alias("chunk")
-    )
-    again = materialize(chunks.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "repeated-hashes")
-    same = materialize(chunks.join(again, "hash"), "repeated-chunks")
-    # The first occurrence in the order of doc_id (NULL last), text and place stays.
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "place")
-    first = materialize(same.groupBy("hash", "chunk").agg(F.min(order).alias("first")), "first-chunks")
-    # One line three times over holds its first chunk and one that overlaps it, which must not take a line from it.
-    overlaps = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key")) & (F.col("place") <= F.col("first.place") + 1)
-    return same.join(first, ["hash", "chunk"]).where(~overlaps).select("doc_id", "text_key", "place")
+    first = materialize(spans.groupBy(*same).agg(F.min(order).alias("first")), "first-spans")
+    own = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    return spans.join(first, list(same)).where(~(own & (F.col("place") <= F.col("first.place") + F.col("n")))).select("doc_id", "text_key", "place", "n")
+
+
+def _per_text(spans: DataFrame, *fields: str) -> DataFrame:
+    """One row per text, under names that no table of documents is joined on by chance, with its spans."""
+    found = spans.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct(*fields)).alias("spans"))
+    return found.select(F.col("doc_id").alias("span_id"), F.col("text_key").alias("span_key"), "spans")
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_key, place, n) of every span of lines that an earlier document, or place, has already.
+
+    Spans are found by hash; then the bytes of those that occur again are compared.
+    """
+    hashes = materialize(rolling_hashes(docs), "rolling-hashes")
+    chunks = _again(content_chunks(hashes), "repeated-chunks")
+    # What a later copy of a chunk covers needs no second look: the first copy has it too.
+    covered = _per_text(_later(chunks, "hash"), "place", "n")
+    rest = hashes.join(covered, F.col("doc_id").eqNullSafe(F.col("span_id")) & (F.col("text_key") == F.col("span_key")), "left")
+    places = F.flatten(F.transform("spans", lambda s: F.sequence(s["place"], s["place"] + s["n"] - 1)))
+    every = F.sequence(F.lit(0), F.size("rolling") - 1)
+    left = F.when(F.col("spans").isNull(), every).otherwise(F.array_except(every, places))
+    single = rest.select("doc_id", "text_key", F.explode(F.transform(left, lambda k: _span(k, F.lit(1)))).alias("s")).select("doc_id", "text_key", "s.*")
+    spans = _per_text(chunks.unionByName(_again(single, "repeated-windows")), "place", "n", "hash")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = texts.join(spans, F.col("doc_id").eqNullSafe(F.col("span_id")) & (F.xxhash64("text") == F.col("span_key")))
+    line = lambda s: F.array_join(F.slice("lines", F.get("starts", s["place"]) + 1, F.get("starts", s["place"] + s["n"]) - F.get("starts", s["place"]) + 1), "\n")
+    # The outer form keeps Spark from testing the spans for emptiness on the way, which would cut each text again per span.
+    cut = _cut(texts, "doc_id", "spans").select("doc_id", F.col("line_text_key").alias("text_key"), F.explode_outer(F.transform("spans", lambda s: F.struct(s.alias("s"), line(s).alias("bytes")))).alias("x"))
+    return _later(materialize(cut.select("doc_id", "text_key", "x.s.*", "x.bytes"), "repeated-spans"), "hash", "bytes")
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -49,12 +105,11 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     Rows with equal doc_id and text share one fate; a text that loses every line becomes empty, and NULL stays NULL.
     """
     columns = docs.columns
-    gone = repeated_chunks(docs).groupBy("doc_id", "text_key").agg(F.collect_set("place").alias("gone"))
-    gone = materialize(gone, "removed-places").select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key"), "gone")
+    gone = materialize(_per_text(repeated_runs(docs), "place", "n"), "removed-spans")
     whole = docs.select(F.struct(*columns).alias("row"), "doc_id", "text")
-    found = whole.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.xxhash64("text") == F.col("gone_key")), "left")
-    taken = F.array_distinct(F.flatten(F.transform("gone", lambda k: F.sequence(F.get("starts", k), F.get("starts", k + 1)))))
-    kept = _cut(found, "row", "gone").select("row", "lines", taken.alias("taken"))
+    found = whole.join(gone, F.col("doc_id").eqNullSafe(F.col("span_id")) & (F.xxhash64("text") == F.col("span_key")), "left")
+    taken = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(F.get("starts", s["place"]), F.get("starts", s["place"] + s["n"])))))
+    kept = _cut(found, "row", "spans").select("row", "lines", taken.alias("taken"))
     left = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "taken"), lambda i: F.get("lines", i))
     text = F.when(F.col("taken").isNull(), F.col("row.text")).otherwise(F.array_join(left, "\n"))
     fields = [text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in columns]

@@ -45,5 +45,43 @@ def test_every_line_of_a_short_run_goes(docs_of):
     assert got == dict(enumerate(zip(left, [0, 1, 2, 1, 0, 0, 1, 0, 1, 0, 0, 1, 0])))
 
 
+def test_equals_a_search_for_all_shared_runs(docs_of):
+    """Random texts from few lines, so that runs overlap, repeat within a text and come from several documents."""
+    rng = random.Random(7)
+    pool = [rng.choice(["", " ", "x", "y"]) + str(i % 17) * (i % 5 > 0) for i in range(60)]
+    known = [[rng.choice(pool) for _ in range(rng.randint(2, 15))] for _ in range(12)]
+    texts = []
+    for _ in range(150):
+        lines = [f"own {rng.random()}" if rng.random() < 0.6 else rng.choice(pool) for _ in range(rng.randint(0, 8))]
+        for run in rng.sample(known, rng.randint(0, 3)):
+            at, first = rng.randint(0, len(lines)), rng.randint(0, len(run) - 2)
+            lines[at:at] = run[first : rng.randint(first + 2, len(run))]
+        texts.append("\n".join(lines))
+    seen, want = {}, {}
+    for i, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        filled = [k for k, x in enumerate(lines) if x.strip()]
+        for place, (a, b) in enumerate(zip(filled, filled[1:])):
+            doc, at = seen.setdefault(tuple(lines[a : b + 1]), (i, place))
+            if doc != i or place > at + 1:
+                gone.update(range(a, b + 1))
+        want[i] = ("\n".join(x for k, x in enumerate(lines) if k not in gone), sum(k - 1 not in gone for k in gone))
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.without_repeated_lines(docs_of(list(enumerate(texts)))).collect()}
+    assert got == want
+    assert sum(n > 0 for _, n in want.values()) > 50
+
+
+def test_chunks_are_cut_alike_after_a_shift(docs_of):
+    """What stands before a shared run changes its first chunk alone, and chunks together cover each text once."""
+    run = [f"line {i}" for i in range(80)]
+    docs = docs_of([(0, "\n".join(run)), (1, "\n".join(["new", "lines", *run]))])
+    chunks = defaultdict(list)
+    for r in line_dedup.content_chunks(line_dedup.rolling_hashes(docs)).orderBy("doc_id", "place").collect():
+        assert r.place == sum(n for n, _ in chunks[r.doc_id])
+        chunks[r.doc_id].append((r.n, r.hash))
+    assert len(chunks[0]) > 5
+    assert chunks[1][-len(chunks[0]) + 1 :] == chunks[0][1:]
+
+
 def test_empty_table(docs_of):
     assert line_dedup.without_repeated_lines(docs_of([])).collect() == []
