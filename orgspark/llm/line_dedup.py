@@ -89,13 +89,13 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     every = F.sequence(F.lit(0), F.size("rolling") - 1)
     left = F.when(F.col("spans").isNull(), every).otherwise(F.array_except(every, places))
     single = rest.select("doc_id", "text_key", F.explode(F.transform(left, lambda k: _span(k, F.lit(1)))).alias("s")).select("doc_id", "text_key", "s.*")
-    spans = _per_text(chunks.unionByName(_again(single, "repeated-windows")), "place", "n", "hash")
+    spans = _per_text(chunks.unionByName(_again(single, "repeated-windows")), "place", "n")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     texts = texts.join(spans, F.col("doc_id").eqNullSafe(F.col("span_id")) & (F.xxhash64("text") == F.col("span_key")))
     line = lambda s: F.array_join(F.slice("lines", F.get("starts", s["place"]) + 1, F.get("starts", s["place"] + s["n"]) - F.get("starts", s["place"]) + 1), "\n")
     # The outer form keeps Spark from testing the spans for emptiness on the way, which would cut each text again per span.
     cut = _cut(texts, "doc_id", "spans").select("doc_id", F.col("line_text_key").alias("text_key"), F.explode_outer(F.transform("spans", lambda s: F.struct(s.alias("s"), line(s).alias("bytes")))).alias("x"))
-    return _later(materialize(cut.select("doc_id", "text_key", "x.s.*", "x.bytes"), "repeated-spans"), "hash", "bytes")
+    return _later(materialize(cut.select("doc_id", "text_key", "x.s.*", "x.bytes"), "repeated-spans"), "n", "bytes")
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     Rows with equal doc_id and text share one fate; a text that loses every line becomes empty, and NULL stays NULL.
     """
     columns = docs.columns
-    gone = materialize(_per_text(repeated_runs(docs), "place", "n"), "removed-spans")
+    gone = tables.settle(docs.sparkSession, "removed-spans", lambda: _per_text(repeated_runs(docs), "place", "n"))
     whole = docs.select(F.struct(*columns).alias("row"), "doc_id", "text")
     found = whole.join(gone, F.col("doc_id").eqNullSafe(F.col("span_id")) & (F.xxhash64("text") == F.col("span_key")), "left")
     taken = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(F.get("starts", s["place"]), F.get("starts", s["place"] + s["n"])))))
