@@ -106,8 +106,9 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     columns = docs.columns
     gone = tables.settle(docs.sparkSession, "removed-spans", lambda: _per_text(repeated_runs(docs), "place", "n"))
-    whole = docs.select(F.struct(*columns).alias("row"), "doc_id", "text")
-    found = whole.join(gone, F.col("doc_id").eqNullSafe(F.col("span_id")) & (F.xxhash64("text") == F.col("span_key")), "left")
+    # Each text travels once, inside its row.
+    whole = docs.select(F.struct(*columns).alias("row"), F.col("doc_id").alias("row_id"), F.xxhash64("text").alias("row_key"))
+    found = whole.join(gone, F.col("row_id").eqNullSafe(F.col("span_id")) & (F.col("row_key") == F.col("span_key")), "left").select("row", "row.text", "spans")
     taken = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(F.get("starts", s["place"]), F.get("starts", s["place"] + s["n"])))))
     kept = _cut(found, "row", "spans").select("row", "lines", taken.alias("taken"))
     left = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "taken"), lambda i: F.get("lines", i))
