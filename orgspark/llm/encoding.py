@@ -33,11 +33,19 @@ class WordEncoder:
         self._clear()
 
     def _clear(self) -> None:
-        self.known: dict[int, int] = {}
+        # Hashes of the known pieces in rising order, and where the ids of each lie. Arrays take a tenth of a dictionary.
+        self.known = np.zeros(0, dtype=np.uint64)
         self.ids, self.used = np.zeros(1 << 16, dtype=np.uint32), 0
         self.starts, self.lengths = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
 
-    def _learn(self, pieces: list[str], sizes: np.ndarray, hashes: list[int]) -> None:
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each hash among the known ones, and whether it is there."""
+        at = np.searchsorted(self.known, hashes)
+        inside = at < len(self.known)
+        inside[inside] = self.known[at[inside]] == hashes[inside]
+        return at, inside
+
+    def _learn(self, pieces: list[str], sizes: np.ndarray, hashes: np.ndarray) -> None:
         """Adds pieces of the given sizes in bytes. Those that no neighbour can change are encoded as joined texts."""
         apart = [k for k, p in enumerate(pieces) if not p[0].isspace() or p[-1].isspace() or "<|" in p]
         alone = np.zeros(len(pieces), dtype=bool)
@@ -56,10 +64,12 @@ class WordEncoder:
         if end > len(self.ids):
             self.ids = np.concatenate([self.ids[: self.used], np.zeros(2 * end - self.used, dtype=np.uint32)])
         self.ids[self.used : end] = ids
-        n = len(self.starts)
-        self.known.update(zip([hashes[k] for k in order.tolist()], range(n, n + len(pieces))))
-        self.starts = np.append(self.starts, self.used + starts)
-        self.lengths = np.append(self.lengths, stops - starts)
+        rising = np.argsort(hashes[order])
+        added = hashes[order][rising]
+        at = np.searchsorted(self.known, added)
+        self.known = np.insert(self.known, at, added)
+        self.starts = np.insert(self.starts, at, (self.used + starts)[rising])
+        self.lengths = np.insert(self.lengths, at, (stops - starts)[rising])
         self.used = end
 
     def encode(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,14 +93,15 @@ class WordEncoder:
         at[inverse] = np.arange(len(first))
         if len(self.known) + len(hashes) > MOST_WORDS:
             self._clear()
-        keys = hashes.tolist()
-        new = [k for k, h in enumerate(keys) if h not in self.known]
-        if new:
+        places, known = self._find(hashes)
+        new = np.flatnonzero(~known)
+        if len(new):
             raw = data.tobytes()
             a, b = first[at[new]], last[at[new]]
             pieces = [raw[i:j].decode("utf-8", "replace") for i, j in zip(a.tolist(), b.tolist())]
-            self._learn(pieces, b - a, [keys[k] for k in new])
-        piece = np.fromiter(map(self.known.__getitem__, keys), dtype=np.int64, count=len(keys))[inverse]
+            self._learn(pieces, b - a, hashes[new])
+            places, _ = self._find(hashes)
+        piece = places[inverse]
         lengths = self.lengths[piece]
         upto = np.cumsum(lengths)
         ids = self.ids[np.repeat(self.starts[piece] - upto + lengths, lengths) + np.arange(int(upto[-1]))]

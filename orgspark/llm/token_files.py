@@ -116,6 +116,7 @@ def write_token_files(docs: DataFrame, path: str, model: str, end_id: int = 2) -
                 if held >= SHARD_IDS:
                     yield shard()
                     names, parts, lengths, held, nameless, number = [], [], [], 0, 0, number + 1
+                    give_back_memory()
         if names:
             yield shard()
         names, parts, lengths = [], [], []
