@@ -679,7 +679,8 @@ def finding_changes_stream(spark: SparkSession, root: str, cfg: OrgConfig = SNAP
     """
     state = state or work_path(spark, "finding_changes")
     folder, glob = _finding_files(spark, root)
-    O.follow(S.finding_stream(spark, folder, glob), state, f"{state}/checkpoint")
+    # Each batch works out its runs anew from all that they list, so what is new is taken at once and not file by file.
+    O.follow(S.finding_stream(spark, folder, glob, files_per_batch=None), state, f"{state}/checkpoint")
     return O.read_events(spark, state)
 
 

@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from orgspark.sources.tables import schema
 
 
-def finding_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """Stored findings as a stream of Parquet files under ``folder``, oldest file first."""
-    return (
-        spark.readStream.schema(schema("finding_runs"))
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def finding_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_batch: int | None = 1) -> DataFrame:
+    """Stored findings as a stream of Parquet files under ``folder``, oldest file first.
+
+    Without ``files_per_batch``, all files that are new form one batch.
+    """
+    reader = spark.readStream.schema(schema("finding_runs")).option("pathGlobFilter", glob)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def run_person_counts(rows: DataFrame, days_late: int = 5) -> DataFrame:

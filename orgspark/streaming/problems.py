@@ -39,10 +39,12 @@ def follow(stream: DataFrame, state: str, checkpoint: str) -> None:
 
     def take(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where("run_at IS NOT NULL").select(*PROBLEM, F.date_format("run_at", _RUN).alias("run")).distinct()
-        own = rows.withColumn("batch", F.lit(batch_id))
+        # Rows of a run are written together, so that a run gets few files; one with very many rows is still split.
+        own = rows.withColumn("batch", F.lit(batch_id)).hint("rebalance", "run")
         own.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run", "batch").parquet(f"{state}/listed")
         # One row per run that the batch delivers.
-        brought = {r.run for r in rows.select("run").distinct().collect()}
+        moments = batch.where("run_at IS NOT NULL").select("run_at").distinct()
+        brought = {r.run for r in moments.select(F.date_format("run_at", _RUN).alias("run")).collect()}
         runs = partition_values(spark, f"{state}/listed", "run")
         before = dict(zip(runs, [None, *runs]))
         again = {run: b for run, b in before.items() if run in brought or b in brought}
@@ -53,7 +55,7 @@ def follow(stream: DataFrame, state: str, checkpoint: str) -> None:
         events = run_events(listed, again)
         # A run whose events all went away still gets its folder emptied: it is written without them.
         kept = events.unionByName(spark.createDataFrame([(run,) for run in again], "run string"), allowMissingColumns=True)
-        kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(f"{state}/events")
+        kept.hint("rebalance", "run").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(f"{state}/events")
 
     stream.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from pathlib import Path
 
 from builders import frame
+from orgspark import jobs
 from orgspark.streaming import problems as O
 from orgspark.streaming.history import finding_stream
 
@@ -47,3 +49,14 @@ def test_replayed_deliveries_change_nothing(spark, tmp_path):
     got = sorted((r.run_at.day, r.person_id, r.event) for r in O.read_events(spark, state).collect())
     assert got == [(1, 1, "opened"), (2, 1, "closed"), (2, 2, "opened")]
     assert O.read_events(spark, str(tmp_path / "nothing")).collect() == []
+
+
+def test_new_files_are_taken_at_once(spark, tmp_path):
+    """Every file lists every run: taken one by one, each would have all runs worked out again."""
+    rows = [{"run_at": dt.datetime(2026, 1, d, 6), "loaded_at": dt.datetime(2026, 1, d, 7), "rule": "expiring", "person_id": p} for p in range(6) for d in range(1, 4) if d != p]
+    for k in range(3):
+        frame(spark, "finding_runs", rows[k::3]).coalesce(1).write.mode("append").parquet(str(tmp_path / "finding_runs.parquet"))
+    state = tmp_path / "state"
+    got = jobs.finding_changes_stream(spark, str(tmp_path), state=str(state))
+    assert sorted(map(tuple, got.collect()), key=str) == brute([{"manager_id": None, **r} for r in rows])
+    assert {p.name for p in Path(state / "listed").glob("run=*/batch=*")} == {"batch=0"}
