@@ -1,8 +1,10 @@
 """Loading the source extracts: explicit schemas, key and reference checks, quarantine of bad rows.
 
-Every check is a column test or a join against a distinct key set, so each
-table is read once for its checks. Duplicate keys are found by a grouped count
-(partial aggregation first), never by collecting a key's rows together.
+Every check is a column test or a join against a table of faulty keys. These are
+found from the key columns alone and written first; as a rule they are few, so
+Spark sends them to the rows and the rows stay where they are. Duplicate keys are
+found by a grouped count (partial aggregation first), never by collecting a key's
+rows together.
 """
 
 from __future__ import annotations
@@ -54,8 +56,7 @@ def _keys(df: DataFrame, column: str, marker: str) -> DataFrame:
 
 
 def written_keys(t: Tables) -> dict[str, DataFrame]:
-    """The distinct keys of every table that others refer to, written once. A join with a written
-    table can be split where many rows have the same reference."""
+    """The distinct keys of every table that others refer to, written once."""
     parents = {parent: column for _, _, parent, column in LOAD_REFERENCES}
     return {parent: materialize(_keys(t[parent], column, "_known"), f"keys-{parent}") for parent, column in parents.items()}
 
@@ -70,19 +71,17 @@ def flag_bad_rows(t: Tables, name: str, known: dict[str, DataFrame]) -> DataFram
     flagged = df
     if UNIQUE_FIRST[name]:
         key = df.columns[0]
-        dups = (
-            duplicate_keys(df.where(F.col(key).isNotNull()), [key], "_n")
-            .select(F.col(key).alias("_dup_key"), F.lit(True).alias("_dup"))
-        )
+        dups = duplicate_keys(df.where(F.col(key).isNotNull()), [key], "_n")
+        dups = materialize(dups.select(F.col(key).alias("_dup_key"), F.lit(True).alias("_dup")), f"repeated-{name}")
         flagged = flagged.join(dups, F.col(key) == F.col("_dup_key"), "left").drop("_dup_key")
         reasons.append(F.when(F.col("_dup"), F.lit(f"duplicate {key}")))
     for i, (child, column, parent, _) in enumerate(LOAD_REFERENCES):
         if child != name:
             continue
         marker = f"_ref{i}"
-        keys = known[parent].withColumnRenamed("_known", marker)
-        flagged = flagged.join(keys, F.col(column) == F.col("_key"), "left").drop("_key")
-        reasons.append(F.when(F.col(column).isNotNull() & F.col(marker).isNull(), F.lit(f"unknown {column}")))
+        unknown = materialize(_keys(df, column, marker).join(known[parent], "_key", "left_anti"), f"unknown-{name}-{column}")
+        flagged = flagged.join(unknown, F.col(column) == F.col("_key"), "left").drop("_key")
+        reasons.append(F.when(F.col(marker), F.lit(f"unknown {column}")))
     reason = F.coalesce(*reasons) if len(reasons) > 1 else reasons[0]
     return flagged.withColumn("_reason", reason).select(*df.columns, "_reason")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from builders import write_tables
+from orgspark.session import scratch_scope
 from orgspark.sources import ingest as I
 from orgspark.sources.tables import Tables
 
@@ -53,3 +54,16 @@ def test_quarantine_and_rerun(spark, tmp_path):
     again = counts(I.ingest(spark, root, out))
     assert again == first
     assert spark.read.parquet(f"{out}/quarantine").count() == sum(v[2] for v in first.values())
+
+
+def test_rows_stay_where_they_are(spark, tmp_path):
+    """Only keys are exchanged between tasks; the rows meet the few faulty keys without being moved."""
+    t = Tables(spark, extract(spark, str(tmp_path)))
+    with scratch_scope(spark):
+        known = I.written_keys(t)
+        flagged = I.flag_bad_rows(t, "engagements", known)
+        plan = flagged._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+        assert {r.engagement_id: r._reason for r in flagged.collect()} == {
+            100: None, 101: "unknown person_id", 102: "unknown unit_id", 103: "missing unit_id"
+        }
