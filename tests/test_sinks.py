@@ -108,3 +108,24 @@ def test_xml_names_replace_at_signs(spark, tmp_path):
     X.write_xml(df, str(tmp_path / "x"), bom=False)
     back = X.read_xml(spark, str(tmp_path / "x"), df.columns)
     assert back.columns == df.columns and [tuple(r) for r in back.collect()] == [("1", "v")]
+
+
+def test_several_tasks_read_one_xml_file(spark, tmp_path):
+    """Rows are whole and there once, wherever the file is cut."""
+    df = spark.range(3000).select("id", F.concat(F.lit("<Element> & æ\n"), "id").alias("txt"), F.lit(None).cast("string").alias("none")).coalesce(1)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for bom in (True, False):
+        X.write_xml(df, str(tmp_path / f"x{bom}"), bom=bom)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000b")
+        try:
+            back = X.read_xml(spark, str(tmp_path / f"x{bom}"), df.columns)
+            assert back.rdd.getNumPartitions() > 5
+            assert sorted(map(tuple, back.collect())) == sorted(map(tuple, as_text(df, null="").collect()))
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_xml_column_named_like_the_row(spark, tmp_path):
+    df = spark.createDataFrame([("a", "b"), ("c", None)], "x string, Row string")
+    X.write_xml(df, str(tmp_path / "x"), row="Row")
+    assert sorted(map(tuple, X.read_xml(spark, str(tmp_path / "x"), df.columns, row="Row").collect())) == [("a", "b"), ("c", "")]
