@@ -621,9 +621,10 @@ def unit_directory_export(spark: SparkSession, root: str, cfg: OrgConfig = SNAPS
 
 def export_round_trip(spark: SparkSession, root: str, cfg: OrgConfig = SNAPSHOT, out: str | None = None) -> DataFrame:
     """Checks that every export format returns the rows it was given, an empty table included."""
-    flat = _stage(spark, staff_directory_rows(spark, root, cfg), "directory_rows")
-    nested = _stage(spark, P.nest_directory(flat), "directory_nested")
-    return E.export_round_trip(flat, nested, out or work_path(spark, "round_trip"))
+    with scratch_scope(spark):
+        flat = _stage(spark, staff_directory_rows(spark, root, cfg), "directory_rows")
+        nested = _stage(spark, P.nest_directory(flat), "directory_nested")
+        return E.export_round_trip(flat, nested, out)
 
 
 # ---------------------------------------------------------------- sources

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import glob
+import os
 
 from pyspark.sql import functions as F
 
 from orgspark.plans import exports as E
+from orgspark.session import checkpoint_dir
 from orgspark.sinks import formats as X
 from orgspark.sinks.text import BOM, as_text
 
@@ -129,3 +131,22 @@ def test_xml_column_named_like_the_row(spark, tmp_path):
     df = spark.createDataFrame([("a", "b"), ("c", None)], "x string, Row string")
     X.write_xml(df, str(tmp_path / "x"), row="Row")
     assert sorted(map(tuple, X.read_xml(spark, str(tmp_path / "x"), df.columns, row="Row").collect())) == [("a", "b"), ("c", "")]
+
+
+def test_rows_are_compared_without_exchanging_their_text(spark):
+    written = spark.createDataFrame([("a", "bc"), ("a", "bc"), ("x", ""), ("y", "1")], "k string, v string")
+    back = spark.createDataFrame([("a", "bc"), ("ab", "c"), ("x", ""), ("x", ""), ("x", "")], "k string, v string")
+    compared = E.compare_rows(written, back)
+    assert tuple(compared.first()) == (4, 5, back.exceptAll(written).count()) == (4, 5, 3)
+    assert "hashpartitioning(row" in compared._jdf.queryExecution().executedPlan().toString()
+
+
+def test_round_trip_leaves_no_files_unless_asked(spark, tmp_path):
+    work = os.path.join(checkpoint_dir(spark).removeprefix("file:"), "orgspark-work")
+    nested = data(spark).select("id", F.array(F.struct("txt")).alias("engagements"))
+    before = set(glob.glob(f"{work}/*"))
+    counts = E.export_round_trip(data(spark), nested).collect()
+    assert [(r.rows_written, r.rows_read, r.mismatches) for r in counts] == [(5, 5, 0)] * 4 + [(0, 0, 0)] * 4
+    assert set(glob.glob(f"{work}/*")) == before
+    E.export_round_trip(data(spark), nested, str(tmp_path))
+    assert len(glob.glob(f"{tmp_path}/*-*")) == 8
