@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from builders import frame
+from orgspark import jobs
 from orgspark.config import DirectoryNames
 from orgspark.operators.nesting import nest
 from orgspark.plans import people as P
@@ -131,3 +132,22 @@ def test_nest_splits_at_the_first_separator_and_rejects_collisions(spark):
     assert parents == ["a"] and groups == {"g": [("g@x@y", "x@y"), ("g@z", "z")], "BA": [("BA@x", "x")]}
     with pytest.raises(ValueError):
         split_groups(["k", "g", "g@x"], ["k"])
+
+
+def test_export_nests_rows_where_they_are(spark, sf0001, monkeypatch):
+    """The flat rows are joined by person already, so nesting them must not exchange them again."""
+    plans, write = [], jobs.X.write_nested_json
+
+    def noted(df, path, lists):
+        write(df, path, lists)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(jobs.X, "write_nested_json", noted)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert jobs.staff_directory_export(spark, sf0001).count() > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    (plan,) = plans
+    assert "Exchange" not in plan.split("InMemoryTableScan")[0]
