@@ -1,9 +1,10 @@
 """Removing runs of lines that repeat across documents, found by content-defined chunks.
 
 A rolling hash over the hashes of neighbouring lines chooses where a text is cut, so a shared run is cut alike
-wherever it stands. Chunks that occur again are compared byte by byte, and all but the first copy go. The ends of a
-run, and runs too short to hold a chunk, are left over: there, each line is compared together with the next one. The
-result is every line of every shared run, whatever stands around it and however many documents its parts come from.
+wherever it stands. Chunks that occur again are compared by the SHA-256 of their bytes, and all but the first copy go.
+The ends of a run, and runs too short to hold a chunk, are left over: there, each line is compared together with the
+next one. The result is every line of every shared run, whatever stands around it and however many documents its parts
+come from.
 """
 
 from __future__ import annotations
@@ -78,7 +79,7 @@ def _per_text(spans: DataFrame, *fields: str) -> DataFrame:
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """(doc_id, text_key, place, n) of every span of lines that an earlier document, or place, has already.
 
-    Spans are found by hash; then the bytes of those that occur again are compared.
+    Spans are found by a short hash; then those that occur again are compared by the SHA-256 of their bytes.
     """
     hashes = materialize(rolling_hashes(docs), "rolling-hashes")
     chunks = _again(content_chunks(hashes), "repeated-chunks")
@@ -89,13 +90,14 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     every = F.sequence(F.lit(0), F.size("rolling") - 1)
     left = F.when(F.col("spans").isNull(), every).otherwise(F.array_except(every, places))
     single = rest.select("doc_id", "text_key", F.explode(F.transform(left, lambda k: _span(k, F.lit(1)))).alias("s")).select("doc_id", "text_key", "s.*")
-    spans = _per_text(chunks.unionByName(_again(single, "repeated-windows")), "place", "n")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    spans = materialize(_per_text(chunks.unionByName(_again(single, "repeated-windows")), "place", "n"), "spans-per-text")
+    # Only texts that have such spans travel.
+    texts, _ = tables.parted(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), F.xxhash64("text"), spans.select("span_key"))
     texts = texts.join(spans, F.col("doc_id").eqNullSafe(F.col("span_id")) & (F.xxhash64("text") == F.col("span_key")))
     line = lambda s: F.array_join(F.slice("lines", F.get("starts", s["place"]) + 1, F.get("starts", s["place"] + s["n"]) - F.get("starts", s["place"]) + 1), "\n")
     # The outer form keeps Spark from testing the spans for emptiness on the way, which would cut each text again per span.
-    cut = _cut(texts, "doc_id", "spans").select("doc_id", F.col("line_text_key").alias("text_key"), F.explode_outer(F.transform("spans", lambda s: F.struct(s.alias("s"), line(s).alias("bytes")))).alias("x"))
-    return _later(materialize(cut.select("doc_id", "text_key", "x.s.*", "x.bytes"), "repeated-spans"), "n", "bytes")
+    cut = _cut(texts, "doc_id", "spans").select("doc_id", F.col("line_text_key").alias("text_key"), F.explode_outer(F.transform("spans", lambda s: F.struct(s.alias("s"), F.unhex(F.sha2(line(s), 256)).alias("digest")))).alias("x"))
+    return _later(materialize(cut.select("doc_id", "text_key", "x.s.*", "x.digest"), "repeated-spans"), "n", "digest")
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -106,8 +108,9 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     columns = docs.columns
     gone = tables.settle(docs.sparkSession, "removed-spans", lambda: _per_text(repeated_runs(docs), "place", "n"))
-    # Each text travels once, inside its row.
-    whole = docs.select(F.struct(*columns).alias("row"), F.col("doc_id").alias("row_id"), F.xxhash64("text").alias("row_key"))
+    touched, others = tables.parted(docs, F.xxhash64("text"), gone.select("span_key"))
+    # Each text that may change travels once, inside its row; the others stay where they are.
+    whole = touched.select(F.struct(*columns).alias("row"), F.col("doc_id").alias("row_id"), F.xxhash64("text").alias("row_key"))
     found = whole.join(gone, F.col("row_id").eqNullSafe(F.col("span_id")) & (F.col("row_key") == F.col("span_key")), "left").select("row", "row.text", "spans")
     taken = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(F.get("starts", s["place"]), F.get("starts", s["place"] + s["n"])))))
     kept = _cut(found, "row", "spans").select("row", "lines", taken.alias("taken"))
@@ -115,7 +118,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     text = F.when(F.col("taken").isNull(), F.col("row.text")).otherwise(F.array_join(left, "\n"))
     fields = [text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in columns]
     runs = F.size(F.array_except("taken", F.transform("taken", lambda i: i + 1)))
-    return kept.select(*fields, F.when(F.col("taken").isNull(), 0).otherwise(runs).alias("n_removed"))
+    changed = kept.select(*fields, F.when(F.col("taken").isNull(), 0).otherwise(runs).alias("n_removed"))
+    return changed.unionByName(others.withColumn("n_removed", F.lit(0)))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
