@@ -1,7 +1,7 @@
 """Removing runs of lines that repeat across documents, found by content-defined chunks.
 
 A rolling hash over the hashes of neighbouring lines chooses where a text is cut, so a shared run is cut alike
-wherever it stands. Chunks that occur again are compared by the SHA-256 of their bytes, and all but the first copy go.
+wherever it stands. Chunks that occur again are compared by the SHA-256 of their lines, and all but the first copy go.
 The ends of a run, and runs too short to hold a chunk, are left over: there, each line is compared together with the
 next one. The result is every line of every shared run, whatever stands around it and however many documents its parts
 come from.
@@ -27,14 +27,16 @@ def _cut(docs: DataFrame, *keep: str) -> DataFrame:
 
 
 def rolling_hashes(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, rolling) of every text of two lines or more.
+    """(doc_id, text_key, rolling, digests) of every text of two lines or more.
 
-    ``rolling`` has the hash of each line with text together with the next such line and what lies between them.
+    ``rolling`` has the hash of each line with text together with the next such line and what lies between them, and
+    ``digests`` the SHA-256 of the same bytes, so that repeated spans can be compared without their texts.
     """
     lines = _cut(docs, "doc_id").where(F.size("starts") > 1)
-    hashed = lines.select("doc_id", "line_text_key", "starts", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"))
-    window = F.transform(F.slice("starts", F.lit(1), F.size("starts") - 1), lambda s, k: F.xxhash64(F.slice("hashes", s + 1, F.get("starts", k + 1) - s + 1)))
-    return hashed.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("line_text_key").alias("text_key"), window.alias("rolling"))
+    hashed = lines.select("doc_id", "line_text_key", "starts", "lines", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"))
+    windows = lambda of, hashed_by: F.transform(F.slice("starts", F.lit(1), F.size("starts") - 1), lambda s, k: hashed_by(F.slice(of, s + 1, F.get("starts", k + 1) - s + 1)))
+    digests = windows("lines", lambda x: F.unhex(F.sha2(F.array_join(x, "\n"), 256)))
+    return hashed.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("line_text_key").alias("text_key"), windows("hashes", F.xxhash64).alias("rolling"), digests.alias("digests"))
 
 
 def _span(place: Column, n: Column) -> Column:
@@ -79,25 +81,24 @@ def _per_text(spans: DataFrame, *fields: str) -> DataFrame:
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """(doc_id, text_key, place, n) of every span of lines that an earlier document, or place, has already.
 
-    Spans are found by a short hash; then those that occur again are compared by the SHA-256 of their bytes.
+    Spans are found by a short hash; then those that occur again are compared by the SHA-256 of their lines. Texts stay
+    where they are.
     """
     hashes = materialize(rolling_hashes(docs), "rolling-hashes")
     chunks = _again(content_chunks(hashes), "repeated-chunks")
     # What a later copy of a chunk covers needs no second look: the first copy has it too.
     covered = _per_text(_later(chunks, "hash"), "place", "n")
-    rest = hashes.join(covered, F.col("doc_id").eqNullSafe(F.col("span_id")) & (F.col("text_key") == F.col("span_key")), "left")
+    rest = hashes.drop("digests").join(covered, F.col("doc_id").eqNullSafe(F.col("span_id")) & (F.col("text_key") == F.col("span_key")), "left")
     places = F.flatten(F.transform("spans", lambda s: F.sequence(s["place"], s["place"] + s["n"] - 1)))
     every = F.sequence(F.lit(0), F.size("rolling") - 1)
     left = F.when(F.col("spans").isNull(), every).otherwise(F.array_except(every, places))
     single = rest.select("doc_id", "text_key", F.explode(F.transform(left, lambda k: _span(k, F.lit(1)))).alias("s")).select("doc_id", "text_key", "s.*")
     spans = materialize(_per_text(chunks.unionByName(_again(single, "repeated-windows")), "place", "n"), "spans-per-text")
-    # Only texts that have such spans travel.
-    texts, _ = tables.parted(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), F.xxhash64("text"), spans.select("span_key"))
-    texts = texts.join(spans, F.col("doc_id").eqNullSafe(F.col("span_id")) & (F.xxhash64("text") == F.col("span_key")))
-    line = lambda s: F.array_join(F.slice("lines", F.get("starts", s["place"]) + 1, F.get("starts", s["place"] + s["n"]) - F.get("starts", s["place"]) + 1), "\n")
-    # The outer form keeps Spark from testing the spans for emptiness on the way, which would cut each text again per span.
-    cut = _cut(texts, "doc_id", "spans").select("doc_id", F.col("line_text_key").alias("text_key"), F.explode_outer(F.transform("spans", lambda s: F.struct(s.alias("s"), F.unhex(F.sha2(line(s), 256)).alias("digest")))).alias("x"))
-    return _later(materialize(cut.select("doc_id", "text_key", "x.s.*", "x.digest"), "repeated-spans"), "n", "digest")
+    digests, _ = tables.parted(hashes.select("doc_id", "text_key", "digests"), F.col("text_key"), spans.select("span_key"))
+    found = digests.join(spans, F.col("doc_id").eqNullSafe(F.col("span_id")) & (F.col("text_key") == F.col("span_key")))
+    found = found.select("doc_id", "text_key", "digests", F.explode("spans").alias("s"))
+    digest = F.sha2(F.array_join(F.transform(F.slice("digests", F.col("s.place") + 1, F.col("s.n")), F.hex), ""), 256)
+    return _later(materialize(found.select("doc_id", "text_key", "s.*", F.unhex(digest).alias("digest")), "repeated-spans"), "n", "digest")
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -85,3 +85,13 @@ def test_chunks_are_cut_alike_after_a_shift(docs_of):
 
 def test_empty_table(docs_of):
     assert line_dedup.without_repeated_lines(docs_of([])).collect() == []
+
+
+def test_repeated_runs_are_compared_without_their_texts(docs_of, monkeypatch):
+    """Each text is read once to find the runs; after that only hashes and digests are joined."""
+    joined = []
+    parted = line_dedup.tables.parted
+    monkeypatch.setattr(line_dedup.tables, "parted", lambda rows, key, keys: joined.append(rows.columns) or parted(rows, key, keys))
+    found = line_dedup.repeated_runs(docs_of([(1, "a\nb\nc"), (2, "x\na\nb\nc"), (3, "b\nx")])).collect()
+    assert {(r.doc_id, k) for r in found for k in range(r.place, r.place + r.n)} == {(2, 1), (2, 2)}
+    assert joined and all("text" not in columns for columns in joined)
